@@ -126,3 +126,70 @@ SELECT id, title, description, imdb_rating, genres, directors, actors, writers,
        coalesce(list_transform(writers, lambda x: x.name), []) AS writers_names
 FROM d
 """
+
+# Reference SQL (DuckDB) for the other document-building jobs.
+TABLE_SCAN_SQL = """
+SELECT 'film_work' AS table_name, count(*) AS row_count FROM film_work
+UNION ALL SELECT 'genre', count(*) FROM genre
+UNION ALL SELECT 'person', count(*) FROM person
+UNION ALL SELECT 'genre_film_work', count(*) FROM genre_film_work
+UNION ALL SELECT 'person_film_work', count(*) FROM person_film_work
+"""
+
+PROJECT_DOCUMENT_SQL = """
+SELECT id, title, description, rating AS imdb_rating, modified AS changed_at FROM film_work
+"""
+
+JOIN_GENRES_SQL = """
+SELECT fw.id AS film_work_id, l.genre_id, g.name AS genre_name
+FROM film_work fw
+LEFT JOIN genre_film_work l ON l.film_work_id = fw.id
+LEFT JOIN genre g ON g.id = l.genre_id
+"""
+
+JOIN_PEOPLE_SQL = """
+SELECT fw.id AS film_work_id, l.person_id, l.role, p.full_name AS person_name
+FROM film_work fw
+LEFT JOIN person_film_work l ON l.film_work_id = fw.id
+LEFT JOIN person p ON p.id = l.person_id
+"""
+
+GROUP_BY_FILM_SQL = """
+SELECT fw.id,
+       coalesce(g.n, 0) AS genre_links, coalesce(g.d, 0) AS distinct_genres,
+       coalesce(p.n, 0) AS person_links, coalesce(p.d, 0) AS distinct_people
+FROM film_work fw
+LEFT JOIN (SELECT film_work_id, count(*) AS n, count(DISTINCT genre_id) AS d
+           FROM genre_film_work GROUP BY film_work_id) g ON g.film_work_id = fw.id
+LEFT JOIN (SELECT film_work_id, count(*) AS n, count(DISTINCT person_id) AS d
+           FROM person_film_work GROUP BY film_work_id) p ON p.film_work_id = fw.id
+"""
+
+COLLECT_GENRES_SQL = f"SELECT id, genres FROM ({BUILD_DOCUMENTS_SQL})"
+
+COLLECT_PEOPLE_BY_ROLE_SQL = f"SELECT id, directors, actors, writers FROM ({BUILD_DOCUMENTS_SQL})"
+
+PERSON_STRUCT_SQL = "SELECT id, {'id': id, 'name': full_name} AS person FROM person"
+
+EXTRACT_NAMES_SQL = """
+SELECT id,
+       coalesce(list_transform(directors, lambda x: x.name), []) AS directors_names,
+       coalesce(list_transform(actors, lambda x: x.name), []) AS actors_names,
+       coalesce(list_transform(writers, lambda x: x.name), []) AS writers_names
+FROM movies
+"""
+
+LATEST_LINKED_CHANGE_SQL = """
+WITH g AS (
+  SELECT l.film_work_id, max(g.modified) AS m
+  FROM genre_film_work l JOIN genre g ON g.id = l.genre_id GROUP BY l.film_work_id
+), p AS (
+  SELECT l.film_work_id, max(p.modified) AS m
+  FROM person_film_work l JOIN person p ON p.id = l.person_id GROUP BY l.film_work_id
+)
+SELECT fw.id, g.m AS genre_modified, p.m AS person_modified,
+       greatest(fw.modified, g.m, p.m) AS changed_at
+FROM film_work fw
+LEFT JOIN g ON g.film_work_id = fw.id
+LEFT JOIN p ON p.film_work_id = fw.id
+"""

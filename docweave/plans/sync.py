@@ -116,3 +116,97 @@ def text_casts(spark: SparkSession, base: str) -> DataFrame:
     return state.select(
         "source", cursor_text("modified").alias("modified_text")
     ).withColumn("parsed", cursor_parse("modified_text"))
+
+
+# Reference SQL (DuckDB) for the incremental jobs. A missing cursor row means
+# every row of that table has changed.
+def _changed(table: str) -> str:
+    cur = f"(SELECT modified FROM sync_state WHERE source = '{table}')"
+    return f"(SELECT * FROM {table} WHERE {cur} IS NULL OR modified > {cur})"
+
+
+CHANGE_SCAN_SQL = f"""
+SELECT 'film_work' AS source, id, modified FROM {_changed('film_work')}
+UNION ALL SELECT 'genre', id, modified FROM {_changed('genre')}
+UNION ALL SELECT 'person', id, modified FROM {_changed('person')}
+"""
+
+LOAD_WATERMARKS_SQL = """
+SELECT s.source, st.modified
+FROM (VALUES ('film_work'), ('genre'), ('person')) s(source)
+LEFT JOIN sync_state st ON st.source = s.source
+"""
+
+ADVANCE_WATERMARKS_SQL = f"""
+SELECT s.source,
+       greatest(st.modified, CASE s.source
+         WHEN 'film_work' THEN (SELECT max(modified) FROM {_changed('film_work')})
+         WHEN 'genre' THEN (SELECT max(modified) FROM {_changed('genre')})
+         ELSE (SELECT max(modified) FROM {_changed('person')}) END) AS modified
+FROM (VALUES ('film_work'), ('genre'), ('person')) s(source)
+LEFT JOIN sync_state st ON st.source = s.source
+"""
+
+AFFECTED_FILMS_SQL = f"""
+SELECT DISTINCT l.film_work_id AS id, 'genre' AS source
+FROM genre_film_work l JOIN {_changed('genre')} c ON c.id = l.genre_id
+JOIN film_work fw ON fw.id = l.film_work_id
+UNION ALL
+SELECT DISTINCT l.film_work_id AS id, 'person' AS source
+FROM person_film_work l JOIN {_changed('person')} c ON c.id = l.person_id
+JOIN film_work fw ON fw.id = l.film_work_id
+"""
+
+CHANGED_KEYS_UNION_SQL = f"""
+SELECT id, bool_or(source = 'film_work') AS by_film, bool_or(source = 'genre') AS by_genre,
+       bool_or(source = 'person') AS by_person
+FROM (SELECT id, 'film_work' AS source FROM {_changed('film_work')}
+      UNION ALL SELECT id, source FROM ({AFFECTED_FILMS_SQL}))
+GROUP BY id
+"""
+
+RESTRICT_TO_KEYS_SQL = f"""
+WITH k AS (SELECT id FROM ({CHANGED_KEYS_UNION_SQL}))
+SELECT 'genre_film_work' AS link_table, film_work_id, genre_id AS other_id, NULL::VARCHAR AS role
+FROM genre_film_work WHERE film_work_id IN (SELECT id FROM k)
+UNION ALL
+SELECT 'person_film_work', film_work_id, person_id, role
+FROM person_film_work WHERE film_work_id IN (SELECT id FROM k)
+"""
+
+ORDER_BY_CHANGE_SQL = f"""
+SELECT id, modified AS changed_at, row_number() OVER (ORDER BY modified, id) AS rank
+FROM {_changed('film_work')}
+"""
+
+TEXT_CASTS_SQL = """
+SELECT source, strftime(modified AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') AS modified_text,
+       modified AS parsed
+FROM sync_state
+"""
+
+
+def _refreshed(build_sql: str, keys_sql: str, changed_at: str) -> str:
+    return f"""
+SELECT d.*, {changed_at} AS changed_at
+FROM ({build_sql}) d
+JOIN ({keys_sql}) k ON k.id = d.id
+JOIN film_work fw ON fw.id = d.id
+LEFT JOIN (SELECT l.film_work_id, max(g.modified) AS m FROM genre_film_work l
+           JOIN genre g ON g.id = l.genre_id GROUP BY 1) gm ON gm.film_work_id = d.id
+LEFT JOIN (SELECT l.film_work_id, max(p.modified) AS m FROM person_film_work l
+           JOIN person p ON p.id = l.person_id GROUP BY 1) pm ON pm.film_work_id = d.id
+"""
+
+
+def _refresh_sqls():
+    from docweave.plans.build import BUILD_DOCUMENTS_SQL as B
+
+    return (
+        _refreshed(B, f"SELECT id FROM {_changed('film_work')}", "fw.modified"),
+        _refreshed(B, f"SELECT id FROM ({AFFECTED_FILMS_SQL}) WHERE source = 'genre'", "gm.m"),
+        _refreshed(B, f"SELECT id FROM ({AFFECTED_FILMS_SQL}) WHERE source = 'person'", "pm.m"),
+    )
+
+
+REFRESH_CHANGED_FILMS_SQL, REFRESH_BY_GENRE_SQL, REFRESH_BY_PERSON_SQL = _refresh_sqls()
