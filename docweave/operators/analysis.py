@@ -134,23 +134,39 @@ def analyze_tokens(tokens: DataFrame) -> DataFrame:
     return mapped.select("id", "field", "element", "position", "term")
 
 
-def analyze_fields(docs: DataFrame) -> DataFrame:
-    return analyze_tokens(tokenize(field_values(docs, ANALYZED_FIELDS)))
+def analyze_fields(docs: DataFrame, fields=ANALYZED_FIELDS) -> DataFrame:
+    return analyze_tokens(tokenize(field_values(docs, fields)))
 
 
-def keyword_postings(docs: DataFrame) -> DataFrame:
-    vals = field_values(docs, KEYWORD_FIELDS)
+def keyword_postings(docs: DataFrame, fields=KEYWORD_FIELDS) -> DataFrame:
+    vals = field_values(docs, fields)
     return vals.groupBy("field", F.col("value").alias("term"), "id", "element").agg(
         F.count(F.lit(1)).cast("int").alias("tf")
     )
 
 
-def build_postings(docs: DataFrame) -> DataFrame:
-    """The inverted index: analyzed text postings plus whole-value keyword postings."""
-    text = analyze_fields(docs).groupBy("field", "term", "id", "element").agg(
-        F.count(F.lit(1)).cast("int").alias("tf")
-    )
-    return text.unionByName(keyword_postings(docs))
+def build_postings(docs: DataFrame, fields=None) -> DataFrame:
+    """The inverted index: analyzed text postings plus whole-value keyword postings.
+
+    ``fields`` limits the index to some fields; only their columns are read.
+    """
+    fields = tuple(fields) if fields is not None else ANALYZED_FIELDS + KEYWORD_FIELDS
+    analyzed = tuple(f for f in fields if f in ANALYZED_FIELDS)
+    keyword = tuple(f for f in fields if f in KEYWORD_FIELDS)
+    unknown = set(fields) - set(analyzed) - set(keyword)
+    if unknown:
+        raise ValueError(f"not an indexed field: {sorted(unknown)}")
+    parts = []
+    if analyzed:
+        parts.append(analyze_fields(docs, analyzed).groupBy("field", "term", "id", "element").agg(
+            F.count(F.lit(1)).cast("int").alias("tf")
+        ))
+    if keyword:
+        parts.append(keyword_postings(docs, keyword))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _unit(df: DataFrame) -> Column:
