@@ -36,6 +36,7 @@ NESTED_NAME_FIELDS = tuple(f"{p}.name" for p in PEOPLE_LISTS)
 ANALYZED_FIELDS = TOKENIZED_FIELDS + NESTED_NAME_FIELDS
 NESTED_ID_FIELDS = tuple(f"{p}.id" for p in PEOPLE_LISTS)
 KEYWORD_FIELDS = ("id", "genres", "title.raw") + NESTED_ID_FIELDS
+POSTINGS_COLUMNS = ("field", "term", "id", "element", "tf")
 
 
 def is_element_unit(field: Column) -> Column:
@@ -166,7 +167,7 @@ def build_postings(docs: DataFrame, fields=None) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select(*POSTINGS_COLUMNS)
 
 
 def _unit(df: DataFrame) -> Column:

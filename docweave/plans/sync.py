@@ -17,12 +17,13 @@ from docweave.sources.tables import read_sources, read_table
 class CatalogState:
     """The source tables of one folder together with the saved cursors."""
 
-    def __init__(self, spark: SparkSession, base: str, lookback_micros: int = 0):
+    def __init__(self, spark: SparkSession, base: str, lookback_micros: int = 0,
+                 sync_state: DataFrame | None = None):
         use_utc(spark)
         self.spark = spark
         self.base = base
         self.tables = read_sources(spark, base)
-        self.sync_state = read_table(spark, base, "sync_state")
+        self.sync_state = sync_state if sync_state is not None else read_table(spark, base, "sync_state")
         self.cursors = I.read_cursors(I.load_watermarks(self.sync_state))
         self.lookback = lookback_micros
 
