@@ -167,3 +167,90 @@ def bulk_actions(spark: SparkSession, base: str) -> DataFrame:
     Q.write_bulk_file(actions, new_work_dir(spark, "bulk"))
     return actions
 
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the target
+# jobs: what the target holds after each job, stated without the versioning.
+def _changed_within(table: str, lookback: str) -> str:
+    cur = f"(SELECT modified FROM sync_state WHERE source = '{table}')"
+    return f"(SELECT * FROM {table} WHERE {cur} IS NULL OR modified > {cur} - INTERVAL '{lookback}')"
+
+
+def _cycle_sql(lookback: str) -> str:
+    from docweave.plans.build import BUILD_DOCUMENTS_SQL
+
+    def ch(t: str) -> str:
+        return _changed_within(t, lookback)
+
+    keys = f"""
+SELECT id FROM {ch('film_work')}
+UNION SELECT l.film_work_id FROM genre_film_work l JOIN {ch('genre')} c ON c.id = l.genre_id
+      JOIN film_work fw ON fw.id = l.film_work_id
+UNION SELECT l.film_work_id FROM person_film_work l JOIN {ch('person')} c ON c.id = l.person_id
+      JOIN film_work fw ON fw.id = l.film_work_id"""
+    return f"""
+WITH k AS ({keys})
+SELECT * FROM movies WHERE id NOT IN (SELECT id FROM k)
+UNION ALL SELECT * FROM ({BUILD_DOCUMENTS_SQL}) d WHERE d.id IN (SELECT id FROM k)
+"""
+
+
+def _upsert_sql() -> str:
+    from docweave.plans.build import BUILD_DOCUMENTS_SQL
+
+    keys = f"SELECT id FROM {_changed_within('film_work', '0 microseconds')}"
+    return f"""
+SELECT * FROM movies WHERE id NOT IN ({keys})
+UNION ALL SELECT * FROM ({BUILD_DOCUMENTS_SQL}) d WHERE d.id IN ({keys})
+"""
+
+
+def _full_load_sql() -> str:
+    from docweave.plans.build import BUILD_DOCUMENTS_SQL
+
+    return BUILD_DOCUMENTS_SQL
+
+
+def _has(expr: str) -> str:
+    return f"coalesce(contains({expr}, 'N/A'), false)"
+
+
+def _list_has(lst: str, elem: str = "x") -> str:
+    return f"coalesce(len(list_filter({lst}, lambda x: {_has(elem)})) > 0, false)"
+
+
+PLACEHOLDER_SCAN_SQL = "\nUNION ALL ".join(
+    [f"SELECT id, 'title' AS field FROM movies WHERE {_has('title')}",
+     f"SELECT id, 'description' FROM movies WHERE {_has('description')}",
+     f"SELECT id, 'genres' FROM movies WHERE {_list_has('genres')}"]
+    + [f"SELECT id, '{p}.name' FROM movies WHERE {_list_has(p, 'x.name')}" for p in ("directors", "actors", "writers")]
+    + [f"SELECT id, '{n}' FROM movies WHERE {_list_has(n)}"
+       for n in ("directors_names", "actors_names", "writers_names")]
+)
+
+SYNC_CYCLE_SQL = _cycle_sql("0 microseconds")
+LATE_COMMIT_SYNC_SQL = _cycle_sql("1 day")
+UPSERT_DOCUMENTS_SQL = _upsert_sql()
+FULL_LOAD_SQL = _full_load_sql()
+ENSURE_TARGET_SQL = "SELECT * FROM movies"
+PURGE_DELETED_SQL = "SELECT * FROM movies WHERE id IN (SELECT id FROM film_work)"
+
+
+def _reconcile_sql() -> str:
+    from docweave.plans.build import BUILD_DOCUMENTS_SQL
+
+    cols = DOCUMENT_COLUMNS
+    diffs = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM f.{c} THEN '{c}' END" for c in cols)
+    return f"""
+WITH f AS ({BUILD_DOCUMENTS_SQL}),
+j AS (SELECT coalesce(s.id, f.id) AS id, s.id IS NULL AS only_fresh, f.id IS NULL AS only_stored,
+             list_filter([{diffs}], lambda x: x IS NOT NULL) AS diff
+      FROM movies s FULL OUTER JOIN f ON s.id = f.id)
+SELECT id,
+       CASE WHEN only_fresh THEN 'missing' WHEN only_stored THEN 'deleted' ELSE 'stale' END AS status,
+       CASE WHEN only_fresh OR only_stored THEN []::VARCHAR[] ELSE diff END AS fields
+FROM j WHERE only_fresh OR only_stored OR len(diff) > 0
+"""
+
+
+INDEX_RECONCILE_SQL = _reconcile_sql()
