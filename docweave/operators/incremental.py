@@ -39,8 +39,14 @@ def micros_lit(value: int):
     return F.timestamp_micros(F.lit(value))
 
 
-def changed_since(df: DataFrame, cursor: int | None, lookback_micros: int = 0) -> DataFrame:
-    """Rows with ``modified`` strictly after the cursor (minus a lookback); all rows without one."""
+def changed_since(df: DataFrame, cursor: int | None, lookback_micros: int = 0,
+                  upper: int | None = None) -> DataFrame:
+    """Rows with ``modified`` strictly after the cursor (minus a lookback); all rows without one.
+
+    With ``upper``, rows later than it are left for the next cycle.
+    """
+    if upper is not None:
+        df = df.where(F.col("modified") <= micros_lit(upper))
     if cursor is None:
         return df
     return df.where(F.col("modified") > micros_lit(cursor - lookback_micros))

@@ -19,10 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docweave.operators import analysis as A
-from docweave.operators import incremental as I
 from docweave.operators import quality as Q
 from docweave.plans.sync import CatalogState
-from docweave.schemas import DOCUMENT_COLUMNS, ENTITY_SOURCES
+from docweave.schemas import DOCUMENT_COLUMNS
 from docweave.session import checkpoint_root, new_work_dir, use_utc
 from docweave.sinks.target import CursorStore, DocumentTarget
 from docweave.sources.tables import read_table
@@ -67,10 +66,11 @@ def full_load(spark: SparkSession, base: str, dep: Deployment | None = None) ->
     dep = dep or Deployment(spark, new_work_dir(spark, "full-load"))
     st = CatalogState(spark, base, sync_state=spark.createDataFrame([], "source string, modified timestamp"))
     dep.target.ensure()
+    next_cursors = st.fix_upper_bounds()
     docs = _materialized(st.documents(None).select(*DOCUMENT_COLUMNS))
     Q.require_valid(docs)
     dep.target.replace(docs)
-    dep.cursors.save(I.advance_watermarks(spark, st.tables, {s: None for s in ENTITY_SOURCES}))
+    dep.cursors.save(next_cursors)
     return dep.target.read()
 
 
@@ -82,6 +82,7 @@ def run_cycle(spark: SparkSession, base: str, dep: Deployment, lookback_micros:
     cursors advance from rows later than the unshifted cursor, never back.
     """
     st = CatalogState(spark, base, lookback_micros, sync_state=dep.saved_cursors())
+    next_cursors = st.fix_upper_bounds()
     keys = st.rebuild_set().select("id")
     if keys.isEmpty():
         return False
@@ -96,7 +97,7 @@ def run_cycle(spark: SparkSession, base: str, dep: Deployment, lookback_micros:
         kept = old.join(docs.select("id"), "id", "left_anti").select(*A.POSTINGS_COLUMNS)
         parts = {POSTINGS: kept.unionByName(A.build_postings(docs))}
     dep.target.upsert(docs, parts)
-    dep.cursors.save(I.advance_watermarks(spark, st.tables, st.cursors))
+    dep.cursors.save(next_cursors)
     return True
 
 

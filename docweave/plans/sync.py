@@ -26,12 +26,26 @@ class CatalogState:
         self.sync_state = sync_state if sync_state is not None else read_table(spark, base, "sync_state")
         self.cursors = I.read_cursors(I.load_watermarks(self.sync_state))
         self.lookback = lookback_micros
+        self.upper: dict = {}
 
     def changed(self, source: str, lookback: bool = True) -> DataFrame:
         return I.changed_since(
-            self.tables[source], self.cursors.get(source), self.lookback if lookback else 0
+            self.tables[source], self.cursors.get(source), self.lookback if lookback else 0,
+            self.upper.get(source),
         )
 
+    def fix_upper_bounds(self) -> DataFrame:
+        """Fix each source's newest change now, before any work, and return them as the next cursors.
+
+        Sources keep changing while a cycle runs; only rows up to these bounds
+        belong to this cycle, so the saved cursors cover exactly what was built.
+        """
+        nxt = I.advance_watermarks(self.spark, self.tables, self.cursors)
+        rows = nxt.select("source", "modified", F.unix_micros("modified").alias("m")).collect()
+        self.upper = {r["source"]: r["m"] for r in rows if r["m"] is not None}
+        return self.spark.createDataFrame([(r["source"], r["modified"]) for r in rows],
+                                          "source string, modified timestamp")
+
     def affected(self) -> DataFrame:
         t = self.tables
         return I.affected_films(
