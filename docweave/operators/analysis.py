@@ -129,9 +129,17 @@ def term_map(vocab: DataFrame) -> DataFrame:
     return v.select("token", russian_stem_udf("__t").alias("term"))
 
 
-def analyze_tokens(tokens: DataFrame) -> DataFrame:
-    """Replace each token by its analyzed term; removed stop words leave position gaps."""
-    mapped = lookup_join(tokens, term_map(vocabulary(tokens)), "token", "token", how="inner")
+def analyze_tokens(tokens: DataFrame, balanced: bool = True) -> DataFrame:
+    """Replace each token by its analyzed term; removed stop words leave position gaps.
+
+    ``balanced`` guards the join against very frequent tokens; a handful of
+    query tokens needs no such pass.
+    """
+    terms = term_map(vocabulary(tokens))
+    if balanced:
+        mapped = lookup_join(tokens, terms, "token", "token", how="inner")
+    else:
+        mapped = tokens.join(terms, "token")
     return mapped.select("id", "field", "element", "position", "term")
 
 

@@ -64,23 +64,21 @@ def deletion_variants(s: Column, max_dels: Column) -> Column:
     )
 
 
-def fuzzy_expand(query_terms: DataFrame, vocab: DataFrame, max_expansions: int | None = MAX_EXPANSIONS) -> DataFrame:
-    """(query_term, term, edits, weight) for vocabulary terms within the allowed edits.
+def fuzzy_candidates(query_terms: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(query_term, term, edits, weight) for every vocabulary term within the allowed edits.
 
     ``query_terms`` has a ``query_term`` column and ``vocab`` a ``term`` column.
-    weight = 1 - edits / min(len(query_term), len(term)); at most
-    ``max_expansions`` rows per query term, by weight then term.
+    weight = 1 - edits / min(len(query_term), len(term)).
     """
     q = query_terms.select("query_term").distinct().withColumn("qlen", F.char_length("query_term"))
     q = q.withColumn("allow", allowed_edits_col(F.col("qlen")))
     t = vocab.select("term").distinct().withColumn("tlen", F.char_length("term"))
-    bounds = q.agg(F.max("qlen")).first()[0], t.agg(F.max("tlen")).first()[0]
-    if bounds[0] is None or bounds[1] is None:
+    longest_query = q.agg(F.max("qlen")).first()[0]
+    if longest_query is None:
         return query_terms.sparkSession.createDataFrame(
             [], "query_term string, term string, edits int, weight double"
         )
-    q = q.where(F.col("qlen") <= bounds[1] + 2)
-    t = t.where(F.col("tlen") <= bounds[0] + 2)
+    t = t.where(F.col("tlen") <= longest_query + 2)
     qv = q.select("query_term", "qlen", "allow",
                   F.inline(deletion_variants(F.col("query_term"), F.col("allow"))).alias("variant", "qdels"))
     t_dels = F.when(F.col("tlen") >= 6, 2).when(F.col("tlen") >= 2, 1).otherwise(0)
@@ -95,7 +93,17 @@ def fuzzy_expand(query_terms: DataFrame, vocab: DataFrame, max_expansions: int |
     )
     scored = cand.withColumn("edits", osa_udf("query_term", "term", "allow")).where(F.col("edits") <= F.col("allow"))
     scored = scored.withColumn("weight", 1.0 - F.col("edits") / F.least("qlen", "tlen"))
-    if max_expansions is not None:
-        w = Window.partitionBy("query_term").orderBy(F.desc("weight"), F.asc("term"))
-        scored = scored.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= max_expansions)
     return scored.select("query_term", "term", F.col("edits").cast("int"), "weight")
+
+
+def cap_expansions(candidates: DataFrame, max_expansions: int | None = MAX_EXPANSIONS) -> DataFrame:
+    """At most ``max_expansions`` rows per query term, by weight then term."""
+    if max_expansions is None:
+        return candidates
+    w = Window.partitionBy("query_term").orderBy(F.desc("weight"), F.asc("term"))
+    return candidates.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= max_expansions).drop("__r")
+
+
+def fuzzy_expand(query_terms: DataFrame, vocab: DataFrame, max_expansions: int | None = MAX_EXPANSIONS) -> DataFrame:
+    """(query_term, term, edits, weight): the best ``max_expansions`` near spellings per query term."""
+    return cap_expansions(fuzzy_candidates(query_terms, vocab), max_expansions)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docweave.operators import analysis as A
-from docweave.operators.fuzzy import MAX_EXPANSIONS, fuzzy_expand
+from docweave.operators.fuzzy import MAX_EXPANSIONS, cap_expansions, fuzzy_candidates, fuzzy_expand
 from docweave.operators.joins import lookup_join
 from docweave.session import checkpoint_root
 
@@ -94,13 +94,13 @@ class SearchIndex:
         return p.groupBy("id", unit.alias("unit")).agg(F.sum("tf").alias("length"))
 
 
-def analyze_queries(queries: DataFrame, key: str, text: str) -> DataFrame:
+def analyze_queries(queries: DataFrame, key: str, text: str, balanced: bool = True) -> DataFrame:
     """(key, qpos, query_term): each query text through the document analysis chain."""
     vals = queries.select(
         F.col(key).alias("id"), F.lit("query").alias("field"), F.lit(0).alias("element"),
         F.col(text).alias("value"),
     ).where(F.col("value").isNotNull())
-    terms = A.analyze_tokens(A.tokenize(vals))
+    terms = A.analyze_tokens(A.tokenize(vals), balanced)
     return terms.select(F.col("id").alias(key), F.col("position").alias("qpos"), F.col("term").alias("query_term"))
 
 
@@ -110,12 +110,12 @@ def single_query(spark: SparkSession, text: str) -> DataFrame:
 
 def query_terms(spark: SparkSession, text: str) -> DataFrame:
     """Analyzed terms of one query text (a handful of rows, broadcast where joined)."""
-    return F.broadcast(analyze_queries(single_query(spark, text), "qkey", "text"))
+    return F.broadcast(analyze_queries(single_query(spark, text), "qkey", "text", balanced=False))
 
 
 def field_scores(index: SearchIndex, field: str, qterms: DataFrame, fuzzy: bool = False,
                  keyword: bool = False, blend_df: bool = True,
-                 max_expansions: int | None = MAX_EXPANSIONS) -> DataFrame:
+                 max_expansions: int | None = MAX_EXPANSIONS, candidates: DataFrame | None = None) -> DataFrame:
     """(qkey, id, unit, score) of every unit of ``field`` matching the query terms.
 
     ``qterms`` holds one row per query-term occurrence (qkey, qpos, query_term),
@@ -129,7 +129,10 @@ def field_scores(index: SearchIndex, field: str, qterms: DataFrame, fuzzy: bool
         return index.spark.createDataFrame([], "qkey string, id string, unit int, score double")
     n, avg = stats
     distinct_q = qterms.select("query_term").distinct()
-    if fuzzy:
+    if fuzzy and candidates is not None:
+        mine = candidates.join(index.vocabulary(field), "term", "left_semi")
+        exp = cap_expansions(mine, max_expansions).select("query_term", "term", "weight")
+    elif fuzzy:
         exp = fuzzy_expand(distinct_q, index.vocabulary(field), max_expansions)
         exp = exp.select("query_term", "term", "weight")
     else:
@@ -166,11 +169,25 @@ def _doc_scores(scores: DataFrame) -> DataFrame:
     return scores.groupBy("qkey", "id").agg(F.max("score").alias("score"))
 
 
-def multi_match_scores(index: SearchIndex, queries: DataFrame, key: str = "qkey", text: str = "text") -> DataFrame:
-    """(qkey, id, score): best field score over the five fuzzy fields, for many queries."""
+def multi_match_scores(index: SearchIndex, queries: DataFrame, key: str = "qkey", text: str = "text",
+                       balanced: bool = True) -> DataFrame:
+    """(qkey, id, score): best field score over the five fuzzy fields, for many queries.
+
+    Near spellings are found once against the four text fields' combined
+    vocabulary, then capped per field. For many queries the candidates are
+    checkpointed, since each field's scoring reads them.
+    """
     index.prepare(MULTI_MATCH_TEXT_FIELDS + (MULTI_MATCH_KEYWORD_FIELD,))
-    qterms = analyze_queries(queries, key, text).withColumnRenamed(key, "qkey")
-    parts = [field_scores(index, f, qterms, fuzzy=True) for f in MULTI_MATCH_TEXT_FIELDS]
+    qterms = analyze_queries(queries, key, text, balanced=balanced).withColumnRenamed(key, "qkey")
+    vocab = None
+    for f in MULTI_MATCH_TEXT_FIELDS:
+        v = index.vocabulary(f)
+        vocab = v if vocab is None else vocab.unionByName(v)
+    candidates = fuzzy_candidates(qterms, vocab)
+    if balanced:
+        checkpoint_root(index.spark)
+        candidates = candidates.checkpoint(eager=True)
+    parts = [field_scores(index, f, qterms, fuzzy=True, candidates=candidates) for f in MULTI_MATCH_TEXT_FIELDS]
     parts.append(field_scores(index, MULTI_MATCH_KEYWORD_FIELD, _raw_terms(queries, key, text),
                               fuzzy=True, keyword=True, blend_df=False, max_expansions=None))
     allp = parts[0]
@@ -220,7 +237,7 @@ def fuzzy_match(index: SearchIndex, field: str, text: str) -> DataFrame:
 
 
 def multi_match(index: SearchIndex, text: str) -> DataFrame:
-    return multi_match_scores(index, single_query(index.spark, text)).select("id", "score")
+    return multi_match_scores(index, single_query(index.spark, text), balanced=False).select("id", "score")
 
 
 def hit_count(index: SearchIndex, text: str) -> DataFrame:
@@ -258,7 +275,7 @@ def search_all_fields(index: SearchIndex, text: str) -> DataFrame:
     """Free-text search: analyzed top-level fields by BM25, keyword fields by whole value."""
     index.prepare(ALL_FIELDS_ANALYZED + ALL_FIELDS_KEYWORD)
     q = single_query(index.spark, text)
-    qterms = F.broadcast(analyze_queries(q, "qkey", "text"))
+    qterms = F.broadcast(analyze_queries(q, "qkey", "text", balanced=False))
     parts = [field_scores(index, f, qterms) for f in ALL_FIELDS_ANALYZED]
     raw = F.broadcast(_raw_terms(q, "qkey", "text"))
     parts += [field_scores(index, f, raw, keyword=True) for f in ALL_FIELDS_KEYWORD]
