@@ -5,7 +5,8 @@ share a string reachable from each by at most ``d`` deletions. Every query term
 and vocabulary term emits its deletion variants; an equi-join on the variant
 yields every candidate pair, and an exact optimal-string-alignment check (a
 Pandas UDF over the candidates only) keeps the true matches. Lengths that can
-never match are pruned before variants are generated.
+never match are pruned before variants are generated, and terms too long for
+variants to stay small are paired by a join on length instead.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from docweave.functions.edits import osa_distance
 
 # Expansions kept per query term, best weight first.
 MAX_EXPANSIONS = 50
+# Terms up to this length are matched through deletion variants (at most
+# n * (n - 1) / 2 per term); longer ones through a join on length.
+LONG_TERM = 24
 
 
 def allowed_edits_col(length: Column) -> Column:
@@ -74,23 +78,37 @@ def fuzzy_candidates(query_terms: DataFrame, vocab: DataFrame) -> DataFrame:
     q = q.withColumn("allow", allowed_edits_col(F.col("qlen")))
     t = vocab.select("term").distinct().withColumn("tlen", F.char_length("term"))
     longest_query = q.agg(F.max("qlen")).first()[0]
-    if longest_query is None:
+    longest_term = t.agg(F.max("tlen")).first()[0]
+    if longest_query is None or longest_term is None:
         return query_terms.sparkSession.createDataFrame(
             [], "query_term string, term string, edits int, weight double"
         )
+    # A term more than two characters longer than everything on the other side
+    # matches nothing.
+    q = q.where(F.col("qlen") <= longest_term + 2)
     t = t.where(F.col("tlen") <= longest_query + 2)
-    qv = q.select("query_term", "qlen", "allow",
-                  F.inline(deletion_variants(F.col("query_term"), F.col("allow"))).alias("variant", "qdels"))
+    short_q, short_t = q.where(F.col("qlen") <= LONG_TERM), t.where(F.col("tlen") <= LONG_TERM)
+    qv = short_q.select("query_term", "qlen", "allow",
+                        F.inline(deletion_variants(F.col("query_term"), F.col("allow"))).alias("variant", "qdels"))
     t_dels = F.when(F.col("tlen") >= 6, 2).when(F.col("tlen") >= 2, 1).otherwise(0)
-    tv = t.select("term", "tlen", F.inline(deletion_variants(F.col("term"), t_dels)).alias("variant", "tdels"))
+    tv = short_t.select("term", "tlen", F.inline(deletion_variants(F.col("term"), t_dels)).alias("variant", "tdels"))
     tv = tv.where((F.col("tdels") < 2) | (F.char_length("variant") >= 4))
-    cand = (
+    by_variant = (
         qv.join(tv, "variant")
         .where((F.col("qdels") <= F.col("allow")) & (F.col("tdels") <= F.col("allow"))
                & (F.abs(F.col("qlen") - F.col("tlen")) <= F.col("allow")))
         .select("query_term", "term", "qlen", "tlen", "allow")
-        .distinct()
     )
+    # Pairs with a term longer than LONG_TERM: only lengths within two can
+    # match, so they join on length and go straight to the exact check.
+    shifted = q.select("query_term", "qlen", "allow", F.explode(F.sequence(F.col("qlen") - 2, F.col("qlen") + 2)).alias("tlen"))
+    by_length = (
+        shifted.join(t, "tlen")
+        .where(((F.col("qlen") > LONG_TERM) | (F.col("tlen") > LONG_TERM))
+               & (F.abs(F.col("qlen") - F.col("tlen")) <= F.col("allow")))
+        .select("query_term", "term", "qlen", "tlen", "allow")
+    )
+    cand = by_variant.unionByName(by_length).distinct()
     scored = cand.withColumn("edits", osa_udf("query_term", "term", "allow")).where(F.col("edits") <= F.col("allow"))
     scored = scored.withColumn("weight", 1.0 - F.col("edits") / F.least("qlen", "tlen"))
     return scored.select("query_term", "term", F.col("edits").cast("int"), "weight")

@@ -218,3 +218,32 @@ def test_fuzzy_expand_against_all_pairs(spark, setup):
     for q, rows in got.items():
         want = py.expansions("title", q)
         assert [t for t, _ in sorted(rows, key=lambda x: (-x[1], x[0]))] == [t for t, _ in want], q
+
+
+def test_fuzzy_expand_random_strings_against_all_pairs(spark):
+    import random
+
+    from docweave.operators.fuzzy import fuzzy_expand
+
+    rng = random.Random(7)
+    alpha = "abcд"
+
+    def word(n):
+        return "".join(rng.choice(alpha) for _ in range(n))
+
+    # Random strings made up for the test, lengths around the variant/length-join boundary.
+    vocab = {word(rng.choice([1, 2, 3, 4, 5, 6, 8, 12, 23, 24, 25, 26, 30])) for _ in range(300)}
+    queries = set()
+    for w in sorted(vocab)[:120]:
+        chars = list(w)
+        if len(chars) > 1 and rng.random() < 0.5:
+            i = rng.randrange(len(chars) - 1)
+            chars[i], chars[i + 1] = chars[i + 1], chars[i]
+        if rng.random() < 0.5:
+            chars.insert(rng.randrange(len(chars) + 1), rng.choice(alpha))
+        queries.add("".join(chars))
+    q = spark.createDataFrame([(x,) for x in queries], "query_term string")
+    v = spark.createDataFrame([(x,) for x in vocab], "term string")
+    got = {(r.query_term, r.term, r.edits) for r in fuzzy_expand(q, v, None).collect()}
+    want = {(a, b, osa(a, b)) for a in queries for b in vocab if osa(a, b) <= allowed(len(a))}
+    assert got == want
