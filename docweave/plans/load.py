@@ -54,10 +54,15 @@ class Deployment:
         return self.cursors.read() if self.cursors.exists() else None
 
 
-def _materialized(docs: DataFrame) -> DataFrame:
-    """Documents written once to the shared checkpoint folder, lineage cut."""
-    checkpoint_root(docs.sparkSession)
-    return docs.checkpoint(eager=True)
+def _materialized(df: DataFrame) -> DataFrame:
+    """Rows written once to the shared checkpoint folder, lineage cut.
+
+    Used for the rebuild keys (read by every branch of the document build,
+    which would otherwise rescan the bridge tables for each) and for the
+    built documents (read by validation and by the write).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def full_load(spark: SparkSession, base: str, dep: Deployment | None = None) -> DataFrame:
@@ -83,7 +88,7 @@ def run_cycle(spark: SparkSession, base: str, dep: Deployment, lookback_micros:
     """
     st = CatalogState(spark, base, lookback_micros, sync_state=dep.saved_cursors())
     next_cursors = st.fix_upper_bounds()
-    keys = st.rebuild_set().select("id")
+    keys = _materialized(st.rebuild_set().select("id"))
     if keys.isEmpty():
         return False
     docs = _materialized(st.documents(keys).select(*DOCUMENT_COLUMNS))
@@ -134,7 +139,8 @@ def upsert_documents(spark: SparkSession, base: str) -> DataFrame:
     """The target after upserting the documents of films changed since the film cursor."""
     dep = Deployment.seeded(spark, base, "upsert")
     st = CatalogState(spark, base, sync_state=dep.saved_cursors())
-    docs = _materialized(st.documents(st.changed("film_work").select("id")).select(*DOCUMENT_COLUMNS))
+    keys = _materialized(st.changed("film_work").select("id"))
+    docs = _materialized(st.documents(keys).select(*DOCUMENT_COLUMNS))
     Q.require_valid(docs)
     dep.target.upsert(docs)
     return dep.target.read()
