@@ -150,9 +150,8 @@ def purge_deleted(spark: SparkSession, base: str) -> DataFrame:
     """The target without documents whose film no longer exists; removed ids are recorded."""
     dep = Deployment.seeded(spark, base, "purge", with_cursors=False)
     films = read_table(spark, base, "film_work").select("id")
-    current = dep.target.read()
-    removed = current.select("id").join(films, "id", "left_anti")
-    dep.target.write(current.join(films, "id", "left_semi"), parts={REMOVED: removed})
+    removed = _materialized(dep.target.read().select("id").join(films, "id", "left_anti"))
+    dep.target.delete(removed, parts={REMOVED: removed})
     return dep.target.read()
 
 

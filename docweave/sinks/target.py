@@ -10,19 +10,26 @@ readers that started before a commit.
 
 Every write goes to a fresh version folder and no write touches the folder
 it reads from, so an upsert can read the current version while writing the
-next one.
+next one. The document target is also split into hash buckets of its id so
+that a version rewrites only the buckets it changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docweave.schemas import DOCUMENT, DOCUMENT_COLUMNS, SYNC_STATE
 
 MARKER = "_COMMITTED"
+MANIFEST = "_BUCKETS.json"
 DATA = "data"
+BUCKET = "bucket"
+# Hash buckets of a document target; on a cluster, about target bytes / 512 MB.
+DEFAULT_BUCKETS = 64
 
 
 class VersionedTable:
@@ -95,10 +102,86 @@ class VersionedTable:
 
 
 class DocumentTarget(VersionedTable):
-    """The search document table, with the fixed, strict document schema."""
+    """The search document table, with the fixed, strict document schema.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Documents are spread over ``buckets`` hash buckets of their id, one
+    folder per bucket. A version rewrites only the buckets that its ids fall
+    into; its manifest names, for every bucket, the version whose folder holds
+    it, so an upsert of a few films rewrites a few buckets, not the table.
+    Size ``buckets`` so that one bucket holds a few hundred megabytes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root, DOCUMENT)
+        self.buckets = buckets
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(F.col("id")), F.lit(self.buckets))
+
+    def _manifest_path(self, version: int):
+        return self._path(self._name(version), MANIFEST)
+
+    def manifest(self, version: int | None = None) -> dict[int, int]:
+        """bucket -> version whose folder holds it, for a committed version."""
+        version = self.latest() if version is None else version
+        if version is None:
+            return {}
+        stream = self._fs().open(self._manifest_path(version))
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {int(b): int(v) for b, v in json.loads(text).items()}
+
+    def _bucket_paths(self, manifest: dict[int, int], only=None) -> list[str]:
+        keep = manifest if only is None else {b: v for b, v in manifest.items() if b in only}
+        return [f"{self.root}/{self._name(v)}/{DATA}/{BUCKET}={b}" for b, v in sorted(keep.items())]
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], DOCUMENT)
+        return self.spark.read.schema(DOCUMENT).parquet(*paths)
+
+    def read(self, part: str = DATA, version: int | None = None) -> DataFrame:
+        if part != DATA:
+            return super().read(part, version)
+        version = self.latest() if version is None else version
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        return self._read_paths(self._bucket_paths(self.manifest(version)))
+
+    def _commit(self, rows: DataFrame, touched: set[int] | None, parts: dict[str, DataFrame] | None) -> int:
+        """Write ``rows`` as the new content of the ``touched`` buckets (all when None)."""
+        if [f.name for f in rows.schema.fields] != DOCUMENT_COLUMNS:
+            raise ValueError(f"columns {rows.columns} differ from the document columns")
+        old = self.manifest()
+        version = (self.latest() or 0) + 1
+        base = f"{self.root}/{self._name(version)}"
+        bucketed = rows.select(*[F.col(f.name).cast(f.dataType) for f in DOCUMENT.fields]).withColumn(
+            BUCKET, self.bucket_of()
+        )
+        bucketed.repartition(BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(f"{base}/{DATA}")
+        for name, part in (parts or {}).items():
+            part.write.mode("errorifexists").parquet(f"{base}/{name}")
+        written = set()
+        fs = self._fs()
+        data = self._path(self._name(version), DATA)
+        if fs.exists(data):
+            for status in fs.listStatus(data):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{BUCKET}="):
+                    written.add(int(name.split("=", 1)[1]))
+        kept = {} if touched is None else {b: v for b, v in old.items() if b not in touched}
+        manifest = {**kept, **{b: version for b in written}}
+        out = fs.create(self._manifest_path(version), False)
+        out.write(bytearray(json.dumps({str(b): v for b, v in sorted(manifest.items())}).encode()))
+        out.close()
+        fs.create(self._path(self._name(version), MARKER), False).close()
+        return version
+
+    def write(self, df: DataFrame, parts: dict[str, DataFrame] | None = None) -> int:
+        """A new version holding exactly ``df`` (every bucket rewritten)."""
+        return self._commit(df.select(*DOCUMENT_COLUMNS), None, parts)
 
     def ensure(self) -> bool:
         """Create an empty target when none exists; True when one was created."""
@@ -109,20 +192,28 @@ class DocumentTarget(VersionedTable):
 
     def replace(self, docs: DataFrame, parts: dict[str, DataFrame] | None = None) -> int:
         """The new version holds exactly ``docs``."""
-        return self.write(docs.select(*DOCUMENT_COLUMNS), parts)
+        return self.write(docs, parts)
 
-    def upserted(self, docs: DataFrame) -> DataFrame:
-        """The current documents with every id in ``docs`` wholly replaced or added."""
-        current = self.read()
-        kept = current.join(docs.select("id"), "id", "left_anti")
-        return kept.unionByName(docs.select(*DOCUMENT_COLUMNS))
+    def _touched(self, ids: DataFrame) -> set[int]:
+        """Buckets of the given ids (at most ``buckets`` values)."""
+        return {r[0] for r in ids.select(self.bucket_of().alias("b")).distinct().collect()}
 
     def upsert(self, docs: DataFrame, parts: dict[str, DataFrame] | None = None) -> int:
-        """Insert or wholly replace documents by id; ``docs`` holds one row per id."""
-        return self.write(self.upserted(docs), parts)
+        """Insert or wholly replace documents by id; ``docs`` holds one row per id.
+
+        Only the buckets of the new documents are read and rewritten.
+        """
+        docs = docs.select(*DOCUMENT_COLUMNS)
+        touched = self._touched(docs)
+        current = self._read_paths(self._bucket_paths(self.manifest(), touched))
+        kept = current.join(docs.select("id"), "id", "left_anti")
+        return self._commit(kept.unionByName(docs), touched, parts)
 
-    def without(self, ids: DataFrame) -> DataFrame:
-        return self.read().join(ids.select("id"), "id", "left_anti")
+    def delete(self, ids: DataFrame, parts: dict[str, DataFrame] | None = None) -> int:
+        """Remove the documents with the given ids, rewriting only their buckets."""
+        touched = self._touched(ids)
+        current = self._read_paths(self._bucket_paths(self.manifest(), touched))
+        return self._commit(current.join(ids.select("id"), "id", "left_anti"), touched, parts)
 
 
 class CursorStore(VersionedTable):

@@ -68,3 +68,25 @@ def test_bulk_actions_round_trip(spark, odd):
         body = json.loads(r["source"])
         assert list(body) == DOCUMENT_COLUMNS
         assert norm(body) == norm(stored[r["id"]])
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, sf001):
+    from pyspark.sql import functions as F
+
+    dep = Deployment.seeded(spark, sf001, "law-buckets", with_cursors=False)
+    before = dep.target.manifest()
+    stored = dep.target.read()
+    one = stored.orderBy("id").limit(1).withColumn("title", F.lit("made up for the test"))
+    v = dep.target.upsert(one)
+    after = dep.target.manifest()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1 and after[changed.pop()] == v
+    assert set(after) == set(before)
+    rows = {r["id"]: r for r in dep.target.read().collect()}
+    assert len(rows) == stored.count()
+    assert rows[one.first()["id"]]["title"] == "made up for the test"
+    gone = stored.orderBy("id").limit(3).select("id")
+    dep.target.delete(gone)
+    left = dep.target.read()
+    assert left.count() == len(rows) - 3
+    assert left.join(gone, "id", "left_semi").count() == 0
