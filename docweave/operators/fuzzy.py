@@ -78,14 +78,11 @@ def fuzzy_candidates(query_terms: DataFrame, vocab: DataFrame) -> DataFrame:
     q = q.withColumn("allow", allowed_edits_col(F.col("qlen")))
     t = vocab.select("term").distinct().withColumn("tlen", F.char_length("term"))
     longest_query = q.agg(F.max("qlen")).first()[0]
-    longest_term = t.agg(F.max("tlen")).first()[0]
-    if longest_query is None or longest_term is None:
+    if longest_query is None:
         return query_terms.sparkSession.createDataFrame(
             [], "query_term string, term string, edits int, weight double"
         )
-    # A term more than two characters longer than everything on the other side
-    # matches nothing.
-    q = q.where(F.col("qlen") <= longest_term + 2)
+    # A term more than two characters longer than every query term matches nothing.
     t = t.where(F.col("tlen") <= longest_query + 2)
     short_q, short_t = q.where(F.col("qlen") <= LONG_TERM), t.where(F.col("tlen") <= LONG_TERM)
     qv = short_q.select("query_term", "qlen", "allow",
@@ -114,11 +111,12 @@ def fuzzy_candidates(query_terms: DataFrame, vocab: DataFrame) -> DataFrame:
     return scored.select("query_term", "term", F.col("edits").cast("int"), "weight")
 
 
-def cap_expansions(candidates: DataFrame, max_expansions: int | None = MAX_EXPANSIONS) -> DataFrame:
-    """At most ``max_expansions`` rows per query term, by weight then term."""
+def cap_expansions(candidates: DataFrame, max_expansions: int | None = MAX_EXPANSIONS,
+                   per=("query_term",)) -> DataFrame:
+    """At most ``max_expansions`` rows per query term (per ``per`` columns), by weight then term."""
     if max_expansions is None:
         return candidates
-    w = Window.partitionBy("query_term").orderBy(F.desc("weight"), F.asc("term"))
+    w = Window.partitionBy(*per).orderBy(F.desc("weight"), F.asc("term"))
     return candidates.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= max_expansions).drop("__r")
 
 

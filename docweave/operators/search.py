@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docweave.operators import analysis as A
-from docweave.operators.fuzzy import MAX_EXPANSIONS, cap_expansions, fuzzy_candidates, fuzzy_expand
+from docweave.operators.fuzzy import MAX_EXPANSIONS, cap_expansions, fuzzy_candidates
 from docweave.operators.joins import lookup_join
 from docweave.session import checkpoint_root
 
@@ -54,6 +54,7 @@ class SearchIndex:
         self.spark: SparkSession = docs.sparkSession
         self._stored = postings
         self._postings: dict[str, DataFrame] = {}
+        self._source: dict[str, DataFrame] = {}
         self._stats: dict[str, tuple[int, float]] = {}
 
     def prepare(self, fields) -> None:
@@ -67,9 +68,23 @@ class SearchIndex:
             built = A.build_postings(self.docs, missing).checkpoint(eager=True)
         for f in missing:
             self._postings[f] = built.where(F.col("field") == f)
+            self._source[f] = built
         for r in A.field_stats(built).collect():
             self._stats[r.field] = (r.doc_count, r.avg_length)
 
+    def postings_for(self, fields) -> DataFrame:
+        """Postings of several prepared fields, one scan per table that holds them."""
+        self.prepare(fields)
+        groups: dict[int, tuple[DataFrame, list[str]]] = {}
+        for f in dict.fromkeys(fields):
+            src = self._source[f]
+            groups.setdefault(id(src), (src, []))[1].append(f)
+        out = None
+        for src, fs in groups.values():
+            part = src.where(F.col("field").isin(fs))
+            out = part if out is None else out.unionByName(part)
+        return out
+
     def field_stats(self) -> dict[str, tuple[int, float]]:
         """(unit count, average length) per prepared field; one small row per field."""
         return self._stats
@@ -108,54 +123,79 @@ def single_query(spark: SparkSession, text: str) -> DataFrame:
     return spark.createDataFrame([("q", text)], "qkey string, text string")
 
 
+def materialized_terms(qterms: DataFrame) -> DataFrame:
+    """Analyzed query terms written once, so the plans that read them do not rerun the analysis."""
+    checkpoint_root(qterms.sparkSession)
+    return qterms.checkpoint(eager=True)
+
+
 def query_terms(spark: SparkSession, text: str) -> DataFrame:
     """Analyzed terms of one query text (a handful of rows, broadcast where joined)."""
-    return F.broadcast(analyze_queries(single_query(spark, text), "qkey", "text", balanced=False))
+    return F.broadcast(materialized_terms(analyze_queries(single_query(spark, text), "qkey", "text", balanced=False)))
+
 
+def _unit() -> Column:
+    return F.when(A.is_element_unit(F.col("field")), F.col("element")).otherwise(F.lit(-1))
 
-def field_scores(index: SearchIndex, field: str, qterms: DataFrame, fuzzy: bool = False,
-                 keyword: bool = False, blend_df: bool = True,
-                 max_expansions: int | None = MAX_EXPANSIONS, candidates: DataFrame | None = None) -> DataFrame:
-    """(qkey, id, unit, score) of every unit of ``field`` matching the query terms.
 
+def fields_scores(index: SearchIndex, fields, qterms: DataFrame, fuzzy: bool = False,
+                  keyword: bool = False, blend_df: bool = True,
+                  max_expansions: int | None = MAX_EXPANSIONS, candidates: DataFrame | None = None) -> DataFrame:
+    """(qkey, field, id, unit, score) of every unit of the fields matching the query terms.
+
+    All fields go through one plan, keyed by field, so a search of several
+    fields shuffles once per step rather than once per field.
     ``qterms`` holds one row per query-term occurrence (qkey, qpos, query_term),
     so a repeated term counts each time. With ``fuzzy`` each term expands to
-    near spellings weighted by 1 - edits / length; with ``blend_df`` all
-    expansions of a term share its largest document frequency.
+    near spellings weighted by 1 - edits / length, at most ``max_expansions``
+    per field; with ``blend_df`` all expansions of a term in a field share
+    their largest document frequency.
     """
-    index.prepare([field])
-    stats = index.field_stats().get(field)
-    if stats is None:
-        return index.spark.createDataFrame([], "qkey string, id string, unit int, score double")
-    n, avg = stats
+    fields = list(dict.fromkeys(fields))
+    index.prepare(fields)
+    stats = [(f, float(n), float(avg)) for f, (n, avg) in index.field_stats().items() if f in fields]
+    if not stats:
+        return index.spark.createDataFrame([], "qkey string, field string, id string, unit int, score double")
+    # One row per field: a bounded broadcast.
+    field_stats = F.broadcast(index.spark.createDataFrame(stats, "field string, n double, avg double"))
+    post = index.postings_for([f for f, _, _ in stats])
     distinct_q = qterms.select("query_term").distinct()
-    if fuzzy and candidates is not None:
-        mine = candidates.join(index.vocabulary(field), "term", "left_semi")
-        exp = cap_expansions(mine, max_expansions).select("query_term", "term", "weight")
-    elif fuzzy:
-        exp = fuzzy_expand(distinct_q, index.vocabulary(field), max_expansions)
-        exp = exp.select("query_term", "term", "weight")
+    if fuzzy:
+        vocab = post.select("field", "term").distinct()
+        cands = candidates if candidates is not None else fuzzy_candidates(distinct_q, vocab.select("term"))
+        mine = cands.select("query_term", "term", "weight").join(vocab, "term")
+        exp = cap_expansions(mine, max_expansions, ["field", "query_term"]).select("field", "query_term", "term", "weight")
     else:
-        exp = distinct_q.select("query_term", F.col("query_term").alias("term"), F.lit(1.0).alias("weight"))
-    utf = index.unit_tf(field, exp)
-    term_df = utf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    exp = exp.join(term_df, "term")
+        names = F.array(*[F.lit(f) for f, _, _ in stats])
+        exp = distinct_q.select(F.explode(names).alias("field"), "query_term",
+                                F.col("query_term").alias("term"), F.lit(1.0).alias("weight"))
+    held = post.join(exp.select("field", "term").distinct(), ["field", "term"], "left_semi")
+    utf = held.groupBy("field", "term", "id", _unit().alias("unit")).agg(F.sum("tf").alias("tf"))
+    term_df = utf.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    exp = exp.join(term_df, ["field", "term"])
     if blend_df:
-        exp = exp.withColumn("df", F.max("df").over(Window.partitionBy("query_term")))
-    hits = exp.join(utf, "term")
+        exp = exp.withColumn("df", F.max("df").over(Window.partitionBy("field", "query_term")))
+    hits = exp.join(utf, ["field", "term"]).join(field_stats, "field")
     b = 0.0 if keyword else B
     if b > 0:
-        hits = hits.join(index.unit_lengths(field, utf), ["id", "unit"])
-        norm = (1 - b) + b * F.col("length") / F.lit(avg)
+        docs = post.join(utf.select("field", "id").distinct(), ["field", "id"], "left_semi")
+        lengths = docs.groupBy("field", "id", _unit().alias("unit")).agg(F.sum("tf").alias("length"))
+        hits = hits.join(lengths, ["field", "id", "unit"])
+        norm = (1 - b) + b * F.col("length") / F.col("avg")
     else:
         norm = F.lit(1.0)
-    part = F.col("weight") * _idf(F.lit(float(n)), F.col("df")) * F.col("tf") * (K1 + 1) / (
+    part = F.col("weight") * _idf(F.col("n"), F.col("df")) * F.col("tf") * (K1 + 1) / (
         F.col("tf") + K1 * norm
     )
-    per_term = hits.groupBy("query_term", "id", "unit").agg(F.sum(part).alias("s"))
+    per_term = hits.groupBy("field", "query_term", "id", "unit").agg(F.sum(part).alias("s"))
     occ = qterms.groupBy("qkey", "query_term").agg(F.count(F.lit(1)).alias("mult"))
     joined = per_term.join(occ, "query_term")
-    return joined.groupBy("qkey", "id", "unit").agg(F.sum(F.col("s") * F.col("mult")).alias("score"))
+    return joined.groupBy("qkey", "field", "id", "unit").agg(F.sum(F.col("s") * F.col("mult")).alias("score"))
+
+
+def field_scores(index: SearchIndex, field: str, qterms: DataFrame, **options) -> DataFrame:
+    """(qkey, id, unit, score) for one field; see :func:`fields_scores`."""
+    return fields_scores(index, [field], qterms, **options).drop("field")
 
 
 def _raw_terms(queries: DataFrame, key: str, text: str) -> DataFrame:
@@ -174,26 +214,15 @@ def multi_match_scores(index: SearchIndex, queries: DataFrame, key: str = "qkey"
     """(qkey, id, score): best field score over the five fuzzy fields, for many queries.
 
     Near spellings are found once against the four text fields' combined
-    vocabulary, then capped per field. For many queries the candidates are
-    checkpointed, since each field's scoring reads them.
+    vocabulary, then capped per field, and the four fields are scored in one
+    plan.
     """
     index.prepare(MULTI_MATCH_TEXT_FIELDS + (MULTI_MATCH_KEYWORD_FIELD,))
-    qterms = analyze_queries(queries, key, text, balanced=balanced).withColumnRenamed(key, "qkey")
-    vocab = None
-    for f in MULTI_MATCH_TEXT_FIELDS:
-        v = index.vocabulary(f)
-        vocab = v if vocab is None else vocab.unionByName(v)
-    candidates = fuzzy_candidates(qterms, vocab)
-    if balanced:
-        checkpoint_root(index.spark)
-        candidates = candidates.checkpoint(eager=True)
-    parts = [field_scores(index, f, qterms, fuzzy=True, candidates=candidates) for f in MULTI_MATCH_TEXT_FIELDS]
-    parts.append(field_scores(index, MULTI_MATCH_KEYWORD_FIELD, _raw_terms(queries, key, text),
-                              fuzzy=True, keyword=True, blend_df=False, max_expansions=None))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return _doc_scores(allp)
+    qterms = materialized_terms(analyze_queries(queries, key, text, balanced=balanced).withColumnRenamed(key, "qkey"))
+    text_scores = fields_scores(index, MULTI_MATCH_TEXT_FIELDS, qterms, fuzzy=True)
+    genre_scores = field_scores(index, MULTI_MATCH_KEYWORD_FIELD, _raw_terms(queries, key, text),
+                                fuzzy=True, keyword=True, blend_df=False, max_expansions=None)
+    return _doc_scores(text_scores.drop("field").unionByName(genre_scores))
 
 
 def match_all(docs: DataFrame) -> DataFrame:
@@ -275,14 +304,11 @@ def search_all_fields(index: SearchIndex, text: str) -> DataFrame:
     """Free-text search: analyzed top-level fields by BM25, keyword fields by whole value."""
     index.prepare(ALL_FIELDS_ANALYZED + ALL_FIELDS_KEYWORD)
     q = single_query(index.spark, text)
-    qterms = F.broadcast(analyze_queries(q, "qkey", "text", balanced=False))
-    parts = [field_scores(index, f, qterms) for f in ALL_FIELDS_ANALYZED]
+    qterms = F.broadcast(materialized_terms(analyze_queries(q, "qkey", "text", balanced=False)))
+    analyzed = fields_scores(index, ALL_FIELDS_ANALYZED, qterms)
     raw = F.broadcast(_raw_terms(q, "qkey", "text"))
-    parts += [field_scores(index, f, raw, keyword=True) for f in ALL_FIELDS_KEYWORD]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return _doc_scores(allp).select("id", "score")
+    whole = fields_scores(index, ALL_FIELDS_KEYWORD, raw, keyword=True)
+    return _doc_scores(analyzed.unionByName(whole).drop("field")).select("id", "score")
 
 
 def terms_facet(docs: DataFrame, size: int = FACET_SIZE) -> DataFrame:
