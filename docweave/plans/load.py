@@ -10,6 +10,8 @@ committed result.
 Order of a cycle: build the documents, checkpoint them (so validating and
 writing read the same rows and a lost executor does not rebuild them),
 validate, write the target version, and only then save the new cursors. A
+full load writes its documents once and validates them as written; the
+version is committed only when they pass. A
 stop between the two writes leaves the old cursors, and the rerun rebuilds
 the same films into the same documents.
 """
@@ -59,7 +61,7 @@ def _materialized(df: DataFrame) -> DataFrame:
 
     Used for the rebuild keys (read by every branch of the document build,
     which would otherwise rescan the bridge tables for each) and for the
-    built documents (read by validation and by the write).
+    documents of an upsert, whose buckets are read before they are written.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -72,9 +74,8 @@ def full_load(spark: SparkSession, base: str, dep: Deployment | None = None) ->
     st = CatalogState(spark, base, sync_state=spark.createDataFrame([], "source string, modified timestamp"))
     dep.target.ensure()
     next_cursors = st.fix_upper_bounds()
-    docs = _materialized(st.documents(None).select(*DOCUMENT_COLUMNS))
-    Q.require_valid(docs)
-    dep.target.replace(docs)
+    # Written once, validated as written, committed only when valid.
+    dep.target.replace(st.documents(None).select(*DOCUMENT_COLUMNS), check=Q.require_valid)
     dep.cursors.save(next_cursors)
     return dep.target.read()
 

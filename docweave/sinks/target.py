@@ -61,6 +61,17 @@ class VersionedTable:
                     found.append(int(name[2:]))
         return sorted(found)
 
+    def _next_version(self) -> int:
+        """One past every version folder, committed or not (a refused write leaves its folder)."""
+        fs, root = self._fs(), self._path()
+        top = 0
+        if fs.exists(root):
+            for status in fs.listStatus(root):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith("v-") and name[2:].isdigit():
+                    top = max(top, int(name[2:]))
+        return top + 1
+
     def latest(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
@@ -90,7 +101,7 @@ class VersionedTable:
         """Write ``df`` (and any named parts) as the next version and commit it."""
         if [f.name for f in df.schema.fields] != [f.name for f in self.schema.fields]:
             raise ValueError(f"columns {df.columns} differ from the table's {self.schema.fieldNames()}")
-        version = (self.latest() or 0) + 1
+        version = self._next_version()
         base = "/".join([self.root, self._name(version)])
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "errorifexists"
@@ -150,12 +161,18 @@ class DocumentTarget(VersionedTable):
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self._read_paths(self._bucket_paths(self.manifest(version)))
 
-    def _commit(self, rows: DataFrame, touched: set[int] | None, parts: dict[str, DataFrame] | None) -> int:
-        """Write ``rows`` as the new content of the ``touched`` buckets (all when None)."""
+    def _commit(self, rows: DataFrame, touched: set[int] | None, parts: dict[str, DataFrame] | None,
+                check=None) -> int:
+        """Write ``rows`` as the new content of the ``touched`` buckets (all when None).
+
+        ``check``, when given, is called with the written documents before the
+        commit; if it raises, the version is never committed and readers keep
+        the previous one.
+        """
         if [f.name for f in rows.schema.fields] != DOCUMENT_COLUMNS:
             raise ValueError(f"columns {rows.columns} differ from the document columns")
         old = self.manifest()
-        version = (self.latest() or 0) + 1
+        version = self._next_version()
         base = f"{self.root}/{self._name(version)}"
         bucketed = rows.select(*[F.col(f.name).cast(f.dataType) for f in DOCUMENT.fields]).withColumn(
             BUCKET, self.bucket_of()
@@ -171,6 +188,8 @@ class DocumentTarget(VersionedTable):
                 name = status.getPath().getName()
                 if status.isDirectory() and name.startswith(f"{BUCKET}="):
                     written.add(int(name.split("=", 1)[1]))
+        if check is not None:
+            check(self._read_paths(self._bucket_paths({b: version for b in written})))
         kept = {} if touched is None else {b: v for b, v in old.items() if b not in touched}
         manifest = {**kept, **{b: version for b in written}}
         out = fs.create(self._manifest_path(version), False)
@@ -179,9 +198,9 @@ class DocumentTarget(VersionedTable):
         fs.create(self._path(self._name(version), MARKER), False).close()
         return version
 
-    def write(self, df: DataFrame, parts: dict[str, DataFrame] | None = None) -> int:
+    def write(self, df: DataFrame, parts: dict[str, DataFrame] | None = None, check=None) -> int:
         """A new version holding exactly ``df`` (every bucket rewritten)."""
-        return self._commit(df.select(*DOCUMENT_COLUMNS), None, parts)
+        return self._commit(df.select(*DOCUMENT_COLUMNS), None, parts, check)
 
     def ensure(self) -> bool:
         """Create an empty target when none exists; True when one was created."""
@@ -190,9 +209,9 @@ class DocumentTarget(VersionedTable):
         self.write(self.spark.createDataFrame([], DOCUMENT))
         return True
 
-    def replace(self, docs: DataFrame, parts: dict[str, DataFrame] | None = None) -> int:
-        """The new version holds exactly ``docs``."""
-        return self.write(docs, parts)
+    def replace(self, docs: DataFrame, parts: dict[str, DataFrame] | None = None, check=None) -> int:
+        """The new version holds exactly ``docs``; ``check`` vets them before the commit."""
+        return self.write(docs, parts, check)
 
     def _touched(self, ids: DataFrame) -> set[int]:
         """Buckets of the given ids (at most ``buckets`` values)."""

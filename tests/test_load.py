@@ -90,3 +90,21 @@ def test_upsert_rewrites_only_touched_buckets(spark, sf001):
     left = dep.target.read()
     assert left.count() == len(rows) - 3
     assert left.join(gone, "id", "left_semi").count() == 0
+
+
+def test_refused_full_load_leaves_target_and_cursors(spark, sf001):
+    from docweave.operators import quality as Q
+
+    dep = Deployment.seeded(spark, sf001, "law-refused")
+    before = spark_rows(dep.target.read())
+    cursors = spark_rows(dep.cursors.read())
+
+    def refuse(docs):
+        raise Q.InvalidDocuments("refused for the test")
+
+    with pytest.raises(Q.InvalidDocuments):
+        dep.target.replace(dep.target.read(), check=refuse)
+    assert spark_rows(dep.target.read()) == before
+    assert spark_rows(dep.cursors.read()) == cursors
+    load.full_load(spark, sf001, dep)
+    assert_same(dep.target.read(), duck(sf001), load.FULL_LOAD_SQL)
