@@ -27,8 +27,9 @@ from docweave.functions.text import (
     RUSSIAN_STOP_WORDS,
     tokens_of,
 )
-from docweave.operators.joins import lookup_join
+from docweave.operators.joins import HOT_KEY_SUPPORT, lookup_join
 from docweave.schemas import NAMES_LISTS, PEOPLE_LISTS
+from docweave.session import checkpoint_root
 
 SCALAR_TEXT_FIELDS = ("title", "description")
 TOKENIZED_FIELDS = SCALAR_TEXT_FIELDS + NAMES_LISTS
@@ -135,11 +136,18 @@ def analyze_tokens(tokens: DataFrame, balanced: bool = True) -> DataFrame:
     ``balanced`` guards the join against very frequent tokens; a handful of
     query tokens needs no such pass.
     """
-    terms = term_map(vocabulary(tokens))
-    if balanced:
-        mapped = lookup_join(tokens, terms, "token", "token", how="inner")
-    else:
-        mapped = tokens.join(terms, "token")
+    if not balanced:
+        mapped = tokens.join(term_map(vocabulary(tokens)), "token")
+        return mapped.select("id", "field", "element", "position", "term")
+    # One counting pass gives both the vocabulary and the exact hot tokens;
+    # counts and term map are vocabulary-sized, written once, and the
+    # stemmers run once per distinct token.
+    checkpoint_root(tokens.sparkSession)
+    counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hot = sorted(r["token"] for r in counts.where(F.col("n") >= HOT_KEY_SUPPORT * total).collect())
+    terms = term_map(counts.select("token")).checkpoint(eager=True)
+    mapped = lookup_join(tokens, terms, "token", "token", how="inner", hot=hot)
     return mapped.select("id", "field", "element", "position", "term")
 
 

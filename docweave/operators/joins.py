@@ -31,15 +31,18 @@ def lookup_join(
     dim_key: str,
     how: str = "left",
     support: float = HOT_KEY_SUPPORT,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a dimension whose ``dim_key`` is unique.
 
     Rows whose key is hot are joined against a broadcast of the matching
     dimension rows (at most one per hot key); all other rows take an ordinary
     join, which Spark broadcasts by itself when the dimension is within
-    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise. A caller
+    that already knows the hot keys (a bounded list) passes them as ``hot``.
     """
-    hot = hot_keys(facts, fact_key, support)
+    if hot is None:
+        hot = hot_keys(facts, fact_key, support)
     cond_cols = [c for c in dim.columns if c != dim_key]
     dim_renamed = dim.withColumnRenamed(dim_key, "__dim_key")
 
