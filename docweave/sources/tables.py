@@ -52,6 +52,26 @@ def read_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, base, name) for name in SOURCE_SCHEMAS}
 
 
+def hex_range_predicates(key: str, num_ranges: int) -> list[str]:
+    """SQL predicates that split rows by the first hex digit of ``key``.
+
+    Every row satisfies exactly one of them: NULL keys and keys that do not
+    start with a hex digit go to the first.
+    """
+    digits = "0123456789abcdef"
+    per = max(1, -(-len(digits) // num_ranges))
+    groups = [digits[i : i + per] for i in range(0, len(digits), per)]
+    predicates = []
+    for i, group in enumerate(groups):
+        keys = ", ".join(f"'{d}'" for d in group)
+        pred = f"LOWER(SUBSTR({key}, 1, 1)) IN ({keys})"
+        if i == 0:
+            pred = f"({pred} OR {key} IS NULL OR LOWER(SUBSTR({key}, 1, 1)) NOT IN "
+            pred += "(" + ", ".join(f"'{d}'" for d in digits) + "))"
+        predicates.append(pred)
+    return predicates
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -68,17 +88,7 @@ def read_jdbc_table(
     exactly one slice (NULL keys in the first). The result is conformed to
     ``schema`` so that a type change in the database fails the read.
     """
-    digits = "0123456789abcdef"
-    per = max(1, -(-len(digits) // num_ranges))
-    groups = [digits[i : i + per] for i in range(0, len(digits), per)]
-    predicates = []
-    for i, group in enumerate(groups):
-        keys = ", ".join(f"'{d}'" for d in group)
-        pred = f"LOWER(SUBSTR({key}, 1, 1)) IN ({keys})"
-        if i == 0:
-            pred = f"({pred} OR {key} IS NULL OR LOWER(SUBSTR({key}, 1, 1)) NOT IN "
-            pred += "(" + ", ".join(f"'{d}'" for d in digits) + "))"
-        predicates.append(pred)
+    predicates = hex_range_predicates(key, num_ranges)
     df = spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
     lowered = {f.name.lower(): f.name for f in df.schema.fields}
     renamed = df.select(
