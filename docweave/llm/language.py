@@ -135,14 +135,18 @@ class LanguageModel:
         return out
 
 
+def bounded_sample(rows: DataFrame, most: int, *keys: str) -> DataFrame:
+    """About ``most`` rows, drawn by hashing ``keys``, so reruns draw the same ones; all rows if there are fewer."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(*keys, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def learn_languages(docs: DataFrame, usable: Column) -> LanguageModel:
-    """Fit on up to ``SAMPLE_ROWS`` of the ``usable`` documents, the first in an order drawn by hashing."""
-    sample = (
-        docs.where(usable & F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-        .select(F.col("text").cast("string"), F.col("lang").cast("string"), F.xxhash64("doc_id").alias("draw"))
-        .orderBy("draw", "text", "lang").limit(SAMPLE_ROWS).collect()
-    )
-    return LanguageModel([r.text for r in sample], [r.lang for r in sample])
+    """Fit on about ``SAMPLE_ROWS`` of the ``usable`` documents that have a language, long texts excepted."""
+    labelled = docs.where(usable & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
+    sample = bounded_sample(labelled, SAMPLE_ROWS, "doc_id").where(F.length("text") <= SAMPLE_CHARS)
+    found = sorted((r.text, r.lang) for r in sample.select(F.col("text").cast("string"), F.col("lang").cast("string")).collect())
+    return LanguageModel([text for text, _ in found], [lang for _, lang in found])
 
 
 def held_out(doc_id: str = "doc_id", parts: int = 4, part: int = 2) -> Column:
@@ -161,7 +165,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def label(texts: pa.Array, lettered: pa.Array) -> pa.Array:
-        shares = [model.label(some) for _, some in pieces(texts, 4 << 20)] or [np.zeros((0, len(model.langs)))]
+        shares = [model.label(some) for _, some in pieces(texts, 2 << 20)] or [np.zeros((0, len(model.langs)))]
         share = np.hstack([np.vstack(shares), np.zeros((len(texts), 1))])
         share[~lettered.to_numpy(zero_copy_only=False)] = 0
         best = np.where(share.any(1), share.argmax(1), len(model.langs))
