@@ -11,8 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word: letters, marks, digits and underscores, optionally joined by an
-# apostrophe or a dot (captain's, u.s.a, 3.5).
-TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}_]+(?:['’.][\p{L}\p{M}\p{N}_]+)*"
+# apostrophe or a dot (captain's, u.s.a, 3.5). Nothing that follows could make a
+# shorter match succeed, so the parts never give back (which a long token would
+# need deep recursion for).
+TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}_]++(?:['’.][\p{L}\p{M}\p{N}_]++)*+"
 
 # Longest token; longer ones are cut into pieces of this many characters.
 MAX_TOKEN_LENGTH = 255

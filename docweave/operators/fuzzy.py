@@ -107,7 +107,10 @@ def fuzzy_candidates(query_terms: DataFrame, vocab: DataFrame) -> DataFrame:
     )
     cand = by_variant.unionByName(by_length).distinct()
     scored = cand.withColumn("edits", osa_udf("query_term", "term", "allow")).where(F.col("edits") <= F.col("allow"))
-    scored = scored.withColumn("weight", 1.0 - F.col("edits") / F.least("qlen", "tlen"))
+    scored = scored.withColumn(
+        # An ending alone, such as a lone "s", stems to an empty term, which only equals itself.
+        "weight", 1.0 - F.col("edits") / F.greatest(F.least("qlen", "tlen"), F.lit(1))
+    )
     return scored.select("query_term", "term", F.col("edits").cast("int"), "weight")
 
 

@@ -30,6 +30,8 @@ LIST_FIELDS = ("genres",) + PEOPLE_LISTS + NAMES_LISTS
 PERSON_KEYS = ("id", "name")
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 NOT_JSON_FIELD = "$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 
 def allow_duplicate_keys(spark) -> None:
     """JSON objects that repeat a key keep its last value, as JSON readers commonly do."""
@@ -39,8 +41,13 @@ def allow_duplicate_keys(spark) -> None:
 def parse_bodies(batches: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body, NULL when not JSON) and ``is_object``."""
     allow_duplicate_keys(batches.sparkSession)
-    doc = F.try_parse_json(F.regexp_replace(F.col("body"), r"^\s+|\s+$", ""))
-    return batches.withColumn("doc", doc).withColumn(
+    # The parser stops after the first value. Inside a list that ends with the body's own
+    # hash, text after the object moves or spoils that last element.
+    ending = F.xxhash64("body")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(","), ending.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(F.col("listed"), "$[1]", "bigint") == ending
+    doc = F.when(whole, F.try_variant_get(F.col("listed"), "$[0]", "variant"))
+    return batches.withColumn("listed", listed).withColumn("doc", doc).drop("listed").withColumn(
         "is_object", F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False))
     )
 
@@ -58,8 +65,9 @@ def _problem(field: str, problem: str, when: Column) -> Column:
 
 
 def _decimal_text(name: str) -> Column:
-    """A string field whose trimmed text reads as a double."""
-    return F.expr(f"try_cast(trim(try_variant_get(doc, '$.{name}', 'string')) AS DOUBLE)").isNotNull()
+    """The value of a string field that holds a decimal number, else NULL."""
+    text = F.trim(F.try_variant_get(F.col("doc"), f"$.{name}", "string"))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def _is_number(t: Column) -> Column:
@@ -98,7 +106,7 @@ def line_problems(batches: DataFrame) -> DataFrame:
     t = _type(FLOAT_FIELD)
     checks.append(_problem(
         FLOAT_FIELD, "not_float",
-        t.isNotNull() & ~(t == "VOID") & ~_is_number(t) & ~((t == "STRING") & _decimal_text(FLOAT_FIELD)),
+        t.isNotNull() & ~(t == "VOID") & ~_is_number(t) & ~((t == "STRING") & _decimal_text(FLOAT_FIELD).isNotNull()),
     ))
     for f in LIST_FIELDS:
         t = _type(f)
@@ -150,13 +158,12 @@ def _people(name: str) -> Column:
 
 def typed_documents(parsed: DataFrame) -> DataFrame:
     """The eleven document columns of parsed valid bodies; absent fields are NULL."""
-    rating_text = F.expr(f"try_cast(trim(try_variant_get(doc, '$.{FLOAT_FIELD}', 'string')) AS DOUBLE)")
     cols = {
         "id": F.try_variant_get(F.col("doc"), "$.id", "string"),
         "title": F.try_variant_get(F.col("doc"), "$.title", "string"),
         "description": F.try_variant_get(F.col("doc"), "$.description", "string"),
         "imdb_rating": F.when(_is_number(_type(FLOAT_FIELD)),
-                              F.try_variant_get(F.col("doc"), f"$.{FLOAT_FIELD}", "double")).otherwise(rating_text),
+                              F.try_variant_get(F.col("doc"), f"$.{FLOAT_FIELD}", "double")).otherwise(_decimal_text(FLOAT_FIELD)),
         "genres": F.try_variant_get(F.col("doc"), "$.genres", "array<string>"),
     }
     for lst in PEOPLE_LISTS:

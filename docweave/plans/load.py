@@ -82,7 +82,7 @@ def full_load(spark: SparkSession, base: str, dep: Deployment | None = None) ->
 
 def run_cycle(spark: SparkSession, base: str, dep: Deployment, lookback_micros: int = 0,
               with_postings: bool = False) -> bool:
-    """One incremental cycle against a deployment; False when nothing changed.
+    """One incremental cycle against a deployment; False when no document changed.
 
     Rows later than each cursor (minus ``lookback_micros``) are changed; the
     cursors advance from rows later than the unshifted cursor, never back.
@@ -91,11 +91,14 @@ def run_cycle(spark: SparkSession, base: str, dep: Deployment, lookback_micros:
     next_cursors = st.fix_upper_bounds()
     keys = _materialized(st.rebuild_set().select("id"))
     if keys.isEmpty():
+        # Changed rows that no film uses are done with as well.
+        if {s: m for s, m in st.upper.items()} != {s: m for s, m in st.cursors.items() if m is not None}:
+            dep.cursors.save(next_cursors)
         return False
     docs = _materialized(st.documents(keys).select(*DOCUMENT_COLUMNS))
     Q.require_valid(docs)
     parts = None
-    if with_postings:
+    if with_postings or dep.target.has_part(POSTINGS):
         if dep.target.has_part(POSTINGS):
             old = dep.target.read(POSTINGS)
         else:

@@ -41,10 +41,11 @@ class CatalogState:
         belong to this cycle, so the saved cursors cover exactly what was built.
         """
         nxt = I.advance_watermarks(self.spark, self.tables, self.cursors)
-        rows = nxt.select("source", "modified", F.unix_micros("modified").alias("m")).collect()
+        rows = nxt.select("source", F.unix_micros("modified").alias("m")).collect()
         self.upper = {r["source"]: r["m"] for r in rows if r["m"] is not None}
-        return self.spark.createDataFrame([(r["source"], r["modified"]) for r in rows],
-                                          "source string, modified timestamp")
+        # Built from microseconds: a local date and time would be ambiguous when clocks go back.
+        fixed = self.spark.createDataFrame([(r["source"], r["m"]) for r in rows], "source string, m bigint")
+        return fixed.select("source", F.timestamp_micros("m").alias("modified"))
 
     def affected(self) -> DataFrame:
         t = self.tables

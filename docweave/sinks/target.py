@@ -126,8 +126,14 @@ class DocumentTarget(VersionedTable):
         super().__init__(spark, root, DOCUMENT)
         self.buckets = buckets
 
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(F.col("id")), F.lit(self.buckets))
+    @staticmethod
+    def bucket_of(buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets))
+
+    def stored_buckets(self) -> int:
+        """The bucket count that the newest version was written with, else the configured one."""
+        version = self.latest()
+        return self.buckets if version is None else self._load_manifest(version)["buckets"]
 
     def _manifest_path(self, version: int):
         return self._path(self._name(version), MANIFEST)
@@ -137,12 +143,15 @@ class DocumentTarget(VersionedTable):
         version = self.latest() if version is None else version
         if version is None:
             return {}
+        return {int(b): int(v) for b, v in self._load_manifest(version)["held"].items()}
+
+    def _load_manifest(self, version: int) -> dict:
         stream = self._fs().open(self._manifest_path(version))
         try:
             text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return {int(b): int(v) for b, v in json.loads(text).items()}
+        return json.loads(text)
 
     def _bucket_paths(self, manifest: dict[int, int], only=None) -> list[str]:
         keep = manifest if only is None else {b: v for b, v in manifest.items() if b in only}
@@ -172,12 +181,15 @@ class DocumentTarget(VersionedTable):
         if [f.name for f in rows.schema.fields] != DOCUMENT_COLUMNS:
             raise ValueError(f"columns {rows.columns} differ from the document columns")
         old = self.manifest()
+        # A whole rewrite takes the configured number of buckets; other writes keep to the stored one.
+        buckets = self.buckets if touched is None else self.stored_buckets()
         version = self._next_version()
         base = f"{self.root}/{self._name(version)}"
         bucketed = rows.select(*[F.col(f.name).cast(f.dataType) for f in DOCUMENT.fields]).withColumn(
-            BUCKET, self.bucket_of()
+            BUCKET, self.bucket_of(buckets)
         )
-        bucketed.repartition(BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(f"{base}/{DATA}")
+        # Rebalancing splits a large bucket over several tasks and files.
+        bucketed.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(f"{base}/{DATA}")
         for name, part in (parts or {}).items():
             part.write.mode("errorifexists").parquet(f"{base}/{name}")
         written = set()
@@ -193,7 +205,7 @@ class DocumentTarget(VersionedTable):
         kept = {} if touched is None else {b: v for b, v in old.items() if b not in touched}
         manifest = {**kept, **{b: version for b in written}}
         out = fs.create(self._manifest_path(version), False)
-        out.write(bytearray(json.dumps({str(b): v for b, v in sorted(manifest.items())}).encode()))
+        out.write(bytearray(json.dumps({"buckets": buckets, "held": {str(b): v for b, v in sorted(manifest.items())}}).encode()))
         out.close()
         fs.create(self._path(self._name(version), MARKER), False).close()
         return version
@@ -215,7 +227,7 @@ class DocumentTarget(VersionedTable):
 
     def _touched(self, ids: DataFrame) -> set[int]:
         """Buckets of the given ids (at most ``buckets`` values)."""
-        return {r[0] for r in ids.select(self.bucket_of().alias("b")).distinct().collect()}
+        return {r[0] for r in ids.select(self.bucket_of(self.stored_buckets()).alias("b")).distinct().collect()}
 
     def upsert(self, docs: DataFrame, parts: dict[str, DataFrame] | None = None) -> int:
         """Insert or wholly replace documents by id; ``docs`` holds one row per id.

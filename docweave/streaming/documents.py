@@ -2,13 +2,16 @@
 
 Lines arrive in any order and a document batch may be split across
 micro-batches, so lines are first staged, keyed by micro-batch id (a replay
-overwrites its own stage). A document batch is judged whole, once: when the
-stream has moved ``grace`` past its newest line, or when the available input
-is exhausted. A rejected batch goes to the quarantine with its reasons; the
-documents of an accepted batch are upserted unless the target already holds
-a later line for the id. Per id the applied (batch_id, line_id) is kept
-beside the target, so batches judged out of order and replays still leave
-the document of the latest batch.
+overwrites its own stage). A document batch is judged whole from its lines so
+far: when the stream has moved ``grace`` past its newest line, or when the
+available input is exhausted. A line that comes later reopens its batch, which
+is then judged again from all its lines.
+
+After each judgement the documents named in the judged batches are set to what
+all accepted batches together say: the latest accepted line of an id, or else
+what the target held before the stream. So a batch that turns out to be
+rejected gives back what it had replaced, and late lines, replays and restarts
+end in the same target as ingesting all batches at once.
 """
 
 from __future__ import annotations
@@ -24,13 +27,13 @@ from docweave.streaming.feeds import read_batch_log, read_stream, run_available,
 
 GRACE = "10 minutes"
 LINES_SCHEMA = "line_id bigint, batch_id bigint, received_at timestamp, body string"
-APPLIED_SCHEMA = "id string, batch_id bigint, line_id bigint"
-JUDGED_SCHEMA = "batch_id bigint, accepted boolean"
+JUDGED_SCHEMA = "batch_id bigint, lines bigint, accepted boolean"
+ORIGIN_SCHEMA = "version bigint"
 QUARANTINE_SCHEMA = "line_id bigint, batch_id bigint, body string, reasons array<string>"
 
 
 class StreamIngest:
-    """Staged lines, judged batches, applied positions and quarantine of one deployment."""
+    """Staged lines, judged batches and quarantine of one deployment."""
 
     def __init__(self, spark: SparkSession, root: str, target):
         self.spark = spark
@@ -38,7 +41,7 @@ class StreamIngest:
         self.target = target
         self.stage = f"{self.root}/stage"
         self.judged = self._table("judged", JUDGED_SCHEMA)
-        self.applied = self._table("applied", APPLIED_SCHEMA)
+        self.origin = self._table("origin", ORIGIN_SCHEMA)
         self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA)
 
     def _table(self, name: str, schema: str) -> VersionedTable:
@@ -47,47 +50,59 @@ class StreamIngest:
     def _read(self, table: VersionedTable, schema: str) -> DataFrame:
         return table.read() if table.exists() else self.spark.createDataFrame([], schema)
 
-    def pending(self, grace: str | None) -> DataFrame:
-        """Distinct staged lines of batches not judged yet and, with ``grace``, quiet long enough."""
+    def staged(self) -> DataFrame:
         lines = read_batch_log(self.spark, self.stage, LINES_SCHEMA).select(*[f.name for f in DOC_BATCHES.fields])
-        lines = lines.dropDuplicates(["line_id"])
-        lines = lines.join(self._read(self.judged, JUDGED_SCHEMA).select("batch_id"), "batch_id", "left_anti")
+        return lines.dropDuplicates(["line_id"])
+
+    def pending(self, grace: str | None) -> DataFrame:
+        """All lines of batches that have lines not judged yet and, with ``grace``, are quiet long enough."""
+        lines = self.staged()
+        state = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("now"), F.max("received_at").alias("last"))
+        open_ = state.join(self._read(self.judged, JUDGED_SCHEMA), "batch_id", "left")
+        open_ = open_.where(F.col("lines").isNull() | (F.col("now") > F.col("lines")))
         if grace is not None:
-            newest = lines.agg(F.max("received_at")).first()[0]
+            newest = lines.agg(F.max(F.unix_micros("received_at"))).first()[0]
             if newest is None:
                 return lines.limit(0)
-            quiet = lines.groupBy("batch_id").agg(F.max("received_at").alias("last"))
-            quiet = quiet.where(F.col("last") < F.lit(newest) - F.expr(f"INTERVAL {grace}"))
-            lines = lines.join(quiet.select("batch_id"), "batch_id", "left_semi")
-        return lines
+            open_ = open_.where(F.col("last") < F.timestamp_micros(F.lit(newest)) - F.expr(f"INTERVAL {grace}"))
+        return lines.join(open_.select("batch_id"), "batch_id", "left_semi")
 
     def judge(self, grace: str | None) -> None:
-        """Validate pending batches whole; quarantine rejected ones, upsert accepted documents."""
+        """Validate pending batches whole, then correct the quarantine and the target to match the verdicts."""
         checkpoint_root(self.spark)
         lines = self.pending(grace).checkpoint(eager=True)
         if lines.isEmpty():
             return
         problems = V.line_problems(lines).checkpoint(eager=True)
-        verdicts = V.batch_verdicts(lines, problems).checkpoint(eager=True)
-        held = self._read(self.quarantine, QUARANTINE_SCHEMA)
-        bad = V.quarantine(lines, problems, verdicts).join(held.select("batch_id").distinct(), "batch_id", "left_anti")
-        self.quarantine.write(held.unionByName(bad))
-        docs = V.accepted_documents(lines, verdicts)
-        latest = docs.groupBy("id").agg(F.max_by(F.struct(*DOCUMENT_COLUMNS, "batch_id", "line_id"),
-                                                 F.struct("batch_id", "line_id")).alias("d")).select("d.*")
-        applied = self._read(self.applied, APPLIED_SCHEMA)
-        newer = latest.join(applied.withColumnRenamed("batch_id", "ab").withColumnRenamed("line_id", "al"), "id", "left")
-        newer = newer.where(F.col("ab").isNull() | (F.struct("batch_id", "line_id") > F.struct("ab", "al")))
-        newer = newer.drop("ab", "al").checkpoint(eager=True)
-        if not newer.isEmpty():
-            self.target.upsert(newer.select(*DOCUMENT_COLUMNS))
-            kept = applied.join(newer.select("id"), "id", "left_anti")
-            self.applied.write(kept.unionByName(newer.select("id", "batch_id", "line_id")))
-        judged = self._read(self.judged, JUDGED_SCHEMA).unionByName(verdicts.select("batch_id", "accepted"))
-        self.judged.write(judged)
+        verdicts = V.batch_verdicts(lines, problems).select("batch_id", "lines", "accepted").checkpoint(eager=True)
+        held = self._read(self.quarantine, QUARANTINE_SCHEMA).join(verdicts, "batch_id", "left_anti")
+        self.quarantine.write(held.select(*self.quarantine.schema.names).unionByName(V.quarantine(lines, problems, verdicts)))
+        known = self._read(self.judged, JUDGED_SCHEMA).join(verdicts, "batch_id", "left_anti").unionByName(verdicts)
+        known = known.checkpoint(eager=True)
+        self._correct(lines, known)
+        # Saved last: a stop before this judges the same batches again, with the same outcome.
+        self.judged.write(known)
+
+    def _correct(self, lines: DataFrame, verdicts: DataFrame) -> None:
+        """Set the documents that ``lines`` name to the latest accepted line, or to what was there before."""
+        named = V.typed_documents(V.parse_bodies(lines)).where("id IS NOT NULL").select("id").distinct().checkpoint(eager=True)
+        accepted = V.accepted_documents(self.staged(), verdicts).join(named, "id", "left_semi")
+        latest = V.last_applied(accepted)
+        before = self.target.read(version=self.origin.read().first()["version"]).join(named, "id", "left_semi")
+        docs = latest.unionByName(before.join(latest.select("id"), "id", "left_anti").select(*DOCUMENT_COLUMNS))
+        docs = docs.checkpoint(eager=True)
+        gone = self.target.read().select("id").join(named, "id", "left_semi").join(docs.select("id"), "id", "left_anti")
+        gone = gone.checkpoint(eager=True)
+        if not gone.isEmpty():
+            self.target.delete(gone)
+        if not docs.isEmpty():
+            self.target.upsert(docs)
 
     def run(self, base: str, grace: str = GRACE) -> None:
         """Stage every available line, judging quiet batches as they settle, then judge the rest."""
+        if not self.origin.exists():
+            self.target.ensure()
+            self.origin.write(self.spark.createDataFrame([(self.target.latest(),)], ORIGIN_SCHEMA))
 
         def sink(batch: DataFrame, batch_id: int) -> None:
             write_batch_log(batch, self.stage, batch_id)

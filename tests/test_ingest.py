@@ -1,6 +1,7 @@
 """Raw document validation and ingestion against a plain-Python reading of the rules."""
 
 import json
+import re
 
 import pytest
 
@@ -15,11 +16,7 @@ PEOPLE = ("directors", "actors", "writers")
 
 
 def _is_decimal_text(s: str) -> bool:
-    try:
-        float(s.strip())
-    except ValueError:
-        return False
-    return "_" not in s
+    return re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", s.strip(" ")) is not None
 
 
 def py_problems(body):
@@ -145,3 +142,14 @@ def test_gate_and_quarantine_agree(spark, sf001):
     assert {r["batch_id"] for r in q} == rejected
     assert len(q) == sum(gate[b]["lines"] for b in rejected)
     assert all(r["reasons"] == sorted(r["reasons"]) for r in q)
+
+
+def test_text_after_the_object_and_loose_numbers_are_refused(spark):
+    # Bodies made up for the test.
+    bad = ['{"id": "a"} trailing', '{"id": "a"}{"id": "b"}', '{"id": "a"}, {"id": "b"}', '{"id": "a"}]', '{"id": "a"}, 1] x', ""]
+    loose = ['{"imdb_rating": "%s"}' % r for r in ("7.5f", "7.5d", "NaN", "Infinity", "0x1p3")]
+    fine = ['\n {"id": "a"}\t', '{"imdb_rating": " 7.5 "}', '{"imdb_rating": "-1e1"}']
+    rows = [(i, i, b) for i, b in enumerate(bad + loose + fine)]
+    found = V.line_problems(spark.createDataFrame(rows, "line_id bigint, batch_id bigint, body string")).collect()
+    want = [(i, "not_json") for i in range(len(bad))] + [(len(bad) + i, "not_float") for i in range(len(loose))]
+    assert sorted((r["line_id"], r["problem"]) for r in found) == want

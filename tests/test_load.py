@@ -1,13 +1,17 @@
 """Target jobs against reference SQL, and the laws they promise."""
 
+import datetime as dt
 import json
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from docweave.operators import analysis as A
 from docweave.plans import load
 from docweave.plans.load import Deployment
-from docweave.schemas import DOCUMENT_COLUMNS
+from docweave.schemas import DOCUMENT, DOCUMENT_COLUMNS
+from docweave.sinks.target import DocumentTarget
 from tests.util import assert_same, duck, norm, spark_rows
 
 CASES = {
@@ -108,3 +112,28 @@ def test_refused_full_load_leaves_target_and_cursors(spark, sf001):
     assert spark_rows(dep.cursors.read()) == cursors
     load.full_load(spark, sf001, dep)
     assert_same(dep.target.read(), duck(sf001), load.FULL_LOAD_SQL)
+
+
+def test_another_bucket_count_keeps_ids_unique(spark, tmp_path):
+    docs = spark.range(40).select(F.col("id").cast("string"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in DOCUMENT.fields[1:]])
+    DocumentTarget(spark, str(tmp_path), 64).write(docs)
+    again = DocumentTarget(spark, str(tmp_path), 8)
+    again.upsert(docs.where("id < 9"))
+    assert sorted(r.id for r in again.read().select("id").collect()) == sorted(str(i) for i in range(40))
+    again.replace(again.read())
+    assert again.stored_buckets() == 8 and again.read().count() == 40
+
+
+def test_cursor_moves_past_a_change_that_no_film_uses(spark, sf0001, tmp_path):
+    dep = Deployment.seeded(spark, sf0001, "moved", with_cursors=False)
+    load.full_load(spark, sf0001, dep)
+    version, before = dep.target.latest(), {r.source: r.modified for r in dep.cursors.read().collect()}
+    base = str(tmp_path / "later")
+    shutil.copytree(sf0001, base, ignore=shutil.ignore_patterns("genre.parquet"))
+    unused = spark.createDataFrame([("00000000-0000-0000-0000-000000000000", "Unused")], "id string, name string")
+    unused = unused.withColumn("modified", F.lit(before["genre"]) + F.expr("INTERVAL 1 DAY"))
+    spark.read.parquet(f"{sf0001}/genre.parquet").unionByName(unused).write.parquet(f"{base}/genre.parquet")
+    assert load.run_cycle(spark, base, dep) is False
+    after = {r.source: r.modified for r in dep.cursors.read().collect()}
+    assert dep.target.latest() == version
+    assert after == before | {"genre": before["genre"] + dt.timedelta(days=1)}

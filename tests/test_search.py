@@ -247,3 +247,20 @@ def test_fuzzy_expand_random_strings_against_all_pairs(spark):
     got = {(r.query_term, r.term, r.edits) for r in fuzzy_expand(q, v, None).collect()}
     want = {(a, b, osa(a, b)) for a in queries for b in vocab if osa(a, b) <= allowed(len(a))}
     assert got == want
+
+
+def test_a_lone_ending_does_not_break_fuzzy_search(spark):
+    """Titles made up for the test; a lone "s" stems to an empty term."""
+    from docweave.operators.fuzzy import fuzzy_expand
+
+    terms = spark.createDataFrame([("",), ("camp",)], "term string")
+    got = fuzzy_expand(terms.withColumnRenamed("term", "query_term"), terms).collect()
+    assert sorted((r.query_term, r.term, r.edits, r.weight) for r in got) == [("", "", 0, 1.0), ("camp", "camp", 0, 1.0)]
+
+
+def test_a_long_dotted_token_is_one_match(spark):
+    from docweave.functions.text import TOKEN_PATTERN
+
+    text = spark.createDataFrame([("a." * 20_000 + "b c",)], "text string")
+    found = text.selectExpr(f"size(regexp_extract_all(text, r\"{TOKEN_PATTERN}\", 0)) AS n").first()
+    assert found.n == 2

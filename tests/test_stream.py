@@ -5,10 +5,12 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.functions import spark_partition_id
 
 from docweave.plans import ingest, stream
 from docweave.plans.load import Deployment
+from docweave.schemas import DOCUMENT
 from docweave.sources.tables import read_sources
 from docweave.streaming import feeds
 from docweave.streaming.documents import StreamIngest
@@ -77,3 +79,31 @@ def test_split_feed_restart_gives_same_keys(spark, sf001, monkeypatch):
     assert_same(feeds.rebuild_keys(spark, base, root, tables), duck(base), stream.FEED_REBUILD_KEYS_SQL)
     latest = feeds.latest_changes(spark, base, tempfile.mkdtemp(prefix="docweave-latest-"))
     assert_same(latest, duck(base), stream.FEED_LATEST_CHANGES_SQL)
+
+
+def test_late_lines_reopen_their_batch(spark, tmp_path):
+    """Made-up batches whose last lines come in a second run: one stays valid, one turns invalid."""
+    line = lambda i, b, doc, title: (i, b, f'{{"id": "{doc}", "title": {title}}}')
+    early = [line(1, 1, "n1", '"a"'), line(2, 1, "n2", '"b"'), line(3, 2, "old", '"new"'), line(4, 2, "n4", '"d"')]
+    late = [line(5, 1, "n3", '"c"'), line(6, 2, "n5", "5")]
+    base, columns = str(tmp_path), "line_id bigint, batch_id bigint, body string"
+
+    def arrive(rows):
+        lines = spark.createDataFrame(rows, columns).selectExpr("line_id", "batch_id", "timestamp_micros(line_id) AS received_at", "body")
+        lines.coalesce(1).write.mode("append").parquet(f"{base}/doc_batches.parquet")
+
+    seed = spark.createDataFrame([("old", "was here")], "id string, title string")
+    seed = seed.select(*[F.col(f.name) if f.name in seed.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in DOCUMENT.fields])
+    streamed, whole = (Deployment(spark, f"{base}/{name}") for name in ("streamed", "whole"))
+    for dep in (streamed, whole):
+        dep.target.write(seed)
+    titles = lambda dep: {r.id: r.title for r in dep.target.read().collect()}
+    arrive(early)
+    StreamIngest(spark, f"{base}/stream", streamed.target).run(base)
+    assert titles(streamed) == {"old": "new", "n1": "a", "n2": "b", "n4": "d"}
+    arrive(late)
+    runner = StreamIngest(spark, f"{base}/stream", streamed.target)
+    runner.run(base)
+    ingest.ingest(spark, spark.read.parquet(f"{base}/doc_batches.parquet"), whole)
+    assert titles(streamed) == titles(whole) == {"old": "was here", "n1": "a", "n2": "b", "n3": "c"}
+    assert sorted(r.line_id for r in runner.quarantine.read().collect()) == [3, 4, 6]
