@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docweave.llm.suffix_order import suffix_array
 from docweave.llm.textbytes import flat, pieces, span_hashes
-from docweave.llm.windows import window_runs
+from docweave.llm.windows import GRAM, window_runs
 from docweave.session import checkpoint_root
 
 LENGTH = 50
@@ -77,7 +77,7 @@ def _shared_anchors(bits: int):
 def _deal_strings(known: np.ndarray, parts: int, length: int):
     """Runs whose anchor others may share, with their bytes, for the task that compares this anchor."""
     bits = known.shape[1] * 8
-    names = ["part", "anchors", "docs", "offsets", "sizes", "data"]
+    names = ["part", "anchors", "docs", "offsets", "sizes", "places", "data"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, runs, doc, offset in _runs_of(batches, length):
@@ -91,7 +91,7 @@ def _deal_strings(known: np.ndarray, parts: int, length: int):
             for p in np.unique(to):
                 a, b = np.searchsorted(to, [p, p + 1])
                 own = some[a:b]
-                blobs = [runs.anchor[own], doc[own], offset[own], size[a:b].astype(np.int32), data[_ragged(runs.first[own], size[a:b])]]
+                blobs = [runs.anchor[own], doc[own], offset[own], size[a:b].astype(np.int32), (runs.place - runs.first)[own].astype(np.int32), data[_ragged(runs.first[own], size[a:b])]]
                 yield pa.RecordBatch.from_arrays([pa.array([int(p)]), *(pa.array([x.tobytes()], pa.binary()) for x in blobs)], names)
 
     return run
@@ -123,6 +123,37 @@ def first_holders(data: np.ndarray, size: np.ndarray, doc: np.ndarray, length: i
     return out[_ragged(starts, windows)]
 
 
+def _contents(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of each span of ``data``; the spans lie end to end."""
+    found = [np.zeros(0, np.uint64)]
+    for i, j in _slices(size, _PIECE):
+        at = begin[i:j] - begin[i]
+        found.append(span_hashes(data[begin[i] : begin[j - 1] + size[j - 1]], at, at + size[i:j]))
+    return np.concatenate(found)
+
+
+def shared_parts(data: np.ndarray, begin: np.ndarray, size: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each string that others with its anchor may share, from ``low`` to ``high``.
+
+    ``place`` is where the anchor lies in the string. Equal windows lie alike around their anchor, so a
+    string shares no more than its longest match to the right of the anchor's start and to the left of its
+    end. In sorted order the longest match is a neighbour's.
+    """
+    ends = []
+    for step, start, room in ((1, begin + place, size - place), (-1, begin + place + GRAM - 1, place + GRAM)):
+        width = int(room.max(initial=0))
+        at = np.arange(width)
+        side = np.where(at < room[:, None], data[np.clip(start[:, None] + step * at, 0, max(0, len(data) - 1))], 0)
+        order = np.argsort(np.ascontiguousarray(side).view(f"V{width}").ravel(), kind="stable") if width else np.zeros(0, int)
+        unlike = np.ones((max(0, len(order) - 1), width + 1), bool)
+        unlike[:, :-1] = side[order[1:]] != side[order[:-1]]
+        match = np.r_[0, unlike.argmax(1), 0]
+        longest = np.zeros(len(begin), np.int64)
+        longest[order] = np.maximum(match[:-1], match[1:])[: len(order)]
+        ends.append(np.minimum(longest, room))
+    return place + GRAM - ends[1], place + ends[0]
+
+
 def _compare(length: int):
     """Covered stretches of every run whose windows an earlier document holds."""
 
@@ -132,7 +163,7 @@ def _compare(length: int):
         size, data = read("sizes", np.int32).astype(np.int64), read("data", np.uint8)
         begin = np.cumsum(size) - size
         # Equal strings are compared once, for their smallest document.
-        content = np.concatenate([span_hashes(data[begin[i] : begin[j - 1] + size[j - 1]], begin[i:j] - begin[i], begin[i:j] - begin[i] + size[i:j]) for i, j in _slices(size, _PIECE)])
+        content = _contents(data, begin, size)
         order = np.lexsort((content, anchor))
         new = np.r_[True, (content[order][1:] != content[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])]
         heads = np.flatnonzero(new)
@@ -148,11 +179,26 @@ def _compare(length: int):
         edge = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
         count = np.diff(np.r_[edge, len(own)])
         mixed = np.flatnonzero(np.repeat(count > 1, count))
-        group = own[mixed]
-        for i, j in _slices(size[example[mixed]], _TEXT_BYTES, group):
-            some = mixed[i:j]
-            strings = data[_ragged(begin[example[some]], size[example[some]])]
-            holder[_ragged(first[some], windows[some])] = first_holders(strings, size[example[some]], least[some], length)
+        low, high = shared_parts(data, begin[example[mixed]], size[example[mixed]], read("places", np.int32)[example[mixed]])
+        fits = high - low >= length
+        mixed, low, high = mixed[fits], low[fits], high[fits]
+        span = high - low
+        parts = data[_ragged(begin[example[mixed]] + low, span)]
+        part = np.cumsum(span) - span
+        _, one, same = np.unique(_contents(parts, part, span), return_index=True, return_inverse=True)
+        earliest = np.full(len(one), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, same, least[mixed])
+        # Parts of one anchor stay together; the longer a text, the fewer calls.
+        order = np.argsort(own[mixed[one]], kind="stable")
+        rank = np.empty(len(one), np.int64)
+        rank[order] = np.arange(len(one))
+        one, earliest = one[order], earliest[order]
+        length_of = span[one]
+        shared = [np.zeros(0, np.int64)]
+        for i, j in _slices(length_of, _TEXT_BYTES, own[mixed[one]]):
+            shared.append(first_holders(parts[_ragged(part[one[i:j]], length_of[i:j])], length_of[i:j], earliest[i:j], length))
+        shared, room = np.concatenate(shared), length_of - length + 1
+        holder[_ragged(first[mixed] + low, span - length + 1)] = shared[_ragged((np.cumsum(room) - room)[rank[same]], room[rank[same]])]
         found = []
         for i, j in _slices(windows[which], _PIECE):
             kind = which[i:j]
@@ -204,7 +250,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _deal_strings(shared.value, 4 * parts, length)(batches)
 
-    runs = texts.mapInArrow(deal, "part long, anchors binary, docs binary, offsets binary, sizes binary, data binary")
+    runs = texts.mapInArrow(deal, "part long, anchors binary, docs binary, offsets binary, sizes binary, places binary, data binary")
     return runs.groupBy("part").applyInArrow(_compare(length), "doc_id long, low long, high long")
 
 

@@ -12,10 +12,11 @@ GRAM = 16
 
 
 class Runs(NamedTuple):
-    """Run ``i``: the windows that start at ``first[i]`` to ``last[i]``; their common anchor has hash ``anchor[i]``."""
+    """Run ``i``: the windows that start at ``first[i]`` to ``last[i]``; their common anchor lies at ``place[i]``, with hash ``anchor[i]``."""
 
     first: np.ndarray
     last: np.ndarray
+    place: np.ndarray
     anchor: np.ndarray
 
 
@@ -28,7 +29,7 @@ def window_runs(data: np.ndarray, starts: np.ndarray, length: int) -> Runs:
     """
     n = len(data)
     if n < length:
-        return Runs(*(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64)))
+        return Runs(*(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64)))
     Powers.reach(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * Powers.up[:n], out=sums[1:])
@@ -53,4 +54,4 @@ def window_runs(data: np.ndarray, starts: np.ndarray, length: int) -> Runs:
     new[edges] = True
     first = np.flatnonzero(new & inside)
     stop = np.flatnonzero(np.r_[new[1:] | ~inside[1:], True] & inside)
-    return Runs(first, stop, grams[place[first]])
+    return Runs(first, stop, place[first], grams[place[first]])
