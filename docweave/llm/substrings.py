@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,14 @@ def _ragged(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
 
 
+def _packed(values: np.ndarray) -> pa.Array:
+    return pa.array([zstandard.compress(np.ascontiguousarray(values).data)], pa.binary())
+
+
+def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.decompress, table[name].to_pylist())), kind)
+
+
 def _runs_of(batches: Iterator[pa.RecordBatch], length: int):
     """Per piece of a batch: its bytes, its runs of windows, and the document and offset of each run."""
     for batch in batches:
@@ -50,8 +60,7 @@ def _deal_anchors(parts: int, length: int):
             for p in np.unique(heads):
                 a, b = np.searchsorted(heads, [p, p + 1])
                 own = low[new[a] : new[b] if b < len(new) else None]
-                blobs = [doc[new[a:b]].tobytes(), count[a:b].tobytes(), own.tobytes()]
-                yield pa.RecordBatch.from_arrays([pa.array([int(p)]), *(pa.array([x], pa.binary()) for x in blobs)], ["part", "docs", "counts", "anchors"])
+                yield pa.RecordBatch.from_arrays([pa.array([int(p)]), *map(_packed, (doc[new[a:b]], count[a:b], own))], ["part", "docs", "counts", "anchors"])
 
     return run
 
@@ -60,7 +69,7 @@ def _shared_anchors(bits: int):
     """One part of the filter: a bit for every anchor that more than one document has."""
 
     def run(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        read = partial(_unpacked, table)
         doc = np.repeat(read("docs", np.int64), read("counts", np.int32))
         anchor = read("anchors", np.uint32)
         order = np.argsort(anchor, kind="stable")
@@ -92,7 +101,7 @@ def _deal_strings(known: np.ndarray, parts: int, length: int):
                 a, b = np.searchsorted(to, [p, p + 1])
                 own = some[a:b]
                 blobs = [runs.anchor[own], doc[own], offset[own], size[a:b].astype(np.int32), (runs.place - runs.first)[own].astype(np.int32), data[_ragged(runs.first[own], size[a:b])]]
-                yield pa.RecordBatch.from_arrays([pa.array([int(p)]), *(pa.array([x.tobytes()], pa.binary()) for x in blobs)], names)
+                yield pa.RecordBatch.from_arrays([pa.array([int(p)]), *map(_packed, blobs)], names)
 
     return run
 
@@ -158,7 +167,7 @@ def _compare(length: int):
     """Covered stretches of every run whose windows an earlier document holds."""
 
     def run(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        read = partial(_unpacked, table)
         anchor, doc, offset = read("anchors", np.uint64), read("docs", np.int64), read("offsets", np.int64)
         size, data = read("sizes", np.int32).astype(np.int64), read("data", np.uint8)
         begin = np.cumsum(size) - size
