@@ -21,6 +21,7 @@ LENGTH = 50
 FILTER_BITS = 1 << 27
 _PIECE = 2 << 20
 _TEXT_BYTES = 1 << 18
+_PACKER, _UNPACKER = zstandard.ZstdCompressor(), zstandard.ZstdDecompressor()
 
 
 def _ragged(first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -29,11 +30,11 @@ def _ragged(first: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> pa.Array:
-    return pa.array([zstandard.compress(np.ascontiguousarray(values).data)], pa.binary())
+    return pa.array([_PACKER.compress(np.ascontiguousarray(values).data)], pa.binary())
 
 
 def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zstandard.decompress, table[name].to_pylist())), kind)
+    return np.frombuffer(b"".join(map(_UNPACKER.decompress, table[name].to_pylist())), kind)
 
 
 def _runs_of(batches: Iterator[pa.RecordBatch], length: int):
@@ -52,7 +53,7 @@ def _deal_anchors(parts: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs, doc, _ in _runs_of(batches, length):
             part = (runs.anchor >> np.uint64(32)).astype(np.int64) % parts
-            order = np.argsort(part, kind="stable")
+            order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
             part, doc, low = part[order], doc[order], runs.anchor[order].astype(np.uint32)
             new = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (doc[1:] != doc[:-1])]) if len(part) else part
             count = np.diff(np.r_[new, len(part)]).astype(np.int32)
@@ -94,7 +95,7 @@ def _deal_strings(known: np.ndarray, parts: int, length: int):
             bit = (runs.anchor & np.uint64(0xFFFFFFFF)).astype(np.int64) % bits
             some = np.flatnonzero((known[part, bit >> 3] >> (bit & 7)) & 1)
             to = (runs.anchor[some] >> np.uint64(20)).astype(np.int64) % parts
-            order = np.argsort(to, kind="stable")
+            order = np.argsort(to.astype(np.min_scalar_type(parts)), kind="stable")
             some, to = some[order], to[order]
             size = (runs.last - runs.first + length)[some]
             for p in np.unique(to):
@@ -257,7 +258,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = spark.sparkContext.broadcast(known)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _deal_strings(shared.value, 4 * parts, length)(batches)
+        return _deal_strings(shared.value, 2 * parts, length)(batches)
 
     runs = texts.mapInArrow(deal, "part long, anchors binary, docs binary, offsets binary, sizes binary, places binary, data binary")
     return runs.groupBy("part").applyInArrow(_compare(length), "doc_id long, low long, high long")
