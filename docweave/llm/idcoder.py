@@ -23,8 +23,8 @@ BLOCK_IDS = 1024
 _HEADER = struct.Struct("<4sIII")
 _SLOTS = 512
 _HALF_GAIN = 7
-_MASK = np.uint64(0xFFFFFFFF)
-_16 = np.uint64(16)
+_16, _32 = np.uint64(16), np.uint64(32)
+_LEAST = np.uint64(1 << 32)
 #: Bits of each class: narrow ones for low ids, which are common, and room for 2 ** 20 ids in all.
 _BITS = np.array([8] * 8 + [10] * 6 + [12] * 14 + [16] * 15, np.uint64)
 _BASE = np.concatenate([[0], np.cumsum(1 << _BITS.astype(np.int64))])
@@ -35,6 +35,7 @@ _ORDER1, _ORDER2, _BOTH = _CLASSES, _CLASSES + 1, _CLASSES + 2
 _WIDTH = _CLASSES + 3
 _ROWS = np.arange(1, _WIDTH, dtype=np.int8)[:, None]
 _BITS_OF = np.concatenate([_BITS, np.zeros(3, np.uint64)])
+_INSIDE = (np.uint64(1) << _BITS_OF) - np.uint64(1)
 _FIRST = np.concatenate([np.arange(_CLASSES + 2), [_ORDER1]]).astype(np.int8)
 _LAST = np.concatenate([np.arange(_CLASSES + 2), [_ORDER2]]).astype(np.int8)
 
@@ -47,7 +48,7 @@ class _Model:
         self.row = self.lane * _SLOTS
         self.after1 = np.zeros(lanes * _SLOTS, np.int32)
         self.after2 = np.zeros(lanes * _SLOTS, np.int32)
-        #: Running totals of the table, one column per block; they stay under 2 ** 16 for a whole block.
+        #: Running totals of the table, one column per block; they stay under 2 ** 14 for a whole block.
         self.totals = np.repeat(np.arange(_WIDTH, dtype=np.uint16)[:, None], lanes, 1)
         self.last = self.older = np.zeros(lanes, np.int32)
         self.total = _WIDTH - 1
@@ -60,8 +61,8 @@ class _Model:
 
     def share(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         self.first, self.end = _FIRST[outcome], _LAST[outcome]
-        low = self.totals[self.first, self.lane].astype(np.uint64)
-        return low, self.totals[self.end + 1, self.lane] - low
+        low = self.totals[self.first, self.lane]
+        return low.astype(np.uint64), (self.totals[self.end + 1, self.lane] - low).astype(np.uint64)
 
     def learn(self, ids: np.ndarray) -> None:
         """Raise what was right; where two predictions agreed, each gets half of the gain."""
@@ -85,46 +86,42 @@ def encode(ids: np.ndarray) -> list[bytes]:
     grid[: len(ids)] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model = _Model(lanes)
-    # Words of 16 bits; a carry is added to the word before and settled at the end.
-    most = 2 * steps + 4
-    words = np.zeros(lanes * most, np.uint32)
+    # Words of 32 bits; a carry is added to the word before and settled at the end.
+    most = steps + 4
+    words = np.zeros(lanes * most, np.uint64)
     place = np.arange(lanes) * most + 1
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, 1 << 32, np.uint64)
-
-    def narrow(share, start, size):
-        nonlocal low, span, place
-        low = low + share * start
-        words[place - 1] += (low >> np.uint64(32)).astype(np.uint32)
-        low &= _MASK
-        span = share * size
-        short = span <= 0xFFFF
-        words[place] = low >> _16
-        shift = short * _16
-        low = (low << shift) & _MASK
-        span = span << shift
-        place = place + short
-
-    one = np.uint64(1)
+    low, span = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
     for now in grid:
         first, second = model.predict()
         hit1, hit2 = now == first, now == second
         outcome = np.where(hit1, np.where(hit2, _BOTH, _ORDER1), np.where(hit2, _ORDER2, _CLASS_OF[now >> 8]))
         start, size = model.share(outcome)
-        narrow(span // np.uint64(model.total), start, size)
         bits = _BITS_OF[outcome]
-        narrow(span >> bits, now.astype(np.uint64) & ((one << bits) - one), one)
+        size <<= _16 - bits
+        inside = now.astype(np.uint64) & _INSIDE[outcome]
+        share = span // np.uint64(model.total << 16)
+        added = share * ((start << _16) + inside * size)
+        low = low + added
+        words[place - 1] += low < added
+        span = share * size
+        words[place] = low >> _32
+        short = span < _LEAST
+        shift = short * _32
+        low <<= shift
+        span <<= shift
+        place = place + short
         model.learn(now)
-    for part in (low >> _16, low & np.uint64(0xFFFF)):
+    for part in (low >> _32, low & np.uint64(0xFFFFFFFF)):
         words[place] = part
         place = place + 1
     words = words.reshape(lanes, most)
-    while (over := words >> 16).any():
-        words &= 0xFFFF
+    while (over := words >> _32).any():
+        words &= np.uint64(0xFFFFFFFF)
         words[:, :-1] += over[:, 1:]
     out = []
     for lane, end in enumerate(place - np.arange(lanes) * most):
         own = ids[lane * BLOCK_IDS : (lane + 1) * BLOCK_IDS]
-        payload = words[lane, 1:end].astype("<u2").tobytes()
+        payload = words[lane, 1:end].astype("<u4").tobytes()
         out.append(_HEADER.pack(MAGIC, len(own), len(payload), zlib.crc32(own.astype("<u4").tobytes())) + payload)
     return out
 
@@ -144,40 +141,33 @@ def decode(data: bytes) -> np.ndarray:
     if not heads:
         return np.zeros(0, np.int64)
     lanes, steps = len(heads), max(n for _, n, _, _ in heads)
-    most = max(size for _, _, size, _ in heads) // 2 + 2 * steps + 4
-    words = np.zeros((lanes, most), np.uint16)
+    most = max(size for _, _, size, _ in heads) // 4 + steps + 4
+    words = np.zeros((lanes, most), np.uint32)
     for lane, (start, _, size, _) in enumerate(heads):
-        words[lane, : size // 2] = np.frombuffer(data, "<u2", size // 2, start)
+        words[lane, : size // 4] = np.frombuffer(data, "<u4", size // 4, start)
     words = words.reshape(-1)
     place = np.arange(lanes) * most + 2
-    code = (words[place - 2].astype(np.uint64) << _16) | words[place - 1]
-    span = np.full(lanes, 1 << 32, np.uint64)
+    code = (words[place - 2].astype(np.uint64) << _32) | words[place - 1]
+    span = np.full(lanes, (1 << 64) - 1, np.uint64)
     model = _Model(lanes)
     grid = np.zeros((steps, lanes), np.int32)
-
-    def narrow(share, start, size):
-        nonlocal code, span, place
-        code = code - share * start
-        span = share * size
-        short = span <= 0xFFFF
-        shift = short * _16
-        code = (code << shift) | words[place] * short
-        span = span << shift
-        place = place + short
-
-    one = np.uint64(1)
     for step in range(steps):
         first, second = model.predict()
-        share = span // np.uint64(model.total)
-        value = np.minimum(code // share, np.uint64(model.total - 1)).astype(np.uint16)
-        outcome = (model.totals[1:] <= value).sum(0, dtype=np.uint8)
+        share = span // np.uint64(model.total << 16)
+        value = np.minimum(code // share, np.uint64((model.total << 16) - 1))
+        outcome = (model.totals[1:] <= (value >> _16).astype(np.uint16)).sum(0, dtype=np.uint8)
         outcome[(outcome >= _ORDER1) & (first == second)] = _BOTH
         start, size = model.share(outcome)
-        narrow(share, start, size)
-        bits = _BITS_OF[outcome]
-        share = span >> bits
-        inside = np.minimum(code // share, (one << bits) - one)
-        narrow(share, inside, one)
+        size <<= _16 - _BITS_OF[outcome]
+        start <<= _16
+        inside = (value - start) // size
+        code -= share * (start + inside * size)
+        span = share * size
+        short = span < _LEAST
+        shift = short * _32
+        code = (code << shift) | words[place] * short
+        span <<= shift
+        place = place + short
         now = np.where(outcome == _ORDER2, second, first)
         plain = outcome < _CLASSES
         now[plain] = _BASE[outcome[plain]] + inside[plain].astype(np.int32)

@@ -23,7 +23,7 @@ END_ID = 1
 #: Ids per stored row; each row holds whole documents, so one long document may exceed it.
 ROW_IDS = 1 << 21
 #: Distinct words whose ids a task remembers before it starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 2_000_000
 _ROW = "part int, ids_before long, n_ids long, doc_ids array<bigint>, n_tokens array<bigint>, blocks binary"
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[list(WHITE_SPACE)] = False
@@ -42,23 +42,34 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        """Known words by hash, in ascending order, and where each one's ids lie."""
+        self.known = np.zeros(0, np.uint64)
+        self.at = self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(1 << 20, np.int32)
-        self.ends = np.zeros(KNOWN_WORDS + 1, np.int64)
-
-    def learn(self, hashes: list[int], words: list[str]) -> None:
-        n = len(self.known)
-        if n + len(words) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros(n + len(words), np.int64)])
-        coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(coded.ids, np.int32)
-        sizes = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words)) if len(ids) else np.zeros(len(words), np.int64)
-        used = self.ends[n]
-        while used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[used : used + len(ids)] = ids
-        self.ends[n + 1 : n + 1 + len(words)] = used + np.cumsum(sizes)
-        self.known.update(zip(hashes, range(n, n + len(words))))
+        self.used = 0
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        sizes = []
+        start = self.used
+        for low in range(0, len(words), 1 << 14):
+            some = words[low : low + (1 << 14)]
+            coded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(coded.ids, np.int32)
+            sizes.append(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(some)))
+            while self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            self.ids[self.used : self.used + len(ids)] = ids
+            self.used += len(ids)
+        size = np.concatenate(sizes)
+        place = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, place, hashes)
+        self.at = np.insert(self.at, place, start + np.cumsum(size) - size)
+        self.size = np.insert(self.size, place, size)
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash is or would be among the known ones, and whether it is."""
+        place = np.searchsorted(self.known, hashes)
+        return place, np.append(self.known, np.uint64(0))[place] == hashes if len(self.known) else np.zeros(len(hashes), bool)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text closed by ``end_id``, and the number of ids of each text."""
@@ -67,18 +78,16 @@ class WordTokenizer:
         distinct, example, which = np.unique(span_hashes(data, begin, end), return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > KNOWN_WORDS:
             self.forget()
-        keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        raw = data.tobytes()
-        for low in range(0, len(new), 1 << 14):
-            some = new[low : low + (1 << 14)]
-            spans = zip(begin[example[some]].tolist(), end[example[some]].tolist())
-            self.learn([keys[i] for i in some], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
-        place = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which]
-        size = self.ends[place + 1] - self.ends[place]
+        new = np.flatnonzero(~self.places(distinct)[1])
+        if len(new):
+            raw = data.tobytes()
+            spans = zip(begin[example[new]].tolist(), end[example[new]].tolist())
+            self.learn(distinct[new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
+        place = self.places(distinct)[0]
+        at, size = self.at[place][which], self.size[place][which]
         before = np.concatenate([[0], np.cumsum(size)])
         per_text = np.diff(before[first_word])
-        source = np.arange(before[-1]) + np.repeat(self.ends[place] - before[:-1], size)
+        source = np.arange(before[-1]) + np.repeat(at - before[:-1], size)
         out = np.full(before[-1] + len(texts), end_id, np.int32)
         kept = np.ones(len(out), bool)
         kept[np.cumsum(per_text + 1) - 1] = False
