@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,6 +30,11 @@ _IN_WORD = np.ones(256, bool)
 _IN_WORD[list(WHITE_SPACE)] = False
 
 
+def _keeps_length(word: str) -> bool:
+    """Whether composing accents and lower-casing leave the word as many bytes as it has."""
+    return word.isascii() or len(unicodedata.normalize("NFC", word).lower().encode()) == len(word.encode())
+
+
 class WordTokenizer:
     """Tokenize texts word by word, each distinct word once.
 
@@ -39,6 +45,11 @@ class WordTokenizer:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        #: Bytes that each id stands for, if the vocabulary spells bytes.
+        self.length = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.length[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
         self.forget()
 
     def forget(self) -> None:
@@ -48,22 +59,38 @@ class WordTokenizer:
         self.ids = np.zeros(1 << 20, np.int32)
         self.used = 0
 
+    def code(self, words: list[str], steady: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words, and how many each word has.
+
+        ``steady`` words are tokenized as one text, in about half the time. Their ids must then stand for as
+        many bytes as the words have, which shows where each word ends. If they do not, or for other words,
+        the tokenizer itself tracks which word each id belongs to.
+        """
+        if steady:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int32)
+            reached, ends = np.cumsum(self.length[ids]), np.cumsum([len(word.encode()) for word in words])
+            if len(ids) and reached[-1] == ends[-1]:
+                last = np.searchsorted(reached, ends)
+                if (reached[last] == ends).all():
+                    return ids, np.diff(last, prepend=-1)
+        coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(coded.ids, np.int32), np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))
+
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        sizes = []
-        start = self.used
-        for low in range(0, len(words), 1 << 14):
-            some = words[low : low + (1 << 14)]
-            coded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, np.int32)
-            sizes.append(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(some)))
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.used += len(ids)
-        size = np.concatenate(sizes)
+        steady = np.array([_keeps_length(word) for word in words])
+        at, size = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        for group in (np.flatnonzero(steady), np.flatnonzero(~steady)):
+            for low in range(0, len(group), 1 << 12):
+                some = group[low : low + (1 << 12)]
+                ids, sizes = self.code([words[i] for i in some], bool(steady[some[0]]))
+                at[some], size[some] = self.used + np.cumsum(sizes) - sizes, sizes
+                while self.used + len(ids) > len(self.ids):
+                    self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+                self.ids[self.used : self.used + len(ids)] = ids
+                self.used += len(ids)
         place = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, place, hashes)
-        self.at = np.insert(self.at, place, start + np.cumsum(size) - size)
+        self.at = np.insert(self.at, place, at)
         self.size = np.insert(self.size, place, size)
 
     def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -45,5 +45,18 @@ def test_files_hold_the_ids_of_the_library(spark):
     assert sorted(map(tuple, got), key=lambda r: r[1]) == want
 
 
+@pytest.mark.parametrize("steady", [True, False])
+def test_word_ids_do_not_depend_on_the_way_they_are_found(steady):
+    """Words whose length changes are refused by the check of lengths and found the other way."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path) as file:
+        coder = token_files.WordTokenizer(file.read())
+    words = ["end.", "It's", "2024!!", "<|endoftext|>", "тест", "日本語", "\u0130stanbul", "e\u0301"]
+    ids, sizes = coder.code(words, steady)
+    each = [coder.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert ids.tolist() == [i for some in each for i in some]
+    assert sizes.tolist() == [len(some) for some in each]
+
+
 def test_empty_table(spark):
     assert token_files.stored_token_ids(spark.createDataFrame([], "doc_id long, text string")).collect() == []
