@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from docweave.operators import analysis as A
 from docweave.operators.fuzzy import MAX_EXPANSIONS, cap_expansions, fuzzy_candidates
-from docweave.operators.joins import lookup_join
+from docweave.operators.joins import lookup_join, semi_join
 from docweave.session import checkpoint_root
 
 K1 = 1.2
@@ -356,3 +356,27 @@ def batch_search(index: SearchIndex, search_log: DataFrame, k: int = TOP_K) -> D
     top = ranked(scores, k, part="qkey").select(F.col("qkey").alias("query_text"), "rank", "id", "score")
     out = lookup_join(search_log.select("query_id", "query_text"), top, "query_text", "query_text", how="inner")
     return out.select("query_id", "rank", "id", "score")
+
+
+def unanswered_searches(index: SearchIndex, search_log: DataFrame) -> DataFrame:
+    """Logged texts that the five-field fuzzy search finds nothing for, with how often and when they were asked.
+
+    A search finds a film exactly when one of its terms has a near spelling in the text fields, or the whole
+    text has one among the genres. So texts meet the vocabulary only, and no film is scored.
+    """
+    index.prepare(MULTI_MATCH_TEXT_FIELDS + (MULTI_MATCH_KEYWORD_FIELD,))
+    texts = search_log.select(F.col("query_text").alias("text")).distinct().withColumn("qkey", F.col("text"))
+    qterms = materialized_terms(analyze_queries(texts, "qkey", "text"))
+    known = fuzzy_candidates(qterms, index.postings_for(MULTI_MATCH_TEXT_FIELDS)).select("query_term").distinct()
+    by_term = semi_join(qterms, known, "query_term", "query_term").select("qkey")
+    by_genre = fuzzy_candidates(_raw_terms(texts, "qkey", "text"), index.field_postings(MULTI_MATCH_KEYWORD_FIELD))
+    answered = by_term.union(by_genre.select("query_term")).distinct()
+    asked = search_log.groupBy("query_text").agg(
+        F.count(F.lit(1)).alias("searches"), F.min("issued_at").alias("first_issued"), F.max("issued_at").alias("last_issued")
+    )
+    with_terms = qterms.select(F.col("qkey").alias("analyzed")).distinct()
+    return (
+        asked.join(answered, F.col("query_text") == F.col("qkey"), "left_anti")
+        .join(with_terms, F.col("query_text") == F.col("analyzed"), "left")
+        .select("query_text", "searches", "first_issued", "last_issued", F.col("analyzed").isNotNull().alias("has_terms"))
+    )

@@ -98,3 +98,9 @@ def facet_search_hits(spark: SparkSession, base: str, text: str = "camp") -> Dat
 def batch_search(spark: SparkSession, base: str) -> DataFrame:
     index = _index(spark, base)
     return S.batch_search(index, read_table(spark, base, "search_log"))
+
+
+def unanswered_searches(spark: SparkSession, base: str) -> DataFrame:
+    """Logged searches without any hit, to show what visitors miss."""
+    index = _index(spark, base)
+    return S.unanswered_searches(index, read_table(spark, base, "search_log"))

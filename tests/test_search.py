@@ -13,6 +13,7 @@ import pytest
 from docweave.operators import analysis as A
 from docweave.operators import search as S
 from docweave.plans import search
+from tests.test_analysis import py_term, py_tokens
 
 K1, B = 1.2, 0.75
 NESTED = ("directors.name", "actors.name", "writers.name", "directors.id", "actors.id", "writers.id")
@@ -128,16 +129,21 @@ def test_fuzzy_match(spark, setup, field, text):
     close(got, doc_level(py.scores(field, qterms(spark, text), fuzzy=True)))
 
 
-@pytest.mark.parametrize("text", ["camp", "Drama", "unknwon extra"])
-def test_multi_match(spark, setup, text):
-    base, py = setup
+def best_fields(py, q, text):
+    """{id: score} of the five-field search for the analyzed terms ``q`` of ``text``."""
     best = defaultdict(float)
-    q = qterms(spark, text)
     for f in S.MULTI_MATCH_TEXT_FIELDS:
         for i, s in doc_level(py.scores(f, q, fuzzy=True)).items():
             best[i] = max(best[i], s)
     for i, s in doc_level(py.scores("genres", [text], fuzzy=True, keyword=True, blend=False, cap=None)).items():
         best[i] = max(best[i], s)
+    return best
+
+
+@pytest.mark.parametrize("text", ["camp", "Drama", "unknwon extra"])
+def test_multi_match(spark, setup, text):
+    base, py = setup
+    best = best_fields(py, qterms(spark, text), text)
     got = {r["id"]: r["score"] for r in search.multi_match(spark, base, text).collect()}
     close(got, dict(best))
     top = sorted(search.top_hits(spark, base, text).collect(), key=lambda r: r["rank"])
@@ -209,6 +215,63 @@ def test_terms_facet_and_match_all(spark, setup):
     assert search.match_all(spark, base).count() == len(docs)
 
 
+def test_logged_searches_and_those_without_hits(spark, setup):
+    base, py = setup
+    log = spark.read.parquet(f"{base}/search_log.parquet").collect()
+    terms = {r["query_text"]: [t for t in map(py_term, py_tokens(r["query_text"] or "")) if t is not None] for r in log}
+    best = {text: {} if text is None else best_fields(py, q, text) for text, q in terms.items()}
+    top = {text: sorted(hits.items(), key=lambda x: (-round(x[1], 6), x[0]))[:10] for text, hits in best.items()}
+    want = sorted((r["query_id"], rank, i) for r in log for rank, (i, _) in enumerate(top[r["query_text"]], 1))
+    assert sorted((r["query_id"], r["rank"], r["id"]) for r in search.batch_search(spark, base).collect()) == want
+    want = set()
+    for text in (text for text, hits in best.items() if not hits):
+        times = [r["issued_at"] for r in log if r["query_text"] == text]
+        known = [t for t in times if t is not None]
+        want.add((text, len(times), min(known, default=None), max(known, default=None), bool(terms[text])))
+    got = [tuple(r) for r in search.unanswered_searches(spark, base).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_hits_are_counted_and_faceted_whole(spark, setup):
+    base, py = setup
+    ids = set(best_fields(py, qterms(spark, "camp"), "camp"))
+    assert [tuple(r) for r in search.hit_count(spark, base, "camp").collect()] == [("camp", len(ids))]
+    counts = defaultdict(int)
+    for d in spark.read.parquet(f"{base}/movies.parquet").collect():
+        for g in set(d["genres"] or []) - {None} if d["id"] in ids else ():
+            counts[g] += 1
+    want = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:100]
+    got = sorted(search.facet_search_hits(spark, base, "camp").collect(), key=lambda r: r["rank"])
+    assert [(r["genre"], r["doc_count"]) for r in got] == want
+
+
+def test_match_text_counts_distinct_terms(spark, setup):
+    base, py = setup
+    want = defaultdict(int)
+    for term in set(qterms(spark, "the dark war war")):
+        for i in {i for (t, i, _) in py.tf["description"] if t == term}:
+            want[i] += 1
+    got = search.match_text(spark, base, "description", "the dark war war").collect()
+    assert {r["id"]: r["matched_terms"] for r in got} == dict(want)
+
+
+def test_term_lookup_compares_exactly(spark, setup):
+    base, _ = setup
+    docs = spark.read.parquet(f"{base}/movies.parquet").collect()
+    title = next(d["title"] for d in docs if d["title"])
+    actor = next(p["id"] for d in docs for p in d["actors"] or [] if p["id"])
+    held = {
+        ("id", docs[0]["id"]): lambda d: d["id"] == docs[0]["id"],
+        ("title.raw", title): lambda d: d["title"] == title,
+        ("title.raw", title.swapcase() + " "): lambda d: False,
+        ("genres", "Drama"): lambda d: "Drama" in (d["genres"] or []),
+        ("actors.id", actor): lambda d: any(p["id"] == actor for p in d["actors"] or []),
+    }
+    for (field, value), holds in held.items():
+        got = search.term_lookup(spark, base, field, value).collect()
+        assert sorted(map(str, got)) == sorted(str(d) for d in docs if holds(d)), field
+
+
 def test_fuzzy_expand_against_all_pairs(spark, setup):
     base, py = setup
     got = defaultdict(list)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from docweave.plans import build, sync
+from docweave.plans import build, catalogue, sync
 from tests.util import assert_same, duck
 
 CASES = {
@@ -16,6 +16,8 @@ CASES = {
     "person_struct": (build.person_struct_job, build.PERSON_STRUCT_SQL),
     "extract_names": (build.extract_names, build.EXTRACT_NAMES_SQL),
     "latest_linked_change": (build.latest_linked_change, build.LATEST_LINKED_CHANGE_SQL),
+    "build_person_documents": (catalogue.build_person_documents, catalogue.PERSON_DOCUMENTS_SQL),
+    "audit_sources": (catalogue.audit_sources, catalogue.SOURCE_FAULTS_SQL),
     "change_scan": (sync.change_scan, sync.CHANGE_SCAN_SQL),
     "load_watermarks": (sync.load_watermarks, sync.LOAD_WATERMARKS_SQL),
     "advance_watermarks": (sync.advance_watermarks, sync.ADVANCE_WATERMARKS_SQL),
