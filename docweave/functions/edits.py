@@ -27,8 +27,3 @@ def osa_distance(a: str, b: str, limit: int | None = None) -> int:
             return limit + 1
         prev2, prev = prev, cur
     return prev[lb]
-
-
-def allowed_edits(length: int) -> int:
-    """Edits a fuzzy term of this many characters may differ by."""
-    return 0 if length <= 2 else (1 if length <= 5 else 2)

@@ -19,8 +19,6 @@ from pyspark.sql.types import IntegerType
 
 from docweave.functions.edits import osa_distance
 
-# Expansions kept per query term, best weight first.
-MAX_EXPANSIONS = 50
 # Terms up to this length are matched through deletion variants (at most
 # n * (n - 1) / 2 per term); longer ones through a join on length.
 LONG_TERM = 24
@@ -114,15 +112,15 @@ def fuzzy_candidates(query_terms: DataFrame, vocab: DataFrame) -> DataFrame:
     return scored.select("query_term", "term", F.col("edits").cast("int"), "weight")
 
 
-def cap_expansions(candidates: DataFrame, max_expansions: int | None = MAX_EXPANSIONS,
+def cap_expansions(candidates: DataFrame, max_expansions: int | None = None,
                    per=("query_term",)) -> DataFrame:
-    """At most ``max_expansions`` rows per query term (per ``per`` columns), by weight then term."""
+    """All rows, or the best ``max_expansions`` per query term (per ``per`` columns), by weight then term."""
     if max_expansions is None:
         return candidates
     w = Window.partitionBy(*per).orderBy(F.desc("weight"), F.asc("term"))
     return candidates.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= max_expansions).drop("__r")
 
 
-def fuzzy_expand(query_terms: DataFrame, vocab: DataFrame, max_expansions: int | None = MAX_EXPANSIONS) -> DataFrame:
-    """(query_term, term, edits, weight): the best ``max_expansions`` near spellings per query term."""
+def fuzzy_expand(query_terms: DataFrame, vocab: DataFrame, max_expansions: int | None = None) -> DataFrame:
+    """(query_term, term, edits, weight): near spellings per query term, all or the best ``max_expansions``."""
     return cap_expansions(fuzzy_candidates(query_terms, vocab), max_expansions)

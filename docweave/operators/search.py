@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docweave.operators import analysis as A
-from docweave.operators.fuzzy import MAX_EXPANSIONS, cap_expansions, fuzzy_candidates
+from docweave.operators.fuzzy import cap_expansions, fuzzy_candidates
 from docweave.operators.joins import lookup_join, semi_join
 from docweave.session import checkpoint_root
 
@@ -102,12 +102,6 @@ class SearchIndex:
         unit = F.col("element") if "." in field and field != "title.raw" else F.lit(-1)
         return p.groupBy("term", "id", unit.alias("unit")).agg(F.sum("tf").alias("tf"))
 
-    def unit_lengths(self, field: str, ids: DataFrame) -> DataFrame:
-        """(id, unit, length) for the documents in ``ids``."""
-        p = self.field_postings(field).join(ids.select("id").distinct(), "id", "left_semi")
-        unit = F.col("element") if "." in field and field != "title.raw" else F.lit(-1)
-        return p.groupBy("id", unit.alias("unit")).agg(F.sum("tf").alias("length"))
-
 
 def analyze_queries(queries: DataFrame, key: str, text: str, balanced: bool = True) -> DataFrame:
     """(key, qpos, query_term): each query text through the document analysis chain."""
@@ -140,15 +134,15 @@ def _unit() -> Column:
 
 def fields_scores(index: SearchIndex, fields, qterms: DataFrame, fuzzy: bool = False,
                   keyword: bool = False, blend_df: bool = True,
-                  max_expansions: int | None = MAX_EXPANSIONS, candidates: DataFrame | None = None) -> DataFrame:
+                  max_expansions: int | None = None, candidates: DataFrame | None = None) -> DataFrame:
     """(qkey, field, id, unit, score) of every unit of the fields matching the query terms.
 
     All fields go through one plan, keyed by field, so a search of several
     fields shuffles once per step rather than once per field.
     ``qterms`` holds one row per query-term occurrence (qkey, qpos, query_term),
     so a repeated term counts each time. With ``fuzzy`` each term expands to
-    near spellings weighted by 1 - edits / length, at most ``max_expansions``
-    per field; with ``blend_df`` all expansions of a term in a field share
+    near spellings weighted by 1 - edits / length, all of them or the best
+    ``max_expansions`` per field; with ``blend_df`` all expansions of a term in a field share
     their largest document frequency.
     """
     fields = list(dict.fromkeys(fields))
@@ -210,18 +204,18 @@ def _doc_scores(scores: DataFrame) -> DataFrame:
 
 
 def multi_match_scores(index: SearchIndex, queries: DataFrame, key: str = "qkey", text: str = "text",
-                       balanced: bool = True) -> DataFrame:
+                       balanced: bool = True, max_expansions: int | None = None) -> DataFrame:
     """(qkey, id, score): best field score over the five fuzzy fields, for many queries.
 
     Near spellings are found once against the four text fields' combined
-    vocabulary, then capped per field, and the four fields are scored in one
+    vocabulary, then capped per field if asked, and the four fields are scored in one
     plan.
     """
     index.prepare(MULTI_MATCH_TEXT_FIELDS + (MULTI_MATCH_KEYWORD_FIELD,))
     qterms = materialized_terms(analyze_queries(queries, key, text, balanced=balanced).withColumnRenamed(key, "qkey"))
-    text_scores = fields_scores(index, MULTI_MATCH_TEXT_FIELDS, qterms, fuzzy=True)
+    text_scores = fields_scores(index, MULTI_MATCH_TEXT_FIELDS, qterms, fuzzy=True, max_expansions=max_expansions)
     genre_scores = field_scores(index, MULTI_MATCH_KEYWORD_FIELD, _raw_terms(queries, key, text),
-                                fuzzy=True, keyword=True, blend_df=False, max_expansions=None)
+                                fuzzy=True, keyword=True, blend_df=False)
     return _doc_scores(text_scores.drop("field").unionByName(genre_scores))
 
 
@@ -260,17 +254,18 @@ def bm25_score(index: SearchIndex, field: str, text: str) -> DataFrame:
     return s.groupBy("id").agg(F.sum("score").alias("score"))
 
 
-def fuzzy_match(index: SearchIndex, field: str, text: str) -> DataFrame:
-    s = field_scores(index, field, query_terms(index.spark, text), fuzzy=True)
+def fuzzy_match(index: SearchIndex, field: str, text: str, max_expansions: int | None = None) -> DataFrame:
+    s = field_scores(index, field, query_terms(index.spark, text), fuzzy=True, max_expansions=max_expansions)
     return s.groupBy("id").agg(F.sum("score").alias("score"))
 
 
-def multi_match(index: SearchIndex, text: str) -> DataFrame:
-    return multi_match_scores(index, single_query(index.spark, text), balanced=False).select("id", "score")
+def multi_match(index: SearchIndex, text: str, max_expansions: int | None = None) -> DataFrame:
+    scores = multi_match_scores(index, single_query(index.spark, text), balanced=False, max_expansions=max_expansions)
+    return scores.select("id", "score")
 
 
-def hit_count(index: SearchIndex, text: str) -> DataFrame:
-    hits = multi_match(index, text).agg(F.count(F.lit(1)).alias("hits"))
+def hit_count(index: SearchIndex, text: str, max_expansions: int | None = None) -> DataFrame:
+    hits = multi_match(index, text, max_expansions).agg(F.count(F.lit(1)).alias("hits"))
     return hits.select(F.lit(text).alias("query_text"), "hits")
 
 
@@ -335,24 +330,24 @@ def ranked(scores: DataFrame, k: int, part: str | None = None) -> DataFrame:
     return scores.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def top_hits(index: SearchIndex, text: str, k: int = TOP_K) -> DataFrame:
-    top = ranked(multi_match(index, text), k)
+def top_hits(index: SearchIndex, text: str, k: int = TOP_K, max_expansions: int | None = None) -> DataFrame:
+    top = ranked(multi_match(index, text, max_expansions), k)
     return top.join(index.docs.select("id", "title"), "id").select("rank", "id", "score", "title")
 
 
-def facet_search_hits(index: SearchIndex, text: str, size: int = FACET_SIZE) -> DataFrame:
-    hits = multi_match(index, text).select("id")
+def facet_search_hits(index: SearchIndex, text: str, size: int = FACET_SIZE, max_expansions: int | None = None) -> DataFrame:
+    hits = multi_match(index, text, max_expansions).select("id")
     return terms_facet(index.docs.join(hits, "id", "left_semi"), size)
 
 
-def batch_search(index: SearchIndex, search_log: DataFrame, k: int = TOP_K) -> DataFrame:
+def batch_search(index: SearchIndex, search_log: DataFrame, k: int = TOP_K, max_expansions: int | None = None) -> DataFrame:
     """Each logged query's ``k`` best films by five-field fuzzy search.
 
     Repeated query texts are searched once; their hits are joined back to every
     query id, with a join that stays balanced for very frequent texts.
     """
     texts = search_log.select(F.col("query_text").alias("text")).distinct()
-    scores = multi_match_scores(index, texts.withColumn("qkey", F.col("text")), "qkey", "text")
+    scores = multi_match_scores(index, texts.withColumn("qkey", F.col("text")), "qkey", "text", max_expansions=max_expansions)
     top = ranked(scores, k, part="qkey").select(F.col("qkey").alias("query_text"), "rank", "id", "score")
     out = lookup_join(search_log.select("query_id", "query_text"), top, "query_text", "query_text", how="inner")
     return out.select("query_id", "rank", "id", "score")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from docweave.operators import validation as V
 from docweave.plans.load import Deployment
 from docweave.session import checkpoint_root, new_work_dir, use_utc
-from docweave.sinks.target import VersionedTable
 from docweave.sources.tables import read_table
 
 QUARANTINE_SCHEMA = "line_id bigint, batch_id bigint, body string, reasons array<string>"
@@ -48,7 +47,7 @@ def quarantine_batches(spark: SparkSession, base: str) -> DataFrame:
     problems = V.line_problems(batches)
     root = new_work_dir(spark, "quarantine")
     append_quarantine(spark, root, V.quarantine(batches, problems, V.batch_verdicts(batches, problems)))
-    return _quarantine_table(spark, root).read()
+    return read_quarantine(spark, root)
 
 
 def require_accepted(problems: DataFrame, sample: int = 20) -> None:
@@ -59,17 +58,15 @@ def require_accepted(problems: DataFrame, sample: int = 20) -> None:
         raise BatchRejected(f"refusing to write rejected batches: {named}")
 
 
-def _quarantine_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, spark.createDataFrame([], QUARANTINE_SCHEMA).schema)
+def append_quarantine(spark: SparkSession, path: str, lines: DataFrame) -> None:
+    """Append quarantined lines once per batch: batches already held are not appended again."""
+    spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("ignore").parquet(path)
+    held = read_quarantine(spark, path).select("batch_id").distinct()
+    lines.join(held, "batch_id", "left_anti").select("line_id", "batch_id", "body", "reasons").write.mode("append").parquet(path)
 
 
-def append_quarantine(spark: SparkSession, root: str, lines: DataFrame) -> None:
-    """Append quarantined lines once per batch: batches already held are not appended again."""
-    table = _quarantine_table(spark, root)
-    if table.exists():
-        lines = lines.join(table.read().select("batch_id").distinct(), "batch_id", "left_anti")
-        lines = table.read().unionByName(lines)
-    table.write(lines)
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
 def ingest(spark: SparkSession, batches: DataFrame, dep: Deployment, strict: bool = False) -> None:
@@ -93,8 +90,3 @@ def ingest_raw_documents(spark: SparkSession, base: str) -> DataFrame:
     dep = Deployment.seeded(spark, base, "ingest", with_cursors=False)
     ingest(spark, _batches(spark, base), dep)
     return dep.target.read()
-
-
-def quarantined(dep: Deployment) -> DataFrame:
-    return _quarantine_table(dep.spark, f"{dep.root}/quarantine").read()
-

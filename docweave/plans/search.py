@@ -15,6 +15,10 @@ from docweave.session import use_utc
 from docweave.sources.tables import read_table
 
 
+# Near spellings that these searches try per query term and field, best weight first.
+EXPANSIONS = 50
+
+
 def _index(spark: SparkSession, base: str) -> S.SearchIndex:
     use_utc(spark)
     return S.SearchIndex(read_table(spark, base, "movies"))
@@ -47,19 +51,19 @@ def fuzzy_expand(spark: SparkSession, base: str, field: str = "title") -> DataFr
     index = _index(spark, base)
     log = read_table(spark, base, "search_log")
     terms = S.analyze_queries(log, "query_id", "query_text").select("query_term").distinct()
-    return _fuzzy_expand(terms, index.vocabulary(field))
+    return _fuzzy_expand(terms, index.vocabulary(field), EXPANSIONS)
 
 
 def fuzzy_match(spark: SparkSession, base: str, field: str = "title", text: str = "cmap") -> DataFrame:
-    return S.fuzzy_match(_index(spark, base), field, text)
+    return S.fuzzy_match(_index(spark, base), field, text, EXPANSIONS)
 
 
 def multi_match(spark: SparkSession, base: str, text: str = "camp") -> DataFrame:
-    return S.multi_match(_index(spark, base), text)
+    return S.multi_match(_index(spark, base), text, EXPANSIONS)
 
 
 def hit_count(spark: SparkSession, base: str, text: str = "camp") -> DataFrame:
-    return S.hit_count(_index(spark, base), text)
+    return S.hit_count(_index(spark, base), text, EXPANSIONS)
 
 
 def nested_match(spark: SparkSession, base: str, path: str = "actors", text: str = "unknown extra") -> DataFrame:
@@ -88,16 +92,16 @@ def terms_facet(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_hits(spark: SparkSession, base: str, text: str = "camp", k: int = S.TOP_K) -> DataFrame:
-    return S.top_hits(_index(spark, base), text, k)
+    return S.top_hits(_index(spark, base), text, k, EXPANSIONS)
 
 
 def facet_search_hits(spark: SparkSession, base: str, text: str = "camp") -> DataFrame:
-    return S.facet_search_hits(_index(spark, base), text)
+    return S.facet_search_hits(_index(spark, base), text, max_expansions=EXPANSIONS)
 
 
 def batch_search(spark: SparkSession, base: str) -> DataFrame:
     index = _index(spark, base)
-    return S.batch_search(index, read_table(spark, base, "search_log"))
+    return S.batch_search(index, read_table(spark, base, "search_log"), max_expansions=EXPANSIONS)
 
 
 def unanswered_searches(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from docweave.functions.porter import porter_stem
 from docweave.functions.russian import russian_stem
 from docweave.functions.text import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, TOKEN_PATTERN
 from docweave.operators import analysis as A
+from docweave.plans import text
 
 WORD = regex.compile(TOKEN_PATTERN)
 
@@ -88,13 +89,45 @@ def test_postings(spark, request, folder):
     assert got == dict(want)
 
 
+def test_each_step_of_the_chain(spark, odd):
+    tokens = {t for row in movies(odd) for _, _, v in py_values(row, A.TOKENIZED_FIELDS) for t in py_tokens(v)}
+    stems = {t: porter_stem(t) for t in tokens - set(ENGLISH_STOP_WORDS)}
+    stripped = {s: regex.sub("['’]s$", "", s) for s in stems.values()}
+    want = {
+        text.english_stop: {t: t in ENGLISH_STOP_WORDS for t in tokens},
+        text.english_stem: stems,
+        text.possessive_strip: stripped,
+        text.russian_stop: {t: t in RUSSIAN_STOP_WORDS for t in stripped.values()},
+        text.russian_stem: {t: russian_stem(t) for t in set(stripped.values()) - set(RUSSIAN_STOP_WORDS)},
+    }
+    for job, pairs in want.items():
+        assert sorted(map(tuple, job(spark, odd).collect())) == sorted(pairs.items()), job.__name__
+
+
+def test_analyzed_fields_and_statistics(spark, odd):
+    terms = [
+        (row["id"], f, e, i, py_term(t))
+        for row in movies(odd) for f, e, v in py_values(row, A.ANALYZED_FIELDS) for i, t in enumerate(py_tokens(v))
+    ]
+    terms = [t for t in terms if t[4] is not None]
+    assert sorted(map(tuple, text.analyze_fields(spark, odd).collect())) == sorted(terms)
+    units = [(f, t, (i, e if "." in f else -1)) for i, f, e, _, t in terms]
+    held, total = Counter((f, t) for f, t, _ in set(units)), Counter((f, t) for f, t, _ in units)
+    got = {(r.field, r.term): (r.df, r.ttf) for r in text.term_dictionary(spark, odd).collect() if r.field in A.ANALYZED_FIELDS}
+    assert got == {key: (held[key], total[key]) for key in total}
+    stats = {r.field: (r.doc_count, r.sum_length, r.avg_length) for r in text.field_stats(spark, odd).collect()}
+    for field in {f for f, _, _ in units}:
+        count, length = len({u for f, _, u in units if f == field}), sum(f == field for f, _, _ in units)
+        assert stats[field] == (count, length, pytest.approx(length / count))
+
+
 def test_tokenizer_edge_cases(spark):
     # Made-up text exercising placeholders, possessives, dots, NFD accents and long words.
-    text = "N/A Captain's U.S.A  3.5 Café İstanbul ΣΟΦΙΑΣ " + "x" * 600
-    df = spark.createDataFrame([("d", text)], "id string, title string")
+    value = "N/A Captain's U.S.A  3.5 Café İstanbul ΣΟΦΙΑΣ " + "x" * 600
+    df = spark.createDataFrame([("d", value)], "id string, title string")
     vals = A.field_values(df, ["title"])
     got = [r.token for r in A.tokenize(vals).orderBy("position").collect()]
-    assert got == py_tokens(text)
+    assert got == py_tokens(value)
     assert got[:4] == ["n", "a", "captain's", "u.s.a"]
     assert [len(t) for t in got[-3:]] == [255, 255, 90]
 

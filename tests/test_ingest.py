@@ -7,6 +7,7 @@ import pytest
 
 from docweave.operators import validation as V
 from docweave.plans import ingest
+from docweave.plans.load import Deployment
 from docweave.schemas import DOCUMENT_COLUMNS
 from tests.util import norm, spark_rows
 
@@ -153,3 +154,24 @@ def test_text_after_the_object_and_loose_numbers_are_refused(spark):
     found = V.line_problems(spark.createDataFrame(rows, "line_id bigint, batch_id bigint, body string")).collect()
     want = [(i, "not_json") for i in range(len(bad))] + [(len(bad) + i, "not_float") for i in range(len(loose))]
     assert sorted((r["line_id"], r["problem"]) for r in found) == want
+
+
+def test_quarantine_takes_each_batch_once(spark, tmp_path):
+    """Lines made up for the test; the first batch comes again with the second."""
+    path = str(tmp_path / "quarantine")
+    first = spark.createDataFrame([(1, 7, "{", ["body:json"]), (2, 7, "{}", [])], ingest.QUARANTINE_SCHEMA)
+    second = spark.createDataFrame([(3, 8, None, ["body:json"])], ingest.QUARANTINE_SCHEMA)
+    for lines in (first, first.unionByName(second), second):
+        ingest.append_quarantine(spark, path, lines)
+    assert sorted(r["line_id"] for r in ingest.read_quarantine(spark, path).collect()) == [1, 2, 3]
+
+
+def test_strict_ingest_refuses_everything(spark, sf0001):
+    """One broken line, made up for the test, joins batches that may all be valid."""
+    lines = spark.read.parquet(f"{sf0001}/doc_batches.parquet")
+    broken = lines.limit(1).selectExpr("-1L AS line_id", "-1L AS batch_id", "received_at", "'{' AS body")
+    dep = Deployment.seeded(spark, sf0001, "strict-ingest", with_cursors=False)
+    before = dep.target.latest()
+    with pytest.raises(ingest.BatchRejected):
+        ingest.ingest(spark, lines.unionByName(broken), dep, strict=True)
+    assert dep.target.latest() == before
