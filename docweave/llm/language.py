@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docweave.llm.textbytes import pieces
 from docweave.llm.wordfeatures import Words, words_of
 
-#: Labelled documents that the model learns from at most, and the longest text among them.
+#: The model learns from about this many labelled documents drawn from all of them, and from the start of each.
 SAMPLE_ROWS = 1_500
 SAMPLE_CHARS = 10_000
+#: A language with fewer documents in that draw gets about this many, or all that it has.
+LANGUAGE_ROWS = 100
 ROUNDS = 25
 UNKNOWN = "und"
 _GRAMS = (3, 4)
@@ -135,17 +137,30 @@ class LanguageModel:
         return out
 
 
+def drawn(share: Column, *keys: str) -> Column:
+    """Whether a row is in a sample of this share, by hashing ``keys``, so reruns draw the same rows."""
+    return F.pmod(F.xxhash64(*keys, F.lit("sample")), F.lit(1 << 30)) < F.floor(share * (1 << 30))
+
+
 def bounded_sample(rows: DataFrame, most: int, *keys: str) -> DataFrame:
-    """About ``most`` rows, drawn by hashing ``keys``, so reruns draw the same ones; all rows if there are fewer."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(*keys, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    """About ``most`` rows, drawn by hashing ``keys``; all rows if there are fewer."""
+    return rows.where(drawn(F.lit(min(1.0, most / max(1, rows.count()))), *keys))
 
 
 def learn_languages(docs: DataFrame, usable: Column) -> LanguageModel:
-    """Fit on about ``SAMPLE_ROWS`` of the ``usable`` documents that have a language, long texts excepted."""
-    labelled = docs.where(usable & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    sample = bounded_sample(labelled, SAMPLE_ROWS, "doc_id").where(F.length("text") <= SAMPLE_CHARS)
-    found = sorted((r.text, r.lang) for r in sample.select(F.col("text").cast("string"), F.col("lang").cast("string")).collect())
+    """Fit on a sample of the ``usable`` documents that have a language and letters.
+
+    The sample has about ``SAMPLE_ROWS`` documents, and at least about ``LANGUAGE_ROWS`` of each language,
+    so every language is learned however small its part of the documents.
+    """
+    start = F.substring(F.col("text").cast("string"), 1, SAMPLE_CHARS)
+    labelled = docs.where(usable & F.col("lang").isNotNull()).select("doc_id", start.alias("text"), F.col("lang").cast("string").alias("lang"))
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    share = F.greatest(SAMPLE_ROWS / F.sum("n").over(Window.partitionBy()), LANGUAGE_ROWS / F.col("n"))
+    shares = sizes.select("lang", F.least(share, F.lit(1.0)).alias("share"))
+    sample = labelled.join(F.broadcast(shares), "lang").where(drawn(F.col("share"), "doc_id", "text"))
+    found = sorted((r.text, r.lang) for r in sample.select("text", "lang").collect())
     return LanguageModel([text for text, _ in found], [lang for _, lang in found])
 
 

@@ -56,6 +56,21 @@ def test_predicts_held_out_documents_and_odd_texts(spark):
     assert got[903].lang_pred == "fr" and 0.6 < got[903].score < 0.9
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_ROWS", 60)
+    rng = random.Random(9)
+    rows = [(i, text(rng, ("en", "de")[i % 2]), ("en", "de")[i % 2]) for i in range(3000)]
+    rows += [(i, text(rng, "fr", 4000 if i % 2 else 40), "fr") for i in range(3000, 3006)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = []
+    monkeypatch.setattr(language, "LanguageModel", lambda texts, langs, fit=language.LanguageModel: learned.extend(langs) or fit(texts, langs))
+    model = language.learn_languages(docs, F.lit(True))
+    assert learned.count("fr") == 6 and all(60 < learned.count(lang) < 140 for lang in ("en", "de"))
+    fresh = [(i, text(rng, lang), lang) for i, lang in enumerate(["fr", "en", "de"] * 10)]
+    got = language.predict_languages(spark.createDataFrame(fresh, docs.schema), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {i: lang for i, _, lang in fresh}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     model = language.learn_languages(docs, F.lit(True))
