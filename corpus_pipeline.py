@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from docweave.llm import decontaminate, language, mixing, simhash, token_files
 from docweave.session import new_work_dir
 
-#: Documents whose best language covers less of the text than this are in none of them.
-LEAST_LANGUAGE_SHARE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or without a main language."""
+    """Drop documents without letters and those in none of the languages that the labelled ones are in."""
     model = language.learn_languages(docs, F.lit(True))
-    return docs.where(language.language_of(F.col("text"), model)["score"] >= LEAST_LANGUAGE_SHARE)
+    return docs.where(language.language_of(F.col("text"), model)["familiar"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,7 +17,13 @@ SAMPLE_CHARS = 10_000
 LANGUAGE_ROWS = 100
 ROUNDS = 25
 UNKNOWN = "und"
+#: A text is familiar when this share of its features is known, compared with what is usual for its language.
+#: A few features count as known from the start, so that single new words do not decide about short texts.
+FAMILIAR_SHARE = 0.75
+SPARE_FEATURES = 20
 _GRAMS = (3, 4)
+#: Features are told apart by more bits where only their presence counts than where they have weights.
+_SEEN_BITS = 22
 _BITS = 17
 _STEPS = 256
 
@@ -83,7 +89,7 @@ def chain(scores: np.ndarray, fresh: np.ndarray, moves: np.ndarray, pairs: bool
 
 
 class LanguageModel:
-    """Weights of word features and of label changes, per language."""
+    """Weights of word features and of label changes, per language, and which features were seen."""
 
     def __init__(self, texts: list[str], langs: list[str]):
         """Learn from documents of one language each.
@@ -94,12 +100,15 @@ class LanguageModel:
         self.langs = sorted(set(langs))
         k = len(self.langs)
         self.weights, self.moves = np.zeros((1 << _BITS, k), np.float32), np.zeros((k, k))
-        if k < 2:
-            return
-        words = words_of(pa.array(texts, pa.string()), _GRAMS, _BITS)
+        self.seen, self.usual = np.zeros(1 << _SEEN_BITS, bool), np.zeros(k)
+        words = words_of(pa.array(texts, pa.string()), _GRAMS, _SEEN_BITS)
         n = len(words.which)
         if not n:
             return
+        self._learn_features(words, np.searchsorted(self.langs, langs))
+        if k < 2:
+            return
+        words = words._replace(features=words.features >> (_SEEN_BITS - _BITS))
         label = np.repeat(np.searchsorted(self.langs, langs), np.diff(words.first))
         truth = np.eye(k)[label]
         seen = np.zeros((k, k))
@@ -120,21 +129,48 @@ class LanguageModel:
             past_moves += slope**2
             self.moves += 0.5 * slope / np.sqrt(past_moves)
 
+    def _learn_features(self, words: Words, label: np.ndarray) -> None:
+        """Note all features, and per language how many of a new text's are known: half of the texts tell on the other."""
+        half = np.arange(len(label)) % 2 == 0
+        inside = np.zeros(len(words.starts), bool)
+        inside[words.which[np.repeat(half, np.diff(words.first))]] = True
+        size = np.diff(np.r_[words.starts, len(words.features)])
+        self.seen[words.features[np.repeat(inside, size)]] = True
+        known, total = self._known(words)
+        new = ~half & (total > 0)
+        share = np.bincount(label[new], known[new] / total[new], len(self.langs))
+        self.usual = share / np.maximum(np.bincount(label[new], minlength=len(self.langs)), 1)
+        self.seen[words.features] = True
+
+    def _known(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Known features and all features of every text."""
+        size = np.diff(np.r_[words.starts, len(words.features)])
+        known = np.add.reduceat(self.seen[words.features], words.starts, dtype=np.int64)
+        return tuple(np.diff(np.r_[0, np.cumsum(x[words.which])][words.first]) for x in (known, size))
+
     def scores(self, words: Words) -> np.ndarray:
         return np.add.reduceat(self.weights[words.features], words.starts, axis=0).astype(np.float64)
 
     def label(self, texts: pa.Array) -> np.ndarray:
         """Share of each language in the words of every text; zeros for a text without words."""
-        words = words_of(texts, _GRAMS, _BITS)
-        out = np.zeros((len(texts), len(self.langs)))
+        return self.judge(texts)[0]
+
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Share of each language in the words of every text, and whether the text is familiar at all."""
+        words = words_of(texts, _GRAMS, _SEEN_BITS)
+        out, familiar = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), bool)
         if self.langs and len(words.which):
+            known, total = self._known(words)
+            words = words._replace(features=words.features >> (_SEEN_BITS - _BITS))
             fresh = np.zeros(len(words.which) + 1, bool)
             fresh[words.first] = True
             chance = chain(self.scores(words)[words.which], fresh[:-1], self.moves)
             sums = np.vstack([np.zeros(len(self.langs)), np.cumsum(chance, axis=0)])
             out = sums[words.first[1:]] - sums[words.first[:-1]]
             out /= np.maximum(out.sum(1, keepdims=True), 1e-9)
-        return out
+            least = FAMILIAR_SHARE * self.usual[out.argmax(1)]
+            familiar = (total > 0) & (known + SPARE_FEATURES >= least * (total + SPARE_FEATURES))
+        return out, familiar
 
 
 def drawn(share: Column, *keys: str) -> Column:
@@ -170,21 +206,25 @@ def held_out(doc_id: str = "doc_id", parts: int = 4, part: int = 2) -> Column:
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """``lang`` and ``score`` of a text, as a struct.
+    """``lang``, ``score`` and ``familiar`` of a text, as a struct.
 
     The whole text is labelled word by word; the language of most words wins, and ``score`` is its share.
     A text that is null or has no letter is ``und`` with score 0, as is every text when there was nothing
-    to learn from.
+    to learn from. ``familiar`` tells whether its words are made like those of the learned languages; it is
+    false for a text in any other language, which still gets the most similar ``lang``.
     """
     names = pa.array([*model.langs, UNKNOWN])
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, familiar: boolean>")
     def label(texts: pa.Array, lettered: pa.Array) -> pa.Array:
-        shares = [model.label(some) for _, some in pieces(texts, 2 << 20)] or [np.zeros((0, len(model.langs)))]
-        share = np.hstack([np.vstack(shares), np.zeros((len(texts), 1))])
-        share[~lettered.to_numpy(zero_copy_only=False)] = 0
+        none = np.zeros((0, len(model.langs))), np.zeros(0, bool)
+        share, familiar = map(np.concatenate, zip(none, *(model.judge(some) for _, some in pieces(texts, 2 << 20))))
+        share = np.hstack([share, np.zeros((len(texts), 1))])
+        lettered = lettered.to_numpy(zero_copy_only=False)
+        share[~lettered] = 0
         best = np.where(share.any(1), share.argmax(1), len(model.langs))
-        return pa.StructArray.from_arrays([names.take(pa.array(best)), pa.array(np.clip(share.max(1), 0, 1))], ["lang", "score"])
+        columns = [names.take(pa.array(best)), pa.array(np.clip(share.max(1), 0, 1)), pa.array(familiar & lettered)]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "familiar"])
 
     text = text.cast("string")
     return label(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))

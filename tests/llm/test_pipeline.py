@@ -26,3 +26,18 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
         assert {r.doc_id for r in docs.collect()} == left
     stored = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in stored.collect()} <= left and stored.count() > 20
+
+
+def test_only_learned_languages_stay(spark):
+    """Made-up texts without a label, next to labelled ones in two languages."""
+    from tests.llm.test_language import text
+    import random
+
+    rng = random.Random(3)
+    rows = [(i, text(rng, ("en", "de")[i % 2], 50), ("en", "de")[i % 2]) for i in range(60)]
+    clean = ["the", "Cht ung!", "ing tion and th", text(rng, "en", 3), text(rng, "de", 3), text(rng, "en", 200), text(rng, "en") + " " + text(rng, "de")]
+    other = [text(rng, "fr", 30), text(rng, "fr", 300), "Эти слова написаны на языке, которого нет среди размеченных текстов"]
+    rows += [(100 + i, t, None) for i, t in enumerate(clean)] + [(200 + i, t, None) for i, t in enumerate(other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(60), *range(100, 100 + len(clean))}
