@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from docweave.session import checkpoint_root
 
 #: Positions that a seed reads (1) and ignores (0); a changed word spares the masks that ignore it.
 MASKS = ("1111011", "110110101", "1010011011")
-#: An overlap counts when this many aligned words agree to this share; shorter items must match whole.
+#: An overlap counts when this many aligned words agree to this share; of shorter items, all words are aligned.
 OVERLAP_WORDS = 13
 OVERLAP_SHARE = 0.8
 #: Size of the filter that tasks test seeds against, whatever the size of the benchmark.
@@ -28,12 +30,23 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, begin, end), first
 
 
-def _seeds(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def short_masks(n: int) -> list[str]:
+    """Masks over a whole item of ``n`` words, one of which spares any words that may be exchanged in it.
+
+    The item is cut into five blocks, and each mask ignores as many of them as words may differ.
+    """
+    spare = n - ceil(OVERLAP_SHARE * n)
+    if not spare:
+        return ["1" * n]
+    return ["".join("0" if i * 5 // n in left_out else "1" for i in range(n)) for left_out in combinations(range(5), spare)]
+
+
+def _seeds(words: np.ndarray, first: np.ndarray, masks: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per mask: the word positions where it fits into the text, and its hash there."""
     left = np.repeat(first[1:], np.diff(first)) - np.arange(len(words))
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         fits = np.flatnonzero(left >= len(mask))
-        value = np.full(len(fits), number + 1, np.uint64)
+        value = np.full(len(fits), int("1" + mask, 2), np.uint64)
         for at in (i for i, bit in enumerate(mask) if bit == "1"):
             value = value * np.uint64(0x9E3779B97F4A7C15) + words[fits + at]
         yield fits, mixed(value)
@@ -42,7 +55,16 @@ def _seeds(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, n
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, first = _word_hashes(batch.column(1))
-        where, seeds = map(np.concatenate, zip(*_seeds(words, first)))
+        size = np.diff(first)
+        found = []
+        for n in range(1, OVERLAP_WORDS + 1):
+            # Items of other lengths count as empty here, so that each is read by its own masks only.
+            own = size >= n if n == OVERLAP_WORDS else size == n
+            kept = np.repeat(own, size)
+            at = np.flatnonzero(kept)
+            edges = np.r_[0, np.cumsum(np.where(own, size, 0))]
+            found += [(at[where], seeds) for where, seeds in _seeds(words[kept], edges, MASKS if n == OVERLAP_WORDS else short_masks(n))]
+        where, seeds = map(np.concatenate, zip(*found))
         item = np.searchsorted(first, where, "right") - 1
         order = np.argsort(item, kind="stable")
         where, seeds, item = where[order], seeds[order], item[order]
@@ -66,7 +88,7 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return out
 
 
-def _stretches(known: np.ndarray):
+def _stretches(known: np.ndarray, masks: list[str]):
     """Parts of documents around seeds that the filter knows, as word hashes with their seeds."""
     reach = OVERLAP_WORDS
     names = ["doc_id", "first_word", "words", "seeds", "places"]
@@ -80,7 +102,7 @@ def _stretches(known: np.ndarray):
             for at, texts in pieces(batch.column(1), 4 << 20):
                 words, first = _word_hashes(texts)
                 where, seeds = [], []
-                for fits, seed in _seeds(words, first):
+                for fits, seed in _seeds(words, first, masks):
                     some = np.flatnonzero(has(seed, 0))
                     some = some[has(seed[some], 32)]
                     where.append(fits[some])
@@ -92,7 +114,7 @@ def _stretches(known: np.ndarray):
                 where, seeds = where[order], seeds[order]
                 doc = np.searchsorted(first, where, "right") - 1
                 low = np.maximum(where - reach, first[doc])
-                high = np.minimum(where + max(map(len, MASKS)) + reach, first[doc + 1])
+                high = np.minimum(where + max(map(len, masks)) + reach, first[doc + 1])
                 new = np.r_[True, (doc[1:] != doc[:-1]) | (low[1:] > high[:-1])]
                 begin = np.flatnonzero(new)
                 last = np.r_[begin[1:], len(where)]
@@ -143,8 +165,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id`` and the longest overlap of the two: ``first_word`` in the document,
     ``n_words`` and ``n_equal``. Documents without such a passage do not appear. Words are runs of letters
-    and digits in lower case. Rows with a null id and items shorter than the shortest mask take no part;
-    null and empty texts match nothing; repeated rows are reported once; other columns are ignored.
+    and digits in lower case. Items of fewer than ``OVERLAP_WORDS`` words are found whole, with up to a fifth
+    of their words exchanged; each length among them adds to the seeds that are hashed. Rows with a null id
+    take no part; null and empty texts match nothing; repeated rows are reported once; other columns are
+    ignored.
 
     Seeds of all texts are hashed in the scan and tested against a filter of fixed size. Only stretches
     around the seeds that pass are kept, joined with the benchmark's seeds, and compared word by word.
@@ -158,11 +182,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     pairs = F.explode(F.arrays_zip("seeds", "places")).alias("hit")
     seeds = items.select("item_id", pairs).selectExpr("item_id", "hit.seeds AS seed", "hit.places AS item_place")
+    short = items.selectExpr("size(item_words) AS n").where(F.col("n").between(1, OVERLAP_WORDS - 1)).distinct().collect()
+    masks = [*MASKS, *(mask for r in short for mask in short_masks(r.n))]
     near = (
         docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
         .select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .mapInArrow(
-            _stretches(_seed_filter(seeds)),
+            _stretches(_seed_filter(seeds), masks),
             "doc_id long, first_word long, words array<bigint>, seeds array<bigint>, places array<int>",
         )
         .checkpoint()

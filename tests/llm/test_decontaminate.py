@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from docweave.llm.decontaminate import OVERLAP_SHARE, OVERLAP_WORDS, benchmark_overlaps
 
@@ -41,6 +42,20 @@ def test_finds_passages_with_exchanged_words(spark):
         assert r.n_equal >= OVERLAP_SHARE * OVERLAP_WORDS and r.n_equal <= r.n_words
 
 
+def test_finds_short_items_with_any_words_exchanged(spark):
+    rng = random.Random(5)
+    items = [(n, " ".join(rng.sample(VOCABULARY, n))) for n in range(1, 14)]
+    docs = []
+    for n, item in items:
+        for changed in [(), *combinations(range(n), 1), *combinations(range(n), 2), *combinations(range(n), 3)]:
+            passage = ["other" if i in changed else word for i, word in enumerate(item.split())]
+            docs.append((len(docs), " ".join(["before"] * (len(docs) % 3) + passage + ["after"] * (len(docs) % 2))))
+    got = benchmark_overlaps(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == plain(docs, items)
+
+
 def test_odd_rows(spark):
     passage = " ".join(VOCABULARY[:20])
     docs = [(1, None), (2, ""), (3, passage), (3, passage), (None, passage), (4, "x " * 30_000 + passage)]
