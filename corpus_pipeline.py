@@ -2,7 +2,8 @@
 
 Language check, near-duplicate removal, benchmark decontamination, source mixing and token files, in this
 order. Each stage takes (spark, docs, folder) and works on the rows that its predecessor kept; all but the
-last return the columns of the documents. ``run`` writes every stage's result before the next one starts.
+last return the columns of the documents. Rows are told apart by a key of their own, so null and repeated ids
+do no harm. ``run`` writes every stage's result before the next one starts.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.llm import decontaminate, language, mixing, simhash, token_files
+from docweave.llm.rowkeys import KEY, by_key, with_row_key
 from docweave.session import new_work_dir
 
 
@@ -21,17 +23,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group. Rows without an id stay."""
-    groups = simhash.near_duplicate_groups(docs)
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """Keep the document with the smallest id of each near-duplicate group, and one without an id if none has any."""
+    keyed = with_row_key(docs)
+    groups = simhash.near_duplicate_groups(by_key(keyed)).select(F.col("doc_id").alias(KEY), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("long"), KEY)
+    kept = groups.join(keyed.select(KEY, "doc_id"), KEY).groupBy("component_id").agg(F.min_by(KEY, order).alias(KEY))
+    return keyed.join(kept, KEY, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontaminate.benchmark_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    leaks = found.select(F.col("doc_id").alias("leak_id")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("leak_id"), "left_anti")
+    keyed = with_row_key(docs)
+    found = decontaminate.benchmark_overlaps(by_key(keyed), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaks = found.select(F.col("doc_id").alias(KEY)).distinct()
+    return keyed.join(leaks, KEY, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docweave.llm.rowkeys import KEY, by_key, with_row_key
 from docweave.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -98,9 +99,10 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it was taken. Rows without an id are left out."""
-    plan = mix_plan(docs).where("copies > 0 AND taken > 0").groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    taken = docs.join(plan.withColumnRenamed("doc_id", "mix_id"), F.col("doc_id") == F.col("mix_id"))
+    """The mix itself: the rows of ``docs``, each as often as it was taken."""
+    keyed = with_row_key(docs)
+    plan = mix_plan(by_key(keyed)).where("copies > 0 AND taken > 0").select(F.col("doc_id").alias(KEY), F.col("copies").alias("mix_copies"))
+    taken = keyed.join(plan, KEY)
     return taken.withColumn("mix_copy", F.explode(F.expr("sequence(1, mix_copies)"))).select(*docs.columns)
 
 

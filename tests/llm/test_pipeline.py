@@ -41,3 +41,23 @@ def test_only_learned_languages_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
     assert kept == {*range(60), *range(100, 100 + len(clean))}
+
+
+def test_null_and_repeated_ids(spark, tmp_path):
+    """Made-up texts: each row is judged by its own text, whatever its id."""
+    from tests.llm.test_language import text
+    import random
+
+    rng = random.Random(12)
+    a, b, c, d, e = (text(rng, "en", 60) for _ in range(5))
+    passage = text(rng, "fr", 30)
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (3, d), (3, passage), (None, passage), (None, e)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    found = lambda docs: sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
+    assert found(single) == sorted([(1, a), (2, b), (None, c), (3, d), (3, passage), (None, e)], key=str)
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert found(clean) == sorted([r for r in rows if r[1] != passage], key=str)
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns and found(mixed) == sorted(rows, key=str)
