@@ -1,7 +1,7 @@
 """Searching the documents: BM25 relevance, fuzzy, nested and compound queries, facets.
 
-A search is a function from a :class:`SearchIndex` (documents plus postings)
-to a DataFrame of hits. Query texts go through the same analysis chain as the
+A search is a function from a :class:`SearchIndex`, which is stored once and
+serves any number of searches, to a DataFrame of hits. Query texts go through the same analysis chain as the
 documents. Scores follow BM25 with k1 = 1.2 and b = 0.75 (b = 0 for keyword
 fields), with statistics per field over the whole index:
 
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from docweave.operators import analysis as A
 from docweave.operators.fuzzy import cap_expansions, fuzzy_candidates
 from docweave.operators.joins import lookup_join, semi_join
-from docweave.session import checkpoint_root
+from docweave.operators.search_index import SearchIndex
+from docweave.session import checkpoint_root, written
 
 K1 = 1.2
 B = 0.75
@@ -33,76 +34,14 @@ ALL_FIELDS_KEYWORD = ("id", "genres", "title.raw")
 FACET_SIZE = 100
 TOP_K = 10
 SCORE_DIGITS = 6
+# Near spellings that the everyday searches try per query term and field, best weight first.
+EXPANSIONS = 50
 
 
 def _idf(n: Column, df: Column) -> Column:
     return F.log(1.0 + (n - df + 0.5) / (df + 0.5))
 
 
-class SearchIndex:
-    """Documents with their postings; statistics are derived on demand.
-
-    Without stored postings, :meth:`prepare` indexes just the fields a search
-    needs, in one pass over their columns, and checkpoints the result to the
-    session's shared checkpoint folder: every later step of the search reads
-    that table instead of re-running the analysis, and a lost executor does
-    not force the analysis to run again.
-    """
-
-    def __init__(self, docs: DataFrame, postings: DataFrame | None = None):
-        self.docs = docs
-        self.spark: SparkSession = docs.sparkSession
-        self._stored = postings
-        self._postings: dict[str, DataFrame] = {}
-        self._source: dict[str, DataFrame] = {}
-        self._stats: dict[str, tuple[int, float]] = {}
-
-    def prepare(self, fields) -> None:
-        missing = [f for f in dict.fromkeys(fields) if f not in self._postings]
-        if not missing:
-            return
-        if self._stored is not None:
-            built = self._stored.where(F.col("field").isin(missing))
-        else:
-            checkpoint_root(self.spark)
-            built = A.build_postings(self.docs, missing).checkpoint(eager=True)
-        for f in missing:
-            self._postings[f] = built.where(F.col("field") == f)
-            self._source[f] = built
-        for r in A.field_stats(built).collect():
-            self._stats[r.field] = (r.doc_count, r.avg_length)
-
-    def postings_for(self, fields) -> DataFrame:
-        """Postings of several prepared fields, one scan per table that holds them."""
-        self.prepare(fields)
-        groups: dict[int, tuple[DataFrame, list[str]]] = {}
-        for f in dict.fromkeys(fields):
-            src = self._source[f]
-            groups.setdefault(id(src), (src, []))[1].append(f)
-        out = None
-        for src, fs in groups.values():
-            part = src.where(F.col("field").isin(fs))
-            out = part if out is None else out.unionByName(part)
-        return out
-
-    def field_stats(self) -> dict[str, tuple[int, float]]:
-        """(unit count, average length) per prepared field; one small row per field."""
-        return self._stats
-
-    def field_postings(self, field: str) -> DataFrame:
-        self.prepare([field])
-        return self._postings[field]
-
-    def vocabulary(self, field: str) -> DataFrame:
-        return self.field_postings(field).select("term").distinct()
-
-    def unit_tf(self, field: str, terms: DataFrame) -> DataFrame:
-        """(term, id, unit, tf) for the given terms; unit is the element for people fields, else -1."""
-        p = self.field_postings(field).join(terms.select("term").distinct(), "term", "left_semi")
-        unit = F.col("element") if "." in field and field != "title.raw" else F.lit(-1)
-        return p.groupBy("term", "id", unit.alias("unit")).agg(F.sum("tf").alias("tf"))
-
-
 def analyze_queries(queries: DataFrame, key: str, text: str, balanced: bool = True) -> DataFrame:
     """(key, qpos, query_term): each query text through the document analysis chain."""
     vals = queries.select(
@@ -128,60 +67,47 @@ def query_terms(spark: SparkSession, text: str) -> DataFrame:
     return F.broadcast(materialized_terms(analyze_queries(single_query(spark, text), "qkey", "text", balanced=False)))
 
 
-def _unit() -> Column:
-    return F.when(A.is_element_unit(F.col("field")), F.col("element")).otherwise(F.lit(-1))
-
-
-def fields_scores(index: SearchIndex, fields, qterms: DataFrame, fuzzy: bool = False,
-                  keyword: bool = False, blend_df: bool = True,
-                  max_expansions: int | None = None, candidates: DataFrame | None = None) -> DataFrame:
-    """(qkey, field, id, unit, score) of every unit of the fields matching the query terms.
+def term_scores(index: SearchIndex, fields, qterms: DataFrame, fuzzy: bool = False,
+                keyword: bool = False, blend_df: bool = True,
+                max_expansions: int | None = None) -> DataFrame:
+    """What each term adds to each matching unit: ``field``, ``query_term``, ``term``, ``id``, ``unit``, ``weight``,
+    ``tf``, ``idf``, ``norm`` and ``score``.
 
-    All fields go through one plan, keyed by field, so a search of several
-    fields shuffles once per step rather than once per field.
-    ``qterms`` holds one row per query-term occurrence (qkey, qpos, query_term),
-    so a repeated term counts each time. With ``fuzzy`` each term expands to
-    near spellings weighted by 1 - edits / length, all of them or the best
-    ``max_expansions`` per field; with ``blend_df`` all expansions of a term in a field share
-    their largest document frequency.
+    All fields go through one plan, keyed by field, so a search of several fields shuffles once per step rather than
+    once per field. ``qterms`` has a column ``query_term``; repeats make no difference here. With ``fuzzy`` each term
+    expands to near spellings weighted by 1 - edits / length, all of them or the best ``max_expansions`` per field;
+    with ``blend_df`` all expansions of a term in a field share their largest document frequency.
     """
-    fields = list(dict.fromkeys(fields))
-    index.prepare(fields)
-    stats = [(f, float(n), float(avg)) for f, (n, avg) in index.field_stats().items() if f in fields]
-    if not stats:
-        return index.spark.createDataFrame([], "qkey string, field string, id string, unit int, score double")
+    stats = [(f, float(n), avg) for f, (n, avg) in index.stats.items() if f in set(fields)]
     # One row per field: a bounded broadcast.
     field_stats = F.broadcast(index.spark.createDataFrame(stats, "field string, n double, avg double"))
-    post = index.postings_for([f for f, _, _ in stats])
+    vocab = index.vocabulary(*fields)
     distinct_q = qterms.select("query_term").distinct()
     if fuzzy:
-        vocab = post.select("field", "term").distinct()
-        cands = candidates if candidates is not None else fuzzy_candidates(distinct_q, vocab.select("term"))
-        mine = cands.select("query_term", "term", "weight").join(vocab, "term")
-        exp = cap_expansions(mine, max_expansions, ["field", "query_term"]).select("field", "query_term", "term", "weight")
+        near = fuzzy_candidates(distinct_q, vocab).select("query_term", "term", "weight").join(vocab, "term")
+        exp = cap_expansions(near, max_expansions, ["field", "query_term"])
     else:
-        names = F.array(*[F.lit(f) for f, _, _ in stats])
-        exp = distinct_q.select(F.explode(names).alias("field"), "query_term",
-                                F.col("query_term").alias("term"), F.lit(1.0).alias("weight"))
-    held = post.join(exp.select("field", "term").distinct(), ["field", "term"], "left_semi")
-    utf = held.groupBy("field", "term", "id", _unit().alias("unit")).agg(F.sum("tf").alias("tf"))
-    term_df = utf.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    exp = exp.join(term_df, ["field", "term"])
+        exp = distinct_q.join(vocab, F.col("query_term") == F.col("term")).withColumn("weight", F.lit(1.0))
     if blend_df:
         exp = exp.withColumn("df", F.max("df").over(Window.partitionBy("field", "query_term")))
-    hits = exp.join(utf, ["field", "term"]).join(field_stats, "field")
+    exp = exp.join(field_stats, "field").withColumn("idf", _idf(F.col("n"), F.col("df")))
+    # Written, so Spark knows how many there are: few are broadcast, and the entries need no shuffle.
+    exp = written(exp.select("field", "query_term", "term", "weight", "idf", "avg"), "expansions")
+    hits = index.entries_of(exp).where(F.col("field").isin(*fields)).join(exp, ["field", "term"])
     b = 0.0 if keyword else B
-    if b > 0:
-        docs = post.join(utf.select("field", "id").distinct(), ["field", "id"], "left_semi")
-        lengths = docs.groupBy("field", "id", _unit().alias("unit")).agg(F.sum("tf").alias("length"))
-        hits = hits.join(lengths, ["field", "id", "unit"])
-        norm = (1 - b) + b * F.col("length") / F.col("avg")
-    else:
-        norm = F.lit(1.0)
-    part = F.col("weight") * _idf(F.col("n"), F.col("df")) * F.col("tf") * (K1 + 1) / (
-        F.col("tf") + K1 * norm
-    )
-    per_term = hits.groupBy("field", "query_term", "id", "unit").agg(F.sum(part).alias("s"))
+    norm = K1 * ((1 - b) + b * F.col("length") / F.col("avg")) if b else F.lit(K1)
+    hits = hits.withColumn("norm", norm)
+    part = F.col("weight") * F.col("idf") * F.col("tf") * (K1 + 1) / (F.col("tf") + F.col("norm"))
+    return hits.select("field", "query_term", "term", "id", "unit", "weight", "tf", "idf", "norm", part.alias("score"))
+
+
+def fields_scores(index: SearchIndex, fields, qterms: DataFrame, **options) -> DataFrame:
+    """(qkey, field, id, unit, score) of every unit of the fields matching the query terms; see :func:`term_scores`.
+
+    ``qterms`` holds one row per query-term occurrence (qkey, query_term), so a repeated term counts each time.
+    """
+    parts = term_scores(index, fields, qterms, **options)
+    per_term = parts.groupBy("field", "query_term", "id", "unit").agg(F.sum("score").alias("s"))
     occ = qterms.groupBy("qkey", "query_term").agg(F.count(F.lit(1)).alias("mult"))
     joined = per_term.join(occ, "query_term")
     return joined.groupBy("qkey", "field", "id", "unit").agg(F.sum(F.col("s") * F.col("mult")).alias("score"))
@@ -211,7 +137,6 @@ def multi_match_scores(index: SearchIndex, queries: DataFrame, key: str = "qkey"
     vocabulary, then capped per field if asked, and the four fields are scored in one
     plan.
     """
-    index.prepare(MULTI_MATCH_TEXT_FIELDS + (MULTI_MATCH_KEYWORD_FIELD,))
     qterms = materialized_terms(analyze_queries(queries, key, text, balanced=balanced).withColumnRenamed(key, "qkey"))
     text_scores = fields_scores(index, MULTI_MATCH_TEXT_FIELDS, qterms, fuzzy=True, max_expansions=max_expansions)
     genre_scores = field_scores(index, MULTI_MATCH_KEYWORD_FIELD, _raw_terms(queries, key, text),
@@ -244,8 +169,8 @@ def term_lookup(docs: DataFrame, field: str = "id", value: str | None = None) ->
 
 def match_text(index: SearchIndex, field: str, text: str) -> DataFrame:
     """(id, matched_terms): documents whose field holds any analyzed query term."""
-    q = query_terms(index.spark, text).select("query_term").distinct()
-    p = index.field_postings(field).join(q, F.col("term") == F.col("query_term"))
+    q = query_terms(index.spark, text).select(F.col("query_term").alias("term")).distinct()
+    p = index.entries_of(q).where(F.col("field") == field).join(q, "term")
     return p.groupBy("id").agg(F.countDistinct("term").cast("int").alias("matched_terms"))
 
 
@@ -271,16 +196,15 @@ def hit_count(index: SearchIndex, text: str, max_expansions: int | None = None)
 
 def nested_match(index: SearchIndex, path: str, text: str, all_terms: bool = False) -> DataFrame:
     """(id, matched_elements, score): people of one list matching the query, averaged per film."""
-    field = f"{path}.name"
     qterms = query_terms(index.spark, text)
-    scores = field_scores(index, field, qterms)
+    held = term_scores(index, [f"{path}.name"], qterms)
+    occ = qterms.groupBy("query_term").agg(F.count(F.lit(1)).alias("mult"))
+    scores = held.join(occ, "query_term").groupBy("id", "unit").agg(
+        F.sum(F.col("score") * F.col("mult")).alias("score"), F.count(F.lit(1)).alias("n")
+    )
     if all_terms:
-        q = qterms.select("query_term").distinct()
-        held = index.unit_tf(field, q.withColumnRenamed("query_term", "term"))
-        counts = held.groupBy("id", "unit").agg(F.count(F.lit(1)).alias("n"))
-        need = q.agg(F.count(F.lit(1)).alias("need"))
-        full = counts.join(F.broadcast(need), F.col("n") == F.col("need")).select("id", "unit")
-        scores = scores.join(full, ["id", "unit"])
+        need = qterms.agg(F.count_distinct("query_term").alias("need"))
+        scores = scores.join(F.broadcast(need), F.col("n") == F.col("need"))
     return scores.groupBy("id").agg(
         F.count(F.lit(1)).cast("int").alias("matched_elements"), F.avg("score").alias("score")
     )
@@ -297,7 +221,6 @@ def bool_must(clauses: list[DataFrame]) -> DataFrame:
 
 def search_all_fields(index: SearchIndex, text: str) -> DataFrame:
     """Free-text search: analyzed top-level fields by BM25, keyword fields by whole value."""
-    index.prepare(ALL_FIELDS_ANALYZED + ALL_FIELDS_KEYWORD)
     q = single_query(index.spark, text)
     qterms = F.broadcast(materialized_terms(analyze_queries(q, "qkey", "text", balanced=False)))
     analyzed = fields_scores(index, ALL_FIELDS_ANALYZED, qterms)
@@ -359,12 +282,11 @@ def unanswered_searches(index: SearchIndex, search_log: DataFrame) -> DataFrame:
     A search finds a film exactly when one of its terms has a near spelling in the text fields, or the whole
     text has one among the genres. So texts meet the vocabulary only, and no film is scored.
     """
-    index.prepare(MULTI_MATCH_TEXT_FIELDS + (MULTI_MATCH_KEYWORD_FIELD,))
     texts = search_log.select(F.col("query_text").alias("text")).distinct().withColumn("qkey", F.col("text"))
     qterms = materialized_terms(analyze_queries(texts, "qkey", "text"))
-    known = fuzzy_candidates(qterms, index.postings_for(MULTI_MATCH_TEXT_FIELDS)).select("query_term").distinct()
+    known = fuzzy_candidates(qterms, index.vocabulary(*MULTI_MATCH_TEXT_FIELDS)).select("query_term").distinct()
     by_term = semi_join(qterms, known, "query_term", "query_term").select("qkey")
-    by_genre = fuzzy_candidates(_raw_terms(texts, "qkey", "text"), index.field_postings(MULTI_MATCH_KEYWORD_FIELD))
+    by_genre = fuzzy_candidates(_raw_terms(texts, "qkey", "text"), index.vocabulary(MULTI_MATCH_KEYWORD_FIELD))
     answered = by_term.union(by_genre.select("query_term")).distinct()
     asked = search_log.groupBy("query_text").agg(
         F.count(F.lit(1)).alias("searches"), F.min("issued_at").alias("first_issued"), F.max("issued_at").alias("last_issued")

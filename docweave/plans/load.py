@@ -20,16 +20,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docweave.operators import analysis as A
 from docweave.operators import quality as Q
+from docweave.operators.search import EXPANSIONS, batch_search
+from docweave.operators.search_index import SearchIndex, index_segments, next_segment, whole_index
 from docweave.plans.sync import CatalogState
-from docweave.schemas import DOCUMENT_COLUMNS
+from docweave.schemas import DOCUMENT, DOCUMENT_COLUMNS
 from docweave.session import checkpoint_root, new_work_dir, use_utc
 from docweave.sinks.target import CursorStore, DocumentTarget
 from docweave.sources.tables import read_table
 
 DAY_MICROS = 86_400_000_000
-POSTINGS = "postings"
 REMOVED = "removed"
 
 
@@ -43,15 +43,28 @@ class Deployment:
         self.cursors = CursorStore(spark, f"{self.root}/cursors")
 
     @classmethod
-    def seeded(cls, spark: SparkSession, base: str, name: str, with_cursors: bool = True) -> "Deployment":
-        """A new deployment whose target is ``movies`` and whose cursors are ``sync_state``."""
+    def seeded(cls, spark: SparkSession, base: str, name: str, with_cursors: bool = True,
+               with_index: bool = False) -> "Deployment":
+        """A new deployment whose target is ``movies``, indexed if asked, and whose cursors are ``sync_state``."""
         use_utc(spark)
         dep = cls(spark, new_work_dir(spark, name))
-        dep.target.write(read_table(spark, base, "movies"))
+        docs = read_table(spark, base, "movies")
+        dep.target.write(docs, whole_index(docs) if with_index else None)
         if with_cursors:
             dep.cursors.save(read_table(spark, base, "sync_state"))
         return dep
 
+    def index(self) -> SearchIndex:
+        """The search index of the target's newest version."""
+        return SearchIndex(self.target.read(), index_segments(self.target))
+
+    def remove(self, ids: DataFrame) -> None:
+        """Remove documents from the target, and from its index if it has one; the version records their ids."""
+        gone = ids.select("id")
+        none = self.spark.createDataFrame([], DOCUMENT)
+        parts = next_segment(self.target, none, gone) if index_segments(self.target) else {}
+        self.target.delete(gone, {**parts, REMOVED: gone})
+
     def saved_cursors(self) -> DataFrame | None:
         return self.cursors.read() if self.cursors.exists() else None
 
@@ -80,12 +93,12 @@ def full_load(spark: SparkSession, base: str, dep: Deployment | None = None) ->
     return dep.target.read()
 
 
-def run_cycle(spark: SparkSession, base: str, dep: Deployment, lookback_micros: int = 0,
-              with_postings: bool = False) -> bool:
+def run_cycle(spark: SparkSession, base: str, dep: Deployment, lookback_micros: int = 0) -> bool:
     """One incremental cycle against a deployment; False when no document changed.
 
     Rows later than each cursor (minus ``lookback_micros``) are changed; the
-    cursors advance from rows later than the unshifted cursor, never back.
+    cursors advance from rows later than the unshifted cursor, never back. A
+    search index of the target is kept in step and committed with it.
     """
     st = CatalogState(spark, base, lookback_micros, sync_state=dep.saved_cursors())
     next_cursors = st.fix_upper_bounds()
@@ -97,14 +110,7 @@ def run_cycle(spark: SparkSession, base: str, dep: Deployment, lookback_micros:
         return False
     docs = _materialized(st.documents(keys).select(*DOCUMENT_COLUMNS))
     Q.require_valid(docs)
-    parts = None
-    if with_postings or dep.target.has_part(POSTINGS):
-        if dep.target.has_part(POSTINGS):
-            old = dep.target.read(POSTINGS)
-        else:
-            old = A.build_postings(dep.target.read())
-        kept = old.join(docs.select("id"), "id", "left_anti").select(*A.POSTINGS_COLUMNS)
-        parts = {POSTINGS: kept.unionByName(A.build_postings(docs))}
+    parts = next_segment(dep.target, docs) if index_segments(dep.target) else None
     dep.target.upsert(docs, parts)
     dep.cursors.save(next_cursors)
     return True
@@ -126,10 +132,16 @@ def late_commit_sync(spark: SparkSession, base: str, lookback_micros: int = DAY_
 
 def refresh_postings(spark: SparkSession, base: str) -> DataFrame:
     """Postings of the target after one cycle, only rebuilt documents reindexed."""
-    dep = Deployment.seeded(spark, base, "refresh-postings")
-    if not run_cycle(spark, base, dep, with_postings=True):
-        return A.build_postings(dep.target.read())
-    return dep.target.read(POSTINGS)
+    dep = Deployment.seeded(spark, base, "refresh-postings", with_index=True)
+    run_cycle(spark, base, dep)
+    return dep.index().postings()
+
+
+def search_stored_index(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best films of every logged search after one cycle, from the index that the cycle kept in step."""
+    dep = Deployment.seeded(spark, base, "stored-search", with_index=True)
+    run_cycle(spark, base, dep)
+    return batch_search(dep.index(), read_table(spark, base, "search_log"), max_expansions=EXPANSIONS)
 
 
 def ensure_target(spark: SparkSession, base: str) -> DataFrame:
@@ -155,7 +167,7 @@ def purge_deleted(spark: SparkSession, base: str) -> DataFrame:
     dep = Deployment.seeded(spark, base, "purge", with_cursors=False)
     films = read_table(spark, base, "film_work").select("id")
     removed = _materialized(dep.target.read().select("id").join(films, "id", "left_anti"))
-    dep.target.delete(removed, parts={REMOVED: removed})
+    dep.remove(removed)
     return dep.target.read()
 
 

@@ -10,18 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.operators import search as S
+from docweave.operators.search import EXPANSIONS
 from docweave.operators.fuzzy import fuzzy_expand as _fuzzy_expand
+from docweave.operators.search_index import SearchIndex
 from docweave.session import use_utc
-from docweave.sources.tables import read_table
+from docweave.sources.tables import read_table, table_path
 
 
-# Near spellings that these searches try per query term and field, best weight first.
-EXPANSIONS = 50
+# Folders of the indexes that this process has built, by application and content of the documents' files.
+_stored: dict[tuple, list[str]] = {}
 
 
-def _index(spark: SparkSession, base: str) -> S.SearchIndex:
+def _index(spark: SparkSession, base: str) -> SearchIndex:
+    """The index of a folder's documents, built by the first search and read by all later ones.
+
+    A new, removed or changed file makes a new index.
+    """
     use_utc(spark)
-    return S.SearchIndex(read_table(spark, base, "movies"))
+    docs = read_table(spark, base, "movies")
+    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(table_path(base, "movies")).select(file.alias("file")).distinct()
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file"))).first()
+    key = (spark.sparkContext.applicationId, base, *state)
+    if key not in _stored:
+        _stored[key] = SearchIndex.of(docs).segments
+    return SearchIndex(docs, _stored[key])
 
 
 def match_all(spark: SparkSession, base: str) -> DataFrame:
@@ -77,7 +90,6 @@ def nested_all_terms(spark: SparkSession, base: str, path: str = "actors", text:
 def bool_must(spark: SparkSession, base: str, title_text: str = "star", actors_text: str = "unknown extra") -> DataFrame:
     """Films whose title matches ``title_text`` and that have an actor matching ``actors_text``."""
     index = _index(spark, base)
-    index.prepare(["title", "actors.name"])
     return S.bool_must([S.bm25_score(index, "title", title_text),
                         S.nested_match(index, "actors", actors_text)])
 

@@ -32,6 +32,13 @@ BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
 
 
+def write_parts(base: str, parts: dict[str, DataFrame] | None) -> None:
+    """Write named parts below ``base``; one with a column ``folder`` gets a folder for each of its values."""
+    for name, part in (parts or {}).items():
+        writer = part.write.partitionBy("folder") if "folder" in part.columns else part.write
+        writer.mode("errorifexists").parquet(f"{base}/{name}")
+
+
 class VersionedTable:
     """A table kept as numbered, atomically committed versions under ``root``."""
 
@@ -97,6 +104,10 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet("/".join([self.root, self._name(version), part]))
 
+    def folder(self, version: int) -> str:
+        """The folder of a version; its named parts lie directly below."""
+        return f"{self.root}/{self._name(version)}"
+
     def write(self, df: DataFrame, parts: dict[str, DataFrame] | None = None) -> int:
         """Write ``df`` (and any named parts) as the next version and commit it."""
         if [f.name for f in df.schema.fields] != [f.name for f in self.schema.fields]:
@@ -106,8 +117,7 @@ class VersionedTable:
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "errorifexists"
         ).parquet(f"{base}/{DATA}")
-        for name, part in (parts or {}).items():
-            part.write.mode("errorifexists").parquet(f"{base}/{name}")
+        write_parts(base, parts)
         self._fs().create(self._path(self._name(version), MARKER), False).close()
         return version
 
@@ -190,8 +200,7 @@ class DocumentTarget(VersionedTable):
         )
         # Rebalancing splits a large bucket over several tasks and files.
         bucketed.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(f"{base}/{DATA}")
-        for name, part in (parts or {}).items():
-            part.write.mode("errorifexists").parquet(f"{base}/{name}")
+        write_parts(base, parts)
         written = set()
         fs = self._fs()
         data = self._path(self._name(version), DATA)
@@ -229,6 +238,10 @@ class DocumentTarget(VersionedTable):
         """Buckets of the given ids (at most ``buckets`` values)."""
         return {r[0] for r in ids.select(self.bucket_of(self.stored_buckets()).alias("b")).distinct().collect()}
 
+    def holding(self, ids: DataFrame) -> DataFrame:
+        """The documents of all buckets that the given ids fall into."""
+        return self._read_paths(self._bucket_paths(self.manifest(), self._touched(ids)))
+
     def upsert(self, docs: DataFrame, parts: dict[str, DataFrame] | None = None) -> int:
         """Insert or wholly replace documents by id; ``docs`` holds one row per id.
 
