@@ -2,7 +2,7 @@
 
 import datetime as dt
 import json
-import shutil
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,7 +129,10 @@ def test_cursor_moves_past_a_change_that_no_film_uses(spark, sf0001, tmp_path):
     load.full_load(spark, sf0001, dep)
     version, before = dep.target.latest(), {r.source: r.modified for r in dep.cursors.read().collect()}
     base = str(tmp_path / "later")
-    shutil.copytree(sf0001, base, ignore=shutil.ignore_patterns("genre.parquet"))
+    # A plain copy would keep the mode of a folder that is read-only.
+    os.mkdir(base)
+    for name in set(os.listdir(sf0001)) - {"genre.parquet"}:
+        os.symlink(os.path.join(sf0001, name), os.path.join(base, name))
     unused = spark.createDataFrame([("00000000-0000-0000-0000-000000000000", "Unused")], "id string, name string")
     unused = unused.withColumn("modified", F.lit(before["genre"]) + F.expr("INTERVAL 1 DAY"))
     spark.read.parquet(f"{sf0001}/genre.parquet").unionByName(unused).write.parquet(f"{base}/genre.parquet")
