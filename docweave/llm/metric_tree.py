@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PAGE_ROWS = 128
+PAGE_ROWS = 4096
 FAN_OUT = 16
-TREE_ROWS = 8192
+TREE_ROWS = 1 << 16
 BLOCK_QUERIES = 4096
 SCALE = 256
 
@@ -21,7 +21,8 @@ SCALE = 256
 class Page(NamedTuple):
     """A node: its routing row, covering radius and distance to the parent's routing row.
 
-    An inner page has ``children``; a leaf has ``rows`` with their distances ``away`` from the routing row.
+    An inner page has ``children``; a leaf has ``ids`` and ``vectors``, ordered by ``away``, their distance from the
+    routing row, so that the rows within reach of a query lie side by side.
     """
 
     center: int
@@ -29,8 +30,9 @@ class Page(NamedTuple):
     to_parent: float
     least_id: int
     children: list
-    rows: np.ndarray
-    away: np.ndarray
+    away: np.ndarray | None = None
+    ids: np.ndarray | None = None
+    vectors: np.ndarray | None = None
 
 
 class MetricTree:
@@ -57,7 +59,8 @@ class MetricTree:
         to_parent = 0.0 if parent is None else float(self._away(rows[:0].tolist() + [center], parent)[0])
         head = (center, float(away.max()), to_parent, int(self.ids[rows].min()))
         if len(rows) <= PAGE_ROWS:
-            return Page(*head, [], rows, away)
+            order = np.argsort(away)
+            return Page(*head, [], away[order], self.ids[rows[order]], self.vectors[rows[order]])
         # Seeds lie far from each other; every row joins the nearest one.
         nearest, owner = away, np.zeros(len(rows), int)
         for seed in range(1, min(FAN_OUT, -(-len(rows) // PAGE_ROWS))):
@@ -67,7 +70,7 @@ class MetricTree:
         parts = [part for seed in range(FAN_OUT) if len(part := rows[owner == seed])]
         if len(parts) == 1:
             parts = np.array_split(rows, FAN_OUT)
-        return Page(*head, [self._page(part, center) for part in parts], rows[:0], away[:0])
+        return Page(*head, [self._page(part, center) for part in parts])
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
         """The ``k`` best (score, id) of all rows but the query's own; ties go to smaller ids."""
@@ -104,15 +107,16 @@ class MetricTree:
                             number += 1
                             heapq.heappush(queue, (lowest, number, distance, child))
                 continue
-            rows = page.rows[np.abs(to_center - page.away) <= reach()]
-            scores = self.vectors[rows] @ query
-            if len(best) == k:
-                rows, scores = rows[scores >= best[0][0]], scores[scores >= best[0][0]]
-            order = np.lexsort((self.ids[rows], -scores))[: k + 1]
-            for score, other in zip(scores[order].tolist(), self.ids[rows[order]].tolist()):
+            first, last = np.searchsorted(page.away, [to_center - reach(), to_center + reach()])
+            last = min(last + 1, len(page.away))
+            ids, scores = page.ids[first:last], page.vectors[first:last] @ query
+            scores[ids == query_id] = -math.inf
+            least = best[0][0] if len(best) == k else np.partition(scores, -k)[-k] if len(scores) > k else -math.inf
+            good = np.flatnonzero((scores >= least) & (scores > -math.inf))
+            ids, scores = ids[good], scores[good]
+            order = np.lexsort((ids, -scores))
+            for score, other in zip(scores[order].tolist(), ids[order].tolist()):
                 entry = (int(score), -other)
-                if other == query_id:
-                    continue
                 if len(best) < k:
                     heapq.heappush(best, entry)
                 elif entry > best[0]:

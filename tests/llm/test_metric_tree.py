@@ -6,6 +6,7 @@ from docweave.llm import metric_tree
 
 def test_matches_all_products(spark, monkeypatch):
     monkeypatch.setattr(metric_tree, "TREE_ROWS", 150)
+    monkeypatch.setattr(metric_tree, "PAGE_ROWS", 16)
     rng = random.Random(7)
     centers = [[rng.gauss(0, 1) for _ in range(6)] for _ in range(5)]
     rows = [(i, [c + rng.gauss(0, 0.2) for c in rng.choice(centers)], 0) for i in range(500)]
@@ -29,3 +30,11 @@ def test_few_or_no_rows(spark):
     vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in metric_tree.nearest_by_product(vectors, vectors.where("vec_id = 0")).collect()] == [(0, 1, 1, 2)]
     assert metric_tree.nearest_by_product(vectors.limit(0), vectors).collect() == []
+
+
+def test_null_and_repeated_ids(spark):
+    """Rows that share the query's id are its own; other repeated ids are ranked one by one."""
+    rows = [(0, [1.0])] * 9 + [(1, [2.0]), (1, [2.0]), (2, [1.0]), (None, [9.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = metric_tree.nearest_by_product(vectors, vectors.where("vec_id = 0").limit(1)).collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in found] == [(1, 1, 2), (2, 1, 2), (3, 2, 1)]
