@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from docweave.session import checkpoint_root
 
 PAGES_PER_FILE = 1000
+FILES_WITHOUT_ID = 1024
 RANGE_BYTES = 1 << 18
 FAN_OUT = 16
 
 
 def warc_records(pages: DataFrame) -> DataFrame:
-    """Lay pages out as WARC response records: ``file``, ``offset``, ``page_id``, ``record``.
+    """Lay pages out as WARC response records: ``file``, ``page_id``, ``record``, its ``length`` and ``checksum``.
 
-    Files take runs of ``PAGES_PER_FILE`` page ids, in id order; pages without an id go to file -1, in the
-    order of their content. A null url or body is empty.
+    Files take runs of ``PAGES_PER_FILE`` page ids; pages without an id are dealt to ``FILES_WITHOUT_ID`` more by
+    their content, numbered below zero. A null url or body is empty.
     """
     body = F.coalesce(F.col("html").cast("string"), F.lit(""))
     head = F.concat(
@@ -26,12 +27,23 @@ def warc_records(pages: DataFrame) -> DataFrame:
         F.lit("\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"),
     )
     number = F.col("page_id").cast("long")
-    rows = pages.select(
-        F.coalesce(F.floor(number / PAGES_PER_FILE), F.lit(-1)).cast("long").alias("file"),
-        number.alias("page_id"), F.concat(head, body, F.lit("\r\n\r\n")).alias("record"),
+    rows = pages.select(number.alias("page_id"), F.concat(head, body, F.lit("\r\n\r\n")).alias("record"))
+    checksum = F.xxhash64("record")
+    return rows.select(
+        F.coalesce(F.floor(number / PAGES_PER_FILE), -1 - F.pmod(checksum, F.lit(FILES_WITHOUT_ID))).cast("long").alias("file"),
+        "page_id", "record", F.octet_length("record").cast("long").alias("length"), checksum.alias("checksum"),
     )
-    before = Window.partitionBy("file").orderBy("page_id", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.select("file", F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before), F.lit(0)).alias("offset"), "page_id", "record")
+
+
+def placed_hashes(records: DataFrame) -> DataFrame:
+    """``file``, ``offset``, ``page_id`` and ``hash`` of records that follow each other in order of page id.
+
+    Records are hashed where they are read; only their lengths and hashes move. ``length`` is the room that the
+    archive gave a record, so a damaged one does not shift those behind it.
+    """
+    hashed = records.select("file", "page_id", "length", "checksum", F.sha2(F.coalesce("record", F.lit("")), 256).alias("hash"))
+    before = Window.partitionBy("file").orderBy("page_id", "checksum").rowsBetween(Window.unboundedPreceding, -1)
+    return hashed.select("file", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "page_id", "hash")
 
 
 def _joined(place: str) -> Column:
@@ -40,13 +52,13 @@ def _joined(place: str) -> Column:
     return F.sha2(F.array_join(F.transform(ordered, lambda x: F.concat_ws(":", x[place].cast("string"), x["hash"])), ","), 256)
 
 
-def hash_tree(records: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Hashes of all records, and the levels of each file's tree from ranges of offsets up to its root.
+def hash_tree(hashes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The record hashes, written once, and the levels of each file's tree from ranges of offsets up to its root.
 
     A range covers ``RANGE_BYTES`` of a file, a node above it ``FAN_OUT`` nodes, so no hash joins more than
     a bounded part of the archive, and each level is one aggregation.
     """
-    leaves = records.select("file", "offset", "page_id", F.sha2(F.coalesce("record", F.lit("")), 256).alias("hash")).checkpoint()
+    leaves = hashes.select("file", "offset", "page_id", "hash").checkpoint()
     node = F.floor(F.col("offset") / RANGE_BYTES)
     level = leaves.withColumn("node", node).groupBy("file", "node").agg(_joined("offset").alias("hash")).checkpoint()
     levels, widest = [level], leaves.agg(F.max(node)).first()[0] or 0
@@ -61,8 +73,8 @@ def audit_copies(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two copies: ``file``, ``offset``, ``page_id``, ``state``.
 
     ``state`` is ``changed``, ``missing`` (from the replica) or ``extra`` (only there). Both copies have the
-    columns ``file``, ``offset``, ``page_id`` and ``record``; others are ignored, a null record is empty, and
-    a copy may be empty. The roots of the files are compared first, and only branches whose hashes differ
+    columns ``file``, ``offset``, ``page_id`` and ``hash`` (see :func:`placed_hashes`); others are ignored, and a copy
+    may be empty. The roots of the files are compared first, and only branches whose hashes differ
     are followed down to their records. Records repeated at one offset differ when their contents do.
     """
     checkpoint_root(original.sparkSession)
