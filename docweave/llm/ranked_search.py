@@ -24,28 +24,35 @@ TOP = 10
 # Percent of the normaliser that grows with a document's length.
 LENGTH_PERCENT = 90
 # Entries of one segment, which a task holds in memory, and about as many words of queries that it answers together.
-SEGMENT_POSTINGS = 1 << 21
+SEGMENT_POSTINGS = 1 << 19
 BLOCK_TERMS = 1 << 18
+# Documents whose words are unpacked at once.
+SLICE_DOCS = 256
 # In UTF-8: digits, letters and all bytes of other characters stay, A-Z become lower case, the rest separates words.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 NO_ID = np.iinfo(np.int64).max
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_DOCS):
+            yield batch.slice(start, SLICE_DOCS)
+
+
 def counted_terms(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, the distinct ``terms`` of ``text``, their ``counts`` and ``length``, the number of all its words."""
+    """``key``, the distinct ``terms`` of ``text`` with spaces between them, their ``counts`` and ``length``, the number of all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [Counter((text or b"").translate(WORD_BYTES).split()) for text in batch["text"].cast(pa.binary()).to_pylist()]
+        for part in _slices(batches):
+            found = [Counter((text or b"").translate(WORD_BYTES).split()) for text in part["text"].cast(pa.binary()).to_pylist()]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            terms = pa.array(chain.from_iterable(found), pa.binary()).cast(pa.string())
-            counts = pa.array(chain.from_iterable(c.values() for c in found), pa.int64())
+            counts = pa.ListArray.from_arrays(ends, pa.array(chain.from_iterable(c.values() for c in found), pa.int32()))
+            terms = pa.array([b" ".join(c) for c in found], pa.binary()).cast(pa.string())
             lengths = pa.array([c.total() for c in found], pa.int64())
-            lists = (pa.ListArray.from_arrays(ends, values) for values in (terms, counts))
-            yield pa.record_batch([batch["id"], *lists, lengths], ["id", "terms", "counts", "length"])
+            yield pa.record_batch([part["id"], terms, counts, lengths], ["id", "terms", "counts", "length"])
 
     rows = texts.select(F.col(key).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(count, "id long, terms array<string>, counts array<long>, length long").withColumnRenamed("id", key)
+    return rows.mapInArrow(count, "id long, terms string, counts array<int>, length long").withColumnRenamed("id", key)
 
 
 def stratified_index(docs: DataFrame) -> DataFrame:
@@ -119,19 +126,18 @@ def _segments(batches: Iterator[pa.RecordBatch], asked: pa.Array) -> Iterator[Se
     def segment() -> Segment:
         return Segment(*(np.concatenate(column) for column in zip(*parts)), len(asked))
 
-    for whole in batches:
-        for start in range(0, len(whole), 256):
-            batch = whole.slice(start, 256)
-            term = pc.index_in(batch["terms"].flatten(), value_set=asked)
-            known = term.is_valid().to_numpy(zero_copy_only=False)
-            doc = np.repeat(np.arange(len(batch)), batch["terms"].value_lengths().to_numpy(zero_copy_only=False))[known]
-            ids = batch["doc_id"].fill_null(NO_ID).to_numpy()
-            counts = batch["counts"].flatten().to_numpy()[known]
-            parts.append((ids, batch["normaliser"].to_numpy(), doc + n_docs, term.drop_null().to_numpy().astype(int), counts))
-            held, n_docs = held + len(doc), n_docs + len(batch)
-            if held >= SEGMENT_POSTINGS:
-                yield segment()
-                parts, held, n_docs = [], 0, 0
+    for batch in _slices(batches):
+        words = pc.split_pattern(batch["terms"], " ")
+        term = pc.index_in(words.flatten(), value_set=asked)
+        known = term.is_valid().to_numpy(zero_copy_only=False)
+        doc = np.repeat(np.arange(len(batch)), words.value_lengths().to_numpy())[known]
+        ids = batch["doc_id"].fill_null(NO_ID).to_numpy()
+        counts = batch["counts"].flatten().to_numpy()[known].astype(int)
+        parts.append((ids, batch["normaliser"].to_numpy(), doc + n_docs, term.drop_null().to_numpy().astype(int), counts))
+        held, n_docs = held + len(doc), n_docs + len(batch)
+        if held >= SEGMENT_POSTINGS:
+            yield segment()
+            parts, held, n_docs = [], 0, 0
     if parts:
         yield segment()
 
@@ -144,8 +150,8 @@ def _best_for_block(index: DataFrame, number: int, asked: DataFrame, k: int) ->
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms), np.int64)
-        for batch in batches:
-            found = pc.index_in(batch["terms"].flatten(), value_set=terms).drop_null()
+        for part in _slices(batches):
+            found = pc.index_in(pc.split_pattern(part["terms"], " ").flatten(), value_set=terms).drop_null()
             total += np.bincount(found.to_numpy(), minlength=len(terms))
         held = np.flatnonzero(total)
         yield pa.record_batch([held, total[held]], ["term", "holders"])
@@ -183,8 +189,8 @@ def ranked_documents(docs: DataFrame, items: DataFrame, k: int = TOP) -> DataFra
     index = stratified_index(docs)
     number = index.count()
     folder = new_work_dir(spark, "items")
-    words = counted_terms(items, "item_id").select("item_id", F.explode("terms").alias("term"))
-    words.groupBy("item_id").agg(F.collect_set("term").alias("terms")).write.parquet(folder)
+    words = counted_terms(items, "item_id").select("item_id", F.explode(F.split("terms", " ")).alias("term"))
+    words.where("term != ''").groupBy("item_id").agg(F.collect_set("term").alias("terms")).write.parquet(folder)
     asked = spark.read.parquet(folder)
     blocks = -(-(asked.agg(F.sum(F.size("terms"))).first()[0] or 1) // BLOCK_TERMS)
     block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
