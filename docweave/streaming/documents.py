@@ -7,11 +7,13 @@ far: when the stream has moved ``grace`` past its newest line, or when the
 available input is exhausted. A line that comes later reopens its batch, which
 is then judged again from all its lines.
 
-After each judgement the documents named in the judged batches are set to what
-all accepted batches together say: the latest accepted line of an id, or else
-what the target held before the stream. So a batch that turns out to be
+After each judgement the documents named in batches that are or were accepted
+are set to what all accepted batches together say: the latest accepted line of
+an id, or else what the stream had replaced. So a batch that turns out to be
 rejected gives back what it had replaced, and late lines, replays and restarts
-end in the same target as ingesting all batches at once.
+end in the same target as ingesting all batches at once. Documents that others
+have written since are only replaced by a newly accepted batch, and a batch that
+was never accepted touches nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.operators import validation as V
-from docweave.schemas import DOC_BATCHES, DOCUMENT_COLUMNS
+from docweave.schemas import DOC_BATCHES, DOCUMENT, DOCUMENT_COLUMNS
 from docweave.session import checkpoint_root
 from docweave.sinks.target import VersionedTable
 from docweave.streaming.feeds import read_batch_log, read_stream, run_available, write_batch_log
@@ -28,7 +30,9 @@ from docweave.streaming.feeds import read_batch_log, read_stream, run_available,
 GRACE = "10 minutes"
 LINES_SCHEMA = "line_id bigint, batch_id bigint, received_at timestamp, body string"
 JUDGED_SCHEMA = "batch_id bigint, lines bigint, accepted boolean"
-ORIGIN_SCHEMA = "version bigint"
+_DOC = DOCUMENT.simpleString()
+# What the stream wrote last for an id, and what was there before; no document is NULL.
+REPLACED_SCHEMA = f"id string, own {_DOC}, before {_DOC}"
 QUARANTINE_SCHEMA = "line_id bigint, batch_id bigint, body string, reasons array<string>"
 
 
@@ -41,7 +45,7 @@ class StreamIngest:
         self.target = target
         self.stage = f"{self.root}/stage"
         self.judged = self._table("judged", JUDGED_SCHEMA)
-        self.origin = self._table("origin", ORIGIN_SCHEMA)
+        self.replaced = self._table("replaced", REPLACED_SCHEMA)
         self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA)
 
     def _table(self, name: str, schema: str) -> VersionedTable:
@@ -77,20 +81,42 @@ class StreamIngest:
         verdicts = V.batch_verdicts(lines, problems).select("batch_id", "lines", "accepted").checkpoint(eager=True)
         held = self._read(self.quarantine, QUARANTINE_SCHEMA).join(verdicts, "batch_id", "left_anti")
         self.quarantine.write(held.select(*self.quarantine.schema.names).unionByName(V.quarantine(lines, problems, verdicts)))
-        known = self._read(self.judged, JUDGED_SCHEMA).join(verdicts, "batch_id", "left_anti").unionByName(verdicts)
-        known = known.checkpoint(eager=True)
-        self._correct(lines, known)
+        judged = self._read(self.judged, JUDGED_SCHEMA)
+        known = judged.join(verdicts, "batch_id", "left_anti").unionByName(verdicts).checkpoint(eager=True)
+        applied = verdicts.where("accepted").select("batch_id")
+        counting = judged.where("accepted").select("batch_id").union(applied)
+        self._correct(lines.join(counting, "batch_id", "left_semi"), lines.join(applied, "batch_id", "left_semi"), known)
         # Saved last: a stop before this judges the same batches again, with the same outcome.
         self.judged.write(known)
 
-    def _correct(self, lines: DataFrame, verdicts: DataFrame) -> None:
-        """Set the documents that ``lines`` name to the latest accepted line, or to what was there before."""
-        named = V.typed_documents(V.parse_bodies(lines)).where("id IS NOT NULL").select("id").distinct().checkpoint(eager=True)
+    def _correct(self, lines: DataFrame, applied: DataFrame, verdicts: DataFrame) -> None:
+        """Set the documents that ``lines`` name to the latest accepted line, or to what the stream had replaced.
+
+        ``applied`` are the lines of batches accepted just now. Where the target holds another document than the
+        stream wrote last, someone else has changed it, and only those lines may replace it.
+        """
+        def ids(of: DataFrame) -> DataFrame:
+            return V.typed_documents(V.parse_bodies(of)).where("id IS NOT NULL").select("id").distinct()
+
+        def whole(docs: DataFrame, name: str) -> DataFrame:
+            return docs.select("id", F.struct(*DOCUMENT_COLUMNS).cast(_DOC).alias(name))
+
+        named = ids(lines).checkpoint(eager=True)
         accepted = V.accepted_documents(self.staged(), verdicts).join(named, "id", "left_semi")
-        latest = V.last_applied(accepted)
-        before = self.target.read(version=self.origin.read().first()["version"]).join(named, "id", "left_semi")
-        docs = latest.unionByName(before.join(latest.select("id"), "id", "left_anti").select(*DOCUMENT_COLUMNS))
-        docs = docs.checkpoint(eager=True)
+        latest = whole(V.last_applied(accepted), "latest")
+        current = whole(self.target.read().join(named, "id", "left_semi"), "current")
+        past = self._read(self.replaced, REPLACED_SCHEMA)
+        state = named.join(latest, "id", "left").join(current, "id", "left").join(past, "id", "left")
+        state = state.join(ids(applied).withColumn("new", F.lit(True)), "id", "left")
+        ours = F.col("own").isNotNull() & F.col("own").eqNullSafe(F.col("current"))
+        state = state.withColumn("ours", ours).where("ours OR new")
+        state = state.withColumn("before", F.when(F.col("ours"), F.col("before")).otherwise(F.col("current")))
+        state = state.withColumn("wanted", F.coalesce("latest", "before")).checkpoint(eager=True)
+        # Saved before the target: whatever a stop leaves undone is then done again with the same outcome.
+        own = state.where("latest IS NOT NULL").select("id", F.col("latest").alias("own"), "before")
+        self.replaced.write(past.join(own, "id", "left_anti").unionByName(own))
+        docs = state.where("wanted IS NOT NULL").select("wanted.*").checkpoint(eager=True)
+        named = state.select("id")
         gone = self.target.read().select("id").join(named, "id", "left_semi").join(docs.select("id"), "id", "left_anti")
         gone = gone.checkpoint(eager=True)
         if not gone.isEmpty():
@@ -100,9 +126,7 @@ class StreamIngest:
 
     def run(self, base: str, grace: str = GRACE) -> None:
         """Stage every available line, judging quiet batches as they settle, then judge the rest."""
-        if not self.origin.exists():
-            self.target.ensure()
-            self.origin.write(self.spark.createDataFrame([(self.target.latest(),)], ORIGIN_SCHEMA))
+        self.target.ensure()
 
         def sink(batch: DataFrame, batch_id: int) -> None:
             write_batch_log(batch, self.stage, batch_id)

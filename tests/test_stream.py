@@ -107,3 +107,35 @@ def test_late_lines_reopen_their_batch(spark, tmp_path):
     ingest.ingest(spark, spark.read.parquet(f"{base}/doc_batches.parquet"), whole)
     assert titles(streamed) == titles(whole) == {"old": "was here", "n1": "a", "n2": "b", "n3": "c"}
     assert sorted(r.line_id for r in runner.quarantine.read().collect()) == [3, 4, 6]
+
+
+def test_rejected_batch_leaves_newer_documents_alone(spark, tmp_path):
+    """Made-up batches: documents are edited elsewhere between two runs, then a bad batch and a good one name them."""
+    base = str(tmp_path)
+
+    def arrive(rows):
+        lines = spark.createDataFrame(rows, "line_id long, batch_id long, body string")
+        lines.selectExpr("line_id", "batch_id", "timestamp_micros(line_id) AS received_at", "body").coalesce(1).write.mode("append").parquet(f"{base}/doc_batches.parquet")
+
+    def edit(titles):
+        docs = spark.createDataFrame(titles, "id string, title string")
+        target.upsert(docs.select(*[F.col(f.name) if f.name in docs.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in DOCUMENT.fields]))
+
+    target = Deployment(spark, f"{base}/dep").target
+    run = lambda: StreamIngest(spark, f"{base}/stream", target).run(base)
+    titles = lambda: {r.id: r.title for r in target.read().collect()}
+    target.ensure()
+    edit([("a", "first"), ("b", "first"), ("c", "first")])
+    arrive([(1, 1, '{"id": "a", "title": "streamed"}'), (2, 1, '{"id": "b", "title": "streamed"}')])
+    run()
+    edit([("a", "edited"), ("c", "edited")])
+    # The second batch was never accepted; the last line turns the first one invalid.
+    arrive([(3, 2, '{"id": "a", "title": 5}'), (4, 2, '{"id": "c", "title": "bad batch"}')])
+    run()
+    assert titles() == {"a": "edited", "b": "streamed", "c": "edited"}
+    arrive([(5, 1, '{"id": "c", "title": 5}')])
+    run()
+    assert titles() == {"a": "edited", "b": "first", "c": "edited"}
+    arrive([(6, 3, '{"id": "a", "title": "streamed again"}')])
+    run()
+    assert titles() == {"a": "streamed again", "b": "first", "c": "edited"}
