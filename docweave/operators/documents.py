@@ -93,13 +93,17 @@ def group_by_film(film: DataFrame, gfw: DataFrame, pfw: DataFrame) -> DataFrame:
 
 def genre_lists(gfw: DataFrame, genre: DataFrame) -> DataFrame:
     """Per linked film: sorted distinct genre names (dangling NULL last) and newest genre change."""
-    named = _linked_genres(gfw, genre)
-    agg = named.groupBy("film_work_id").agg(
+    return lists_of_genres(_linked_genres(gfw, genre), ["film_work_id"])
+
+
+def lists_of_genres(named: DataFrame, by: list[str]) -> DataFrame:
+    """One genres list per group of links that carry ``genre_name`` and ``genre_modified``."""
+    agg = named.groupBy(*by).agg(
         F.collect_set(F.struct(F.col("genre_name").alias("name"))).alias("__g"),
         F.max("genre_modified").alias("genre_modified"),
     )
     return agg.select(
-        "film_work_id",
+        *by,
         F.transform(sorted_nulls_last(F.col("__g"), "name"), lambda s: s["name"]).alias("genres"),
         "genre_modified",
     )
@@ -112,14 +116,18 @@ def people_lists(pfw: DataFrame, person: DataFrame, roles=DOCUMENT_ROLES, with_m
     change among all linked people. A role without links gives NULL.
     """
     links = pfw if with_modified else pfw.where(F.col("role").isin(list(roles)))
-    named = _linked_people(links, person)
+    return lists_of_people(_linked_people(links, person), ["film_work_id"], roles, with_modified)
+
+
+def lists_of_people(named: DataFrame, by: list[str], roles=DOCUMENT_ROLES, with_modified: bool = False) -> DataFrame:
+    """One list per role and group of links that carry ``role``, ``pid`` and ``person_name``."""
     aggs = [
         F.collect_set(F.when(F.col("role") == role, person_struct("pid", "person_name"))).alias(f"__{role}")
         for role in roles
     ]
     if with_modified:
         aggs.append(F.max("person_modified").alias("person_modified"))
-    agg = named.groupBy("film_work_id").agg(*aggs)
+    agg = named.groupBy(*by).agg(*aggs)
     cols = [
         F.when(F.size(F.col(f"__{role}")) > 0, sorted_nulls_last(F.col(f"__{role}"), "id")).alias(lst)
         for role, lst in ROLE_LISTS
@@ -127,7 +135,7 @@ def people_lists(pfw: DataFrame, person: DataFrame, roles=DOCUMENT_ROLES, with_m
     ]
     if with_modified:
         cols.append("person_modified")
-    return agg.select("film_work_id", *cols)
+    return agg.select(*by, *cols)
 
 
 def collect_genres(film: DataFrame, gfw: DataFrame, genre: DataFrame) -> DataFrame:
@@ -161,6 +169,16 @@ def latest_linked_change(film, gfw, genre, pfw, person) -> DataFrame:
     )
 
 
+def document_fields() -> list:
+    """The document's columns, from a film's own fields and its lists."""
+    return [
+        "id", "title", "description", "imdb_rating",
+        F.coalesce("genres", F.array(F.lit(None).cast("string"))).alias("genres"),
+        *[lst for _, lst in ROLE_LISTS],
+        *[names_of(lst).alias(f"{lst}_names") for _, lst in ROLE_LISTS],
+    ]
+
+
 def build_documents(film, gfw, genre, pfw, person, keys: DataFrame | None = None,
                     with_change_times: bool = False) -> DataFrame:
     """One nested document per film (optionally only the films in ``keys``).
@@ -178,12 +196,7 @@ def build_documents(film, gfw, genre, pfw, person, keys: DataFrame | None = None
     base = film.select("id", "title", "description", F.col("rating").alias("imdb_rating"), "modified")
     out = base.join(g, base["id"] == g["film_work_id"], "left").drop("film_work_id")
     out = out.join(p, out["id"] == p["film_work_id"], "left").drop("film_work_id")
-    cols = [
-        "id", "title", "description", "imdb_rating",
-        F.coalesce("genres", F.array(F.lit(None).cast("string"))).alias("genres"),
-        *[lst for _, lst in ROLE_LISTS],
-        *[names_of(lst).alias(f"{lst}_names") for _, lst in ROLE_LISTS],
-    ]
+    cols = document_fields()
     if with_change_times:
         cols += ["modified", "genre_modified", "person_modified"]
     out = out.select(*cols)

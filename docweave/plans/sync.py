@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions.columns import cursor_parse, cursor_text
 from docweave.operators import documents as D
+from docweave.operators import history as H
 from docweave.operators import incremental as I
 from docweave.operators.ordering import global_rank
 from docweave.schemas import DOCUMENT_COLUMNS
@@ -125,6 +126,12 @@ def refresh_by_person(spark: SparkSession, base: str) -> DataFrame:
     return docs.select(*DOCUMENT_COLUMNS, F.col("person_modified").alias("changed_at"))
 
 
+def document_changes(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that each later write to the source changed, for whoever must follow edits, deletes and links."""
+    use_utc(spark)
+    return H.document_changes(read_sources(spark, base), read_table(spark, base, "source_writes"))
+
+
 def text_casts(spark: SparkSession, base: str) -> DataFrame:
     """Each saved cursor as text with microseconds, and parsed back."""
     use_utc(spark)

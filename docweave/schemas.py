@@ -90,6 +90,23 @@ SEARCH_LOG = StructType(
     ]
 )
 
+SOURCE_WRITES = StructType(
+    [
+        StructField("write_seq", LongType()),
+        StructField("committed_at", TimestampType()),
+        StructField("table_name", StringType()),
+        StructField("op", StringType()),
+        StructField("id", StringType()),
+        StructField("ref_id", StringType()),
+        StructField("role", StringType()),
+        StructField("title", StringType()),
+        StructField("description", StringType()),
+        StructField("rating", DoubleType()),
+        StructField("name", StringType()),
+        StructField("modified", TimestampType()),
+    ]
+)
+
 DOCUMENT = StructType(
     [
         StructField("id", StringType()),
@@ -120,5 +137,6 @@ EXTRA_SCHEMAS = {
     "change_feed": CHANGE_FEED,
     "doc_batches": DOC_BATCHES,
     "search_log": SEARCH_LOG,
+    "source_writes": SOURCE_WRITES,
     "movies": DOCUMENT,
 }
