@@ -263,19 +263,91 @@ def facet_search_hits(index: SearchIndex, text: str, size: int = FACET_SIZE, max
     return terms_facet(index.docs.join(hits, "id", "left_semi"), size)
 
 
+def term_lists(index: SearchIndex, qterms: DataFrame, texts: DataFrame, max_expansions: int | None = None) -> DataFrame:
+    """What each query term of the five-field fuzzy search gives each document: ``field``, ``query_term``, ``id``,
+    ``score`` and ``block``.
+
+    A block holds the documents of one term and field with scores of one level, at most a fifth apart. Near spellings
+    are summed already, and terms that several texts share are scored once.
+    """
+    by_term = term_scores(index, MULTI_MATCH_TEXT_FIELDS, qterms, fuzzy=True, max_expansions=max_expansions)
+    whole = term_scores(index, [MULTI_MATCH_KEYWORD_FIELD], texts, fuzzy=True, keyword=True, blend_df=False)
+    scores = by_term.unionByName(whole).groupBy("field", "query_term", "id").agg(F.sum("score").alias("score"))
+    return scores.withColumn("block", F.coalesce(F.floor(4 * F.log2("score")), F.lit(-9999)).cast("int"))
+
+
+def best_candidates(lists: DataFrame, asked: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The documents that can be among the ``k`` best of each text, and the terms to score them by.
+
+    ``asked`` has ``qkey``, ``field``, ``query_term`` and ``mult``. The score of the k-th best document of a text's
+    best term is the least that a hit needs. The terms of a field are ordered by their highest score. A document whose
+    last matching term is ``t`` gains at most its own score for ``t`` and the highest ones of the terms before, so
+    blocks that stay below the least are skipped. No hit is lost, and ties at the end all stay.
+    """
+    levels = lists.groupBy("field", "query_term", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("score").alias("lowest"), F.max("score").alias("highest")
+    )
+    blocks = written(levels, "blocks")
+    down = Window.partitionBy("field", "query_term").orderBy(F.desc("block"))
+    enough = F.when(F.col("upto") >= k, F.col("lowest"))
+    tops = blocks.withColumn("upto", F.sum("n").over(down)).groupBy("field", "query_term").agg(
+        F.max("highest").alias("top"), F.max(enough).alias("kth")
+    )
+    terms = asked.join(tops, ["field", "query_term"]).withColumn("top", F.col("top") * F.col("mult"))
+    before = Window.partitionBy("qkey", "field").orderBy("top", "query_term").rowsBetween(Window.unboundedPreceding, -1)
+    least = F.max(F.col("kth") * F.col("mult")).over(Window.partitionBy("qkey"))
+    terms = written(terms.select(
+        "qkey", "field", "query_term", "mult", F.coalesce(F.sum("top").over(before), F.lit(0.0)).alias("others"),
+        F.coalesce(least, F.lit(0.0)).alias("least"),
+    ), "asked-terms")
+    reach = F.col("highest") * F.col("mult") + F.col("others")
+    alive = terms.join(blocks, ["field", "query_term"]).where(reach >= F.col("least") - 10.0**-SCORE_DIGITS)
+    found = alive.select("qkey", "field", "query_term", "block").join(lists, ["field", "query_term", "block"])
+    return found.select("qkey", "field", "id").distinct(), terms.select("qkey", "field", "query_term", "mult")
+
+
 def batch_search(index: SearchIndex, search_log: DataFrame, k: int = TOP_K, max_expansions: int | None = None) -> DataFrame:
     """Each logged query's ``k`` best films by five-field fuzzy search.
 
-    Repeated query texts are searched once; their hits are joined back to every
-    query id, with a join that stays balanced for very frequent texts.
+    Every term is scored once, whichever texts it is in, and only documents that can be among the best of a text are
+    scored for the text. Repeated query texts are searched once; their hits are joined back to every query id, with a
+    join that stays balanced for very frequent texts.
     """
-    texts = search_log.select(F.col("query_text").alias("text")).distinct()
-    scores = multi_match_scores(index, texts.withColumn("qkey", F.col("text")), "qkey", "text", max_expansions=max_expansions)
-    top = ranked(scores, k, part="qkey").select(F.col("qkey").alias("query_text"), "rank", "id", "score")
+    texts = search_log.select(F.col("query_text").alias("text")).distinct().withColumn("qkey", F.col("text"))
+    qterms = materialized_terms(analyze_queries(texts, "qkey", "text"))
+    raw = _raw_terms(texts, "qkey", "text")
+    lists = written(term_lists(index, qterms, raw, max_expansions), "term-lists")
+    fields = F.explode(F.array(*map(F.lit, MULTI_MATCH_TEXT_FIELDS)))
+    counted = qterms.groupBy("qkey", "query_term").agg(F.count(F.lit(1)).alias("mult")).withColumn("field", fields)
+    asked = counted.unionByName(raw.select("qkey", "query_term", F.lit(1).alias("mult"), F.lit(MULTI_MATCH_KEYWORD_FIELD).alias("field")))
+    candidates, terms = best_candidates(lists, asked, k)
+    parts = candidates.join(terms, ["qkey", "field"]).join(lists, ["field", "query_term", "id"])
+    scores = parts.groupBy("qkey", "field", "id").agg(F.sum(F.col("score") * F.col("mult")).alias("score"))
+    top = ranked(_doc_scores(scores), k, part="qkey").select(F.col("qkey").alias("query_text"), "rank", "id", "score")
     out = lookup_join(search_log.select("query_id", "query_text"), top, "query_text", "query_text", how="inner")
     return out.select("query_id", "rank", "id", "score")
 
 
+def search_explain(index: SearchIndex, text: str, max_expansions: int | None = None) -> DataFrame:
+    """The five-field score of every matching document, broken down by field, query term and near spelling.
+
+    ``field_score`` sums a document's rows of one field; ``best`` marks the field that gives the document's score.
+    """
+    one = single_query(index.spark, text)
+    qterms = query_terms(index.spark, text)
+    by_term = term_scores(index, MULTI_MATCH_TEXT_FIELDS, qterms, fuzzy=True, max_expansions=max_expansions)
+    raw = _raw_terms(one, "qkey", "text")
+    whole = term_scores(index, [MULTI_MATCH_KEYWORD_FIELD], raw, fuzzy=True, keyword=True, blend_df=False)
+    # A word of the text may equal the whole text, but only the whole text is looked up among the genres.
+    times = qterms.groupBy("query_term").agg(F.count(F.lit(1)).alias("mult"))
+    rows = by_term.join(times, "query_term").unionByName(whole.withColumn("mult", F.lit(1)))
+    rows = rows.withColumn("score", F.col("score") * F.col("mult"))
+    rows = rows.withColumn("field_score", F.sum("score").over(Window.partitionBy("id", "field")))
+    shown = F.round("field_score", SCORE_DIGITS)
+    rows = rows.withColumn("best", shown == F.max(shown).over(Window.partitionBy("id")))
+    return rows.select("id", "field", "query_term", "term", "weight", "tf", "idf", "norm", "score", "field_score", "best")
+
+
 def unanswered_searches(index: SearchIndex, search_log: DataFrame) -> DataFrame:
     """Logged texts that the five-field fuzzy search finds nothing for, with how often and when they were asked.
 

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from docweave.operators import search_index
-from docweave.operators.search import EXPANSIONS, batch_search
+from docweave.operators.search import (
+    EXPANSIONS, batch_search, best_candidates, multi_match, multi_match_scores, ranked, search_explain,
+)
 from docweave.operators.search_index import ENTRIES, SearchIndex, folder_of, index_segments, next_segment
 from docweave.plans import load
 from docweave.plans.load import Deployment
@@ -58,3 +60,38 @@ def test_a_write_without_index_ends_it(spark, sf0001):
     assert index_segments(dep.target) == []
     dep.target.upsert(docs, next_segment(dep.target, docs))
     assert_like_fresh(dep)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0001"])
+def test_pruned_batch_search_equals_scoring_everything(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    log = read_table(spark, base, "search_log")
+    index = SearchIndex.of(read_table(spark, base, "movies"))
+    texts = log.select(F.col("query_text").alias("text")).distinct().withColumn("qkey", F.col("text"))
+    every = multi_match_scores(index, texts, max_expansions=EXPANSIONS)
+    want = log.join(ranked(every, 10, part="qkey"), F.col("query_text") == F.col("qkey")).select("query_id", "rank", "id", "score")
+    assert spark_rows(batch_search(index, log, max_expansions=EXPANSIONS), 6) == spark_rows(want, 6)
+
+
+def test_only_documents_that_can_win_are_scored(spark):
+    """Scores made up for the test: one good document for each of many that hold only the common term."""
+    rows = [("title", "rare", f"r{i:02}", 9.0 + i / 100) for i in range(12)] + [("title", "common", f"c{i:04}", 1.0 + i % 7 / 10) for i in range(5000)]
+    rows += [("title", "common", "r11", 1.0)]
+    lists = spark.createDataFrame(rows, "field string, query_term string, id string, score double").withColumn("block", F.floor(4 * F.log2("score")).cast("int"))
+    asked = spark.createDataFrame([("both", "title", t, 1) for t in ("rare", "common")] + [("one", "title", "common", 2)], "qkey string, field string, query_term string, mult int")
+    found, _ = best_candidates(lists, asked, 10)
+    assert {r.id for r in found.where("qkey = 'both'").collect()} == {f"r{i:02}" for i in range(12)}
+    assert {int(r.id[1:]) % 7 for r in found.where("qkey = 'one'").collect()} <= {5, 6}
+
+
+def test_explained_scores_add_up(spark, odd):
+    index = SearchIndex.of(read_table(spark, odd, "movies"))
+    rows = search_explain(index, "drama camp camp", EXPANSIONS).collect()
+    assert len({(r.id, r.field, r.query_term, r.term) for r in rows}) == len(rows)
+    sums = {}
+    for r in rows:
+        assert r.score == pytest.approx(r.weight * r.idf * r.tf * 2.2 / (r.tf + r.norm) * (2 if r.query_term == "camp" else 1))
+        sums[r.id, r.field] = sums.get((r.id, r.field), 0) + r.score
+    assert all(r.field_score == pytest.approx(sums[r.id, r.field]) for r in rows)
+    best = {r.id: r.field_score for r in rows if r.best}
+    assert best == pytest.approx({r.id: r.score for r in multi_match(index, "drama camp camp", EXPANSIONS).collect()})
