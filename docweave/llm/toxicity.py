@@ -11,9 +11,11 @@ from docweave.llm.language import bounded_sample, held_out
 from docweave.llm.textbytes import pieces
 from docweave.llm.wordfeatures import words_of
 
-#: Labelled documents of each class that the model learns from at most, and the longest text among them.
+#: Labelled documents of each class that the model learns from at most, and how much of a long one.
 SAMPLE_ROWS = 1_500
 SAMPLE_CHARS = 8_000
+#: Words of a passage; a text is as toxic as its worst one.
+PASSAGE_WORDS = 1_000
 ROUNDS = 60
 #: Terms for groups of people; those of one line can stand for each other in a neutral sentence.
 IDENTITY_TERMS = (
@@ -95,18 +97,29 @@ class ToxicityModel:
         if not self.ready or not len(words.which):
             return np.zeros(len(texts))
         each = _soft(self.word_scores(words.features, words.starts))
-        owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
-        # Repeats of a word add nothing: a text is as toxic as its distinct words.
+        # Every word is a little suspect, so only passages of like length compare.
+        size = np.diff(words.first)
+        passages = np.maximum(1, -(-size // PASSAGE_WORDS))
+        start = np.cumsum(passages) - passages
+        owner = np.repeat(start, size) + (np.arange(size.sum()) - np.repeat(words.first[:-1], size)) // PASSAGE_WORDS
+        # Repeats of a word add nothing: a passage is as toxic as its distinct words.
         pairs = np.unique(owner * len(each) + words.which)
-        return -np.expm1(-np.bincount(pairs // len(each), each[pairs % len(each)], len(texts)))
+        total = np.bincount(pairs // len(each), each[pairs % len(each)], passages.sum())
+        return -np.expm1(-np.maximum.reduceat(total, start))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
-    """Fit on about ``SAMPLE_ROWS`` ``usable`` labelled documents of each class, long texts excepted."""
+    """Fit on about ``SAMPLE_ROWS`` ``usable`` labelled documents of each class.
+
+    A label need not be about the start of a long text, so those starts teach only a class without short texts.
+    """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").where(usable)
     sample = [bounded_sample(known.where(F.col("toxic") == c), SAMPLE_ROWS, "doc_id") for c in (0, 1)]
-    texts = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", F.col("text").cast("string").alias("text"))
-    found = sorted((r.text, r.toxic) for r in texts.join(F.broadcast(sample[0].union(sample[1])), "doc_id").select("text", "toxic").collect())
+    text = F.col("text").cast("string")
+    texts = docs.where("text IS NOT NULL").select("doc_id", F.substring(text, 1, SAMPLE_CHARS).alias("text"), (F.length(text) > SAMPLE_CHARS).alias("cut"))
+    found = texts.join(F.broadcast(sample[0].union(sample[1])), "doc_id").select("text", "toxic", "cut").collect()
+    whole = {r.toxic for r in found if not r.cut}
+    found = sorted((r.text, r.toxic) for r in found if not r.cut or r.toxic not in whole)
     return ToxicityModel([text for text, _ in found], [toxic for _, toxic in found])
 
 

@@ -54,3 +54,18 @@ def test_one_class_teaches_nothing(spark):
     model = toxicity.learn_toxicity(docs, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"), F.lit(True))
     assert [tuple(r) for r in toxicity.score_toxicity(docs, model).collect()] == [(1, 0.0, 0)]
     assert toxicity.score_toxicity(docs.limit(0), model).collect() == []
+
+
+def test_length_alone_is_not_toxic(spark):
+    """Made-up texts: clean ones joined stay clean, long ones with an insult do not, and long ones teach as well."""
+    texts, labels = sample(600, 5, (0.1, 0.1))
+    model = toxicity.ToxicityModel(texts, labels)
+    clean = [t for t, y in zip(*sample(800, 6, (0.1, 0.1))) if not y]
+    joined = " ".join(clean)
+    found = model.score(pa.array([joined, joined + " dimwit " + joined, None, " ".join(f"unseen{i}" for i in range(20_000))]))
+    assert (found[[0, 2, 3]] < 0.5).all() and found[1] >= 0.5
+    long = [(i, " ".join([t] * 60), y) for i, (t, y) in enumerate(zip(texts, labels))]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in long], "doc_id long, text string")
+    known = spark.createDataFrame([(i, y) for i, _, y in long], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, known, F.lit(True))).collect()}
+    assert sum(got[i] == y for i, _, y in long) > 0.97 * len(long)
