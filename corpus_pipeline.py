@@ -17,8 +17,13 @@ from docweave.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those in none of the languages that the labelled ones are in."""
+    """Drop documents without letters and those in none of the languages that the labelled ones are in.
+
+    Without any labels no language is foreign, so all documents with letters stay.
+    """
     model = language.learn_languages(docs, F.lit(True))
+    if not model.langs:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language_of(F.col("text"), model)["familiar"])
 
 
