@@ -11,8 +11,10 @@ from docweave.session import checkpoint_root
 WORD = r"[^\x20\x09-\x0D]+"
 #: A document enters the mix this often at most.
 MOST_COPIES = 3
-#: Ranges into which each source's shuffled order, and the queue's virtual time, are cut for running totals.
+#: Ranges into which each source's shuffled order is cut for running totals.
 RANGES = 4096
+#: A last document may exceed its source's target only where all others leave this share of it more open.
+SPARE_SHARE = 0.01
 
 
 def source_targets(sized: DataFrame) -> DataFrame:
@@ -42,60 +44,55 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
     ``size`` is the number of words. Each source queues its documents in an order drawn by hashing, and again
     from the start while its target is not reached. A document's virtual finish time is the number of words
-    its source has queued up to and including it, divided by the source's target. The queue is cut into
-    ranges of virtual time, which hold about as many words each, and ends where the words taken reach the
-    size of the corpus; only the range of that point is sorted. Reruns take the same documents.
+    its source has queued up to and including it, divided by the source's target. The queue ends at time 1: by
+    then no source has given more than its target, and the targets add up to the size of the corpus. So each
+    document's time alone tells whether it is taken, without sorting the queue. Where long documents leave a
+    source short, others that fit follow, and one that comes nearest to the target. Reruns take the same documents.
 
     A null source is a source of its own, a null text has no words, and a source without words has target 0
     and gives nothing. Repeated rows are documents of their own; other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size")).checkpoint()
-    budget = sized.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    drawn = sized.withColumn("draw", F.xxhash64("doc_id", F.lit("mix"))).withColumn(
-        "range", F.expr(f"pmod(draw, {RANGES})")
-    )
-    in_order = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = drawn.groupBy("source", "range").agg(F.sum("size").alias("words")).select(
-        "source", "range", F.coalesce(F.sum("words").over(in_order), F.lit(0)).alias("earlier")
-    )
+    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"))
+    sized = sized.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     targets = source_targets(sized).withColumnRenamed("source", "name")
-    ranges = ranges.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
-        F.col("source").alias("name"), F.col("range").alias("slot"), "earlier", "source_size", "target"
+    queued = _queued(sized.withColumn("draw", F.xxhash64("doc_id", F.lit("mix")))).join(targets, F.col("source").eqNullSafe(F.col("name")))
+    passes = F.floor((F.col("target") - F.col("upto")) / F.col("source_size")) + 1
+    times = F.when(F.col("target") > 0, F.greatest(F.lit(0), F.least(F.lit(MOST_COPIES), passes))).otherwise(0).cast("int")
+    queued = queued.select("row", "doc_id", "source", "draw", "size", "source_size", "target", times.alias("copies")).checkpoint()
+
+    # Documents that passed the end are skipped, and the next ones that fit follow.
+    rest = _queued(_spare(queued).where("size <= open")).where("upto <= open").select("row", F.lit(1).alias("more"))
+    queued = _with_more(queued, rest).checkpoint()
+    beyond = F.when(F.col("size") > F.col("open"), SPARE_SHARE * F.col("target")).otherwise(0)
+    off = _spare(queued).withColumn("off", F.abs(F.col("open") - F.col("size")) + beyond).where("off < open")
+    last = off.groupBy("source").agg(F.min_by("row", F.struct("off", "draw", "doc_id", "row")).alias("row")).select("row", F.lit(1).alias("more"))
+    taken = _with_more(queued, last)
+    return taken.select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def _queued(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``upto``: the words of their source up to and including each, in the order of ``draw``."""
+    ranged = rows.withColumn("range", F.expr(f"pmod(draw, {RANGES})"))
+    in_order = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = ranged.groupBy("source", "range").agg(F.sum("size").alias("words")).select(
+        F.col("source").alias("of"), F.col("range").alias("slot"), F.coalesce(F.sum("words").over(in_order), F.lit(0)).alias("earlier")
     )
     inside = Window.partitionBy("source", "range").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    queued = (
-        drawn.withColumn("inside", F.sum("size").over(inside))
-        .join(ranges, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("slot")))
-        .withColumn("upto", F.col("earlier") + F.col("inside"))
-    )
-    # A source stops queueing once the words before a copy fill its target.
-    copies = F.expr(
-        f"""filter(transform(sequence(0, {MOST_COPIES - 1}), n -> named_struct(
-              'start', (n * source_size + upto - size) / greatest(target, 1e-9D),
-              'finish', (n * source_size + upto) / greatest(target, 1e-9D),
-              'tie', xxhash64(source, doc_id, n))),
-            c -> c.start < 1 AND target > 0)"""
-    )
-    queued = queued.select(
-        "doc_id", "size", "source_size", "target", copies.alias("queue")
-    ).checkpoint()
-    turns = queued.select("size", F.explode("queue").alias("turn")).select(
-        "size", "turn.finish", "turn.tie", F.floor(F.col("turn.finish") * RANGES).alias("range")
-    )
-    by_range = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
-    totals = turns.groupBy("range").agg(F.sum("size").alias("words")).select("range", "words", F.sum("words").over(by_range).alias("upto"))
-    full = totals.where(F.col("upto") > budget).orderBy("range").first()
-    if full:
-        by_time = Window.orderBy("finish", "tie").rowsBetween(Window.unboundedPreceding, 0)
-        last = turns.where(F.col("range") == full["range"]).withColumn("upto", F.sum("size").over(by_time) + (full["upto"] - full["words"]))
-        end = last.where(F.col("upto") > budget).orderBy("finish", "tie").first()
-        in_time = f"c -> c.finish < {end['finish']!r}D OR (c.finish = {end['finish']!r}D AND c.tie < {end['tie']}L)"
-    else:
-        in_time = "c -> true"
-    times = F.expr(f"size(filter(queue, {in_time}))")
-    return queued.select("doc_id", "size", "source_size", "target", times.alias("copies"), (times * F.col("size")).alias("taken"))
+    summed = ranged.withColumn("inside", F.sum("size").over(inside))
+    placed = summed.join(earlier, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("slot")))
+    return placed.select(*rows.columns, (F.col("earlier") + F.col("inside")).alias("upto"))
+
+
+def _spare(queued: DataFrame) -> DataFrame:
+    """Documents that may enter the mix once more, with the words that their source still lacks as ``open``."""
+    lack = queued.groupBy(F.col("source").alias("of")).agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("open"))
+    return queued.where((F.col("copies") < MOST_COPIES) & (F.col("size") > 0)).join(lack, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+
+
+def _with_more(queued: DataFrame, more: DataFrame) -> DataFrame:
+    return queued.join(more, "row", "left").withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0))).drop("more")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ LENGTH_PERCENT = 90
 # Entries of one segment, which a task holds in memory, and about as many words of queries that it answers together.
 SEGMENT_POSTINGS = 1 << 19
 BLOCK_TERMS = 1 << 18
+# Words of the documents of one index file, about 50 MB, so tasks stay small however large the corpus.
+FILE_WORDS = 1 << 23
 # Documents whose words are unpacked at once.
 SLICE_DOCS = 256
 # In UTF-8: digits, letters and all bytes of other characters stay, A-Z become lower case, the rest separates words.
@@ -67,7 +69,8 @@ def stratified_index(docs: DataFrame) -> DataFrame:
     number, length = counted.agg(F.count(F.lit(1)), F.sum("length")).first()
     share = F.expr(f"({LENGTH_PERCENT} * length * {number}L) div {length or 1}L")
     indexed = counted.select("doc_id", "terms", "counts", (100 - LENGTH_PERCENT + share).alias("normaliser"))
-    indexed.repartitionByRange("normaliser", "doc_id").sortWithinPartitions("normaliser").write.parquet(f"{work}/index")
+    files = -(-(length or 1) // FILE_WORDS)
+    indexed.repartitionByRange(files, "normaliser", "doc_id").sortWithinPartitions("normaliser").write.parquet(f"{work}/index")
     return spark.read.parquet(f"{work}/index")
 
 

@@ -1,7 +1,7 @@
 import random
 import re
 
-from docweave.llm.mixing import mix_plan, mixed_documents
+from docweave.llm.mixing import mix_plan, mixed_documents, source_mix
 
 
 def plain_targets(sizes):
@@ -51,3 +51,24 @@ def test_empty_and_wordless_tables(spark):
     docs = spark.createDataFrame([(1, None, None), (None, "", "a")], "doc_id long, text string, source string")
     assert sorted((r.size, r.target, r.taken) for r in mix_plan(docs).collect()) == [(0, 0.0, 0)] * 2
     assert mix_plan(docs.limit(0)).collect() == []
+
+
+def test_long_documents_leave_no_source_short(spark):
+    """A source of one long text, one whose next text never fits, and rows that repeat."""
+    rows = [(0, "w " * 1000, "a")] + [(i, "w " * (400 if i % 3 else 7), "b") for i in range(1, 60)] + [(99, "w " * 50, "c")] * 22
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mix_plan(docs).collect()
+    target = {r.source_size: r.target for r in plan}
+    taken = dict.fromkeys(target, 0)
+    for r in plan:
+        taken[r.source_size] += r.taken
+        assert r.taken <= 3 * r.size
+    assert len(plan) == len(rows) and all(abs(taken[s] - target[s]) <= 0.05 * target[s] for s in target if s != 1000), (taken, target)
+    # The long text is taken whole as often as brings its source nearest to the target.
+    assert abs(taken[1000] - target[1000]) <= 510
+
+
+def test_every_source_lands_near_its_target(spark, sf001):
+    sources = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "source")
+    plan = source_mix(spark, sf001).join(sources, "doc_id").groupBy("source", "target").agg({"taken": "sum"}).collect()
+    assert all(abs(r["sum(taken)"] - r.target) <= 0.05 * r.target for r in plan), plan

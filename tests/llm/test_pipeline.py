@@ -61,3 +61,13 @@ def test_null_and_repeated_ids(spark, tmp_path):
     assert found(clean) == sorted([r for r in rows if r[1] != passage], key=str)
     mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
     assert mixed.columns == docs.columns and found(mixed) == sorted(rows, key=str)
+
+
+def test_unlabelled_and_empty_documents(spark, tmp_path):
+    """Made-up texts without any language label: all with letters stay. An empty table passes every stage."""
+    rows = [(1, "one text", None), (2, "12 34", None), (3, None, None), (4, "слово", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "'s' AS source", "1L AS n_chars")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+    spark.createDataFrame([(1, "a b c")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
