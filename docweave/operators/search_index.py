@@ -89,7 +89,9 @@ class SearchIndex:
     def of(cls, docs: DataFrame) -> "SearchIndex":
         """A fresh index of all ``docs``."""
         folder = new_work_dir(docs.sparkSession, "search-index")
-        write_parts(folder, whole_index(docs))
+        write_parts(folder, {ENTRIES: _laid_out(index_entries(docs))})
+        entries = docs.sparkSession.read.schema(ENTRY).parquet(f"{folder}/{ENTRIES}")
+        write_parts(folder, {TERMS: _term_counts(entries), FIELDS: _field_counts(entries)})
         return cls(docs, [folder])
 
     def _all(self, name: str) -> DataFrame:
