@@ -14,8 +14,10 @@ grows with the postings a query touches, not with the number of documents.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from docweave.operators import analysis as A
 from docweave.operators.fuzzy import cap_expansions, fuzzy_candidates
@@ -306,6 +308,18 @@ def best_candidates(lists: DataFrame, asked: DataFrame, k: int) -> tuple[DataFra
     return found.select("qkey", "field", "id").distinct(), terms.select("qkey", "field", "query_term", "mult")
 
 
+def _logged_terms(index: SearchIndex, search_log: DataFrame, max_expansions: int | None) -> tuple[DataFrame, DataFrame]:
+    """The lists of all logged terms, and which text asks for which (``qkey``, ``field``, ``query_term``, ``mult``)."""
+    texts = search_log.select(F.col("query_text").alias("text")).distinct().withColumn("qkey", F.col("text"))
+    qterms = materialized_terms(analyze_queries(texts, "qkey", "text"))
+    raw = _raw_terms(texts, "qkey", "text")
+    lists = written(term_lists(index, qterms, raw, max_expansions), "term-lists")
+    fields = F.explode(F.array(*map(F.lit, MULTI_MATCH_TEXT_FIELDS)))
+    counted = qterms.groupBy("qkey", "query_term").agg(F.count(F.lit(1)).alias("mult")).withColumn("field", fields)
+    whole = raw.select("qkey", "query_term", F.lit(1).alias("mult"), F.lit(MULTI_MATCH_KEYWORD_FIELD).alias("field"))
+    return lists, counted.unionByName(whole)
+
+
 def batch_search(index: SearchIndex, search_log: DataFrame, k: int = TOP_K, max_expansions: int | None = None) -> DataFrame:
     """Each logged query's ``k`` best films by five-field fuzzy search.
 
@@ -313,13 +327,7 @@ def batch_search(index: SearchIndex, search_log: DataFrame, k: int = TOP_K, max_
     scored for the text. Repeated query texts are searched once; their hits are joined back to every query id, with a
     join that stays balanced for very frequent texts.
     """
-    texts = search_log.select(F.col("query_text").alias("text")).distinct().withColumn("qkey", F.col("text"))
-    qterms = materialized_terms(analyze_queries(texts, "qkey", "text"))
-    raw = _raw_terms(texts, "qkey", "text")
-    lists = written(term_lists(index, qterms, raw, max_expansions), "term-lists")
-    fields = F.explode(F.array(*map(F.lit, MULTI_MATCH_TEXT_FIELDS)))
-    counted = qterms.groupBy("qkey", "query_term").agg(F.count(F.lit(1)).alias("mult")).withColumn("field", fields)
-    asked = counted.unionByName(raw.select("qkey", "query_term", F.lit(1).alias("mult"), F.lit(MULTI_MATCH_KEYWORD_FIELD).alias("field")))
+    lists, asked = _logged_terms(index, search_log, max_expansions)
     candidates, terms = best_candidates(lists, asked, k)
     parts = candidates.join(terms, ["qkey", "field"]).join(lists, ["field", "query_term", "id"])
     scores = parts.groupBy("qkey", "field", "id").agg(F.sum(F.col("score") * F.col("mult")).alias("score"))
@@ -328,6 +336,33 @@ def batch_search(index: SearchIndex, search_log: DataFrame, k: int = TOP_K, max_
     return out.select("query_id", "rank", "id", "score")
 
 
+@F.pandas_udf(LongType())
+def _common_bits(one: pd.Series, other: pd.Series) -> pd.Series:
+    """Number of bits that both bitmaps have set."""
+    counts = [(int.from_bytes(a, "little") & int.from_bytes(b, "little")).bit_count() for a, b in zip(one, other)]
+    return pd.Series(counts, dtype="int64")
+
+
+def facet_logged_searches(index: SearchIndex, search_log: DataFrame, size: int = FACET_SIZE,
+                          max_expansions: int | None = None) -> DataFrame:
+    """(query_text, genre, doc_count, rank): the genres among all matches of every logged text.
+
+    Documents are numbered, and each term and each genre becomes a row of bitmaps. A text's bitmap unites those of
+    its terms, and its counts come from intersecting that with the genres', so no text is joined to its documents.
+    """
+    docs = written(index.docs.select("id", "genres").withColumn("number", F.monotonically_increasing_id()), "numbered")
+    bucket, bits = F.bitmap_bucket_number("number").alias("bucket"), F.bitmap_construct_agg(F.bitmap_bit_position("number"))
+    lists, asked = _logged_terms(index, search_log, max_expansions)
+    by_term = lists.join(docs.select("id", "number"), "id").groupBy("field", "query_term", bucket).agg(bits.alias("bits"))
+    by_text = asked.join(by_term, ["field", "query_term"]).groupBy("qkey", "bucket").agg(F.bitmap_or_agg("bits").alias("matches"))
+    genres = docs.select("number", F.explode(F.array_distinct("genres")).alias("genre")).where("genre IS NOT NULL")
+    by_genre = written(genres.groupBy("genre", bucket).agg(bits.alias("holders")), "genre-bits")
+    common = by_text.join(by_genre, "bucket").select("qkey", "genre", _common_bits("matches", "holders").alias("n"))
+    counts = common.groupBy(F.col("qkey").alias("query_text"), "genre").agg(F.sum("n").alias("doc_count")).where("doc_count > 0")
+    order = Window.partitionBy("query_text").orderBy(F.desc("doc_count"), "genre")
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
+
+
 def search_explain(index: SearchIndex, text: str, max_expansions: int | None = None) -> DataFrame:
     """The five-field score of every matching document, broken down by field, query term and near spelling.
 

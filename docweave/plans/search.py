@@ -116,6 +116,11 @@ def batch_search(spark: SparkSession, base: str) -> DataFrame:
     return S.batch_search(index, read_table(spark, base, "search_log"), max_expansions=EXPANSIONS)
 
 
+def facet_logged_searches(spark: SparkSession, base: str) -> DataFrame:
+    """Genre filters for the result page of every logged search."""
+    return S.facet_logged_searches(_index(spark, base), read_table(spark, base, "search_log"), max_expansions=EXPANSIONS)
+
+
 def search_explain(spark: SparkSession, base: str, text: str = "camp") -> DataFrame:
     """Why each film matches ``text`` and what its score is made of."""
     return S.search_explain(_index(spark, base), text, EXPANSIONS)

@@ -1,11 +1,13 @@
 """The stored index: always equal to one built from scratch, whatever writes came before."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from docweave.operators import search_index
 from docweave.operators.search import (
-    EXPANSIONS, batch_search, best_candidates, multi_match, multi_match_scores, ranked, search_explain,
+    EXPANSIONS, batch_search, best_candidates, facet_logged_searches, multi_match, multi_match_scores, ranked, search_explain,
 )
 from docweave.operators.search_index import ENTRIES, SearchIndex, folder_of, index_segments, next_segment
 from docweave.plans import load
@@ -95,3 +97,18 @@ def test_explained_scores_add_up(spark, odd):
     assert all(r.field_score == pytest.approx(sums[r.id, r.field]) for r in rows)
     best = {r.id: r.field_score for r in rows if r.best}
     assert best == pytest.approx({r.id: r.score for r in multi_match(index, "drama camp camp", EXPANSIONS).collect()})
+
+
+def test_genres_of_every_logged_search(spark, odd):
+    log = read_table(spark, odd, "search_log")
+    index = SearchIndex.of(read_table(spark, odd, "movies"))
+    texts = log.select(F.col("query_text").alias("text")).distinct().withColumn("qkey", F.col("text"))
+    genres = {r.id: {g for g in r.genres if g is not None} for r in index.docs.select("id", "genres").collect()}
+    counts = {}
+    for r in multi_match_scores(index, texts, max_expansions=EXPANSIONS).select("qkey", "id").collect():
+        for genre in genres[r.id]:
+            counts.setdefault(r.qkey, Counter())[genre] += 1
+    want = {(text, genre, n, rank) for text, own in counts.items()
+            for rank, (genre, n) in enumerate(sorted(own.items(), key=lambda x: (-x[1], x[0])), 1) if rank <= 100}
+    found = facet_logged_searches(index, log, max_expansions=EXPANSIONS).collect()
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
