@@ -320,22 +320,46 @@ def _logged_terms(index: SearchIndex, search_log: DataFrame, max_expansions: int
     return lists, counted.unionByName(whole)
 
 
-def batch_search(index: SearchIndex, search_log: DataFrame, k: int = TOP_K, max_expansions: int | None = None) -> DataFrame:
-    """Each logged query's ``k`` best films by five-field fuzzy search.
+def result_pages(index: SearchIndex, search_log: DataFrame, k: int = TOP_K, max_expansions: int | None = None) -> DataFrame:
+    """(query_text, rank, id, score): the ``k`` best films of each distinct logged text by five-field fuzzy search.
 
     Every term is scored once, whichever texts it is in, and only documents that can be among the best of a text are
-    scored for the text. Repeated query texts are searched once; their hits are joined back to every query id, with a
-    join that stays balanced for very frequent texts.
+    scored for the text.
     """
     lists, asked = _logged_terms(index, search_log, max_expansions)
     candidates, terms = best_candidates(lists, asked, k)
     parts = candidates.join(terms, ["qkey", "field"]).join(lists, ["field", "query_term", "id"])
     scores = parts.groupBy("qkey", "field", "id").agg(F.sum(F.col("score") * F.col("mult")).alias("score"))
-    top = ranked(_doc_scores(scores), k, part="qkey").select(F.col("qkey").alias("query_text"), "rank", "id", "score")
+    return ranked(_doc_scores(scores), k, part="qkey").select(F.col("qkey").alias("query_text"), "rank", "id", "score")
+
+
+def batch_search(index: SearchIndex, search_log: DataFrame, k: int = TOP_K, max_expansions: int | None = None) -> DataFrame:
+    """Each logged query's ``k`` best films by five-field fuzzy search.
+
+    Repeated query texts are searched once; their hits are joined back to every query id, with a
+    join that stays balanced for very frequent texts.
+    """
+    top = result_pages(index, search_log, k, max_expansions)
     out = lookup_join(search_log.select("query_id", "query_text"), top, "query_text", "query_text", how="inner")
     return out.select("query_id", "rank", "id", "score")
 
 
+def search_changes(old: SearchIndex, new: SearchIndex, search_log: DataFrame, k: int = TOP_K,
+                   max_expansions: int | None = None) -> DataFrame:
+    """How the result pages of the logged texts differ between two indexes.
+
+    (query_text, id, old_rank, new_rank, searches): documents on only one of a text's two pages, or on both at
+    different ranks. ``searches`` counts how often the text was asked. Equal indexes give no rows.
+    """
+    before, after = (
+        written(result_pages(index, search_log, k, max_expansions), "pages").select("query_text", "id", F.col("rank").alias(name))
+        for index, name in ((old, "old_rank"), (new, "new_rank"))
+    )
+    moved = before.join(after, ["query_text", "id"], "full").where(~F.col("old_rank").eqNullSafe(F.col("new_rank")))
+    asked = search_log.groupBy("query_text").agg(F.count(F.lit(1)).alias("searches"))
+    return moved.join(asked, "query_text")
+
+
 @F.pandas_udf(LongType())
 def _common_bits(one: pd.Series, other: pd.Series) -> pd.Series:
     """Number of bits that both bitmaps have set."""

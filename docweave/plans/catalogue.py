@@ -1,10 +1,11 @@
-"""Jobs over the source tables beside the film documents: people's documents and an audit of the sources."""
+"""Jobs over the source tables beside the film documents: people's documents, people entered twice, faulty rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docweave.operators.audit import source_faults
+from docweave.operators.duplicates import duplicate_people as _duplicate_people
 from docweave.operators.people import person_documents
 from docweave.session import use_utc
 from docweave.sources.tables import read_sources
@@ -23,6 +24,13 @@ def audit_sources(spark: SparkSession, base: str) -> DataFrame:
     return source_faults(read_sources(spark, base))
 
 
+def duplicate_people(spark: SparkSession, base: str) -> DataFrame:
+    """People who were probably entered more than once, which splits their credits."""
+    use_utc(spark)
+    s = read_sources(spark, base)
+    return _duplicate_people(s["person"], s["person_film_work"], s["film_work"])
+
+
 PERSON_DOCUMENTS_SQL = """
 WITH credits AS (
     SELECT DISTINCT person_id, film_work_id, role FROM person_film_work

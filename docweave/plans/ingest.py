@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docweave.operators import validation as V
+from docweave.operators.shapes import document_shapes as _document_shapes
 from docweave.plans.load import Deployment
 from docweave.session import checkpoint_root, new_work_dir, use_utc
 from docweave.sources.tables import read_table
@@ -36,6 +37,11 @@ def strict_schema(spark: SparkSession, base: str) -> DataFrame:
     return V.strict_schema(_batches(spark, base))
 
 
+def document_shapes(spark: SparkSession, base: str) -> DataFrame:
+    """Fields and types of the incoming documents per batch, to notice when their sender changes them."""
+    return _document_shapes(_batches(spark, base))
+
+
 def validation_gate(spark: SparkSession, base: str) -> DataFrame:
     batches = _batches(spark, base)
     return V.batch_verdicts(batches, V.line_problems(batches))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from docweave.operators import search as S
 from docweave.operators.search import EXPANSIONS
 from docweave.operators.fuzzy import fuzzy_expand as _fuzzy_expand
+from docweave.operators.phrases import search_phrases as _search_phrases
 from docweave.operators.search_index import SearchIndex
+from docweave.plans.load import full_load
 from docweave.session import use_utc
 from docweave.sources.tables import read_table, table_path
 
@@ -130,3 +132,15 @@ def unanswered_searches(spark: SparkSession, base: str) -> DataFrame:
     """Logged searches without any hit, to show what visitors miss."""
     index = _index(spark, base)
     return S.unanswered_searches(index, read_table(spark, base, "search_log"))
+
+
+def search_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a logged search word for word."""
+    use_utc(spark)
+    return _search_phrases(read_table(spark, base, "movies"), read_table(spark, base, "search_log"))
+
+
+def search_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What visitors would notice if documents built anew from the sources replaced the stored ones."""
+    old, new = _index(spark, base), SearchIndex.of(full_load(spark, base))
+    return S.search_changes(old, new, read_table(spark, base, "search_log"), max_expansions=EXPANSIONS)
