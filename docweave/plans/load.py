@@ -58,6 +58,10 @@ class Deployment:
         """The search index of the target's newest version."""
         return SearchIndex(self.target.read(), index_segments(self.target))
 
+    def upsert(self, docs: DataFrame) -> None:
+        """Insert or replace documents in the target, and in its index if it has one; ``docs`` must be written already."""
+        self.target.upsert(docs, next_segment(self.target, docs) if index_segments(self.target) else None)
+
     def remove(self, ids: DataFrame) -> None:
         """Remove documents from the target, and from its index if it has one; the version records their ids."""
         gone = ids.select("id")
@@ -110,8 +114,7 @@ def run_cycle(spark: SparkSession, base: str, dep: Deployment, lookback_micros:
         return False
     docs = _materialized(st.documents(keys).select(*DOCUMENT_COLUMNS))
     Q.require_valid(docs)
-    parts = next_segment(dep.target, docs) if index_segments(dep.target) else None
-    dep.target.upsert(docs, parts)
+    dep.upsert(docs)
     dep.cursors.save(next_cursors)
     return True
 
