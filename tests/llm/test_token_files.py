@@ -22,6 +22,12 @@ def test_coder_round_trip_of_random_ids():
     assert np.array_equal(one, ids[3 * idcoder.BLOCK_IDS : 4 * idcoder.BLOCK_IDS])
 
 
+def test_repeated_ids_take_less_room_than_a_general_compressor_needs():
+    """Ids as frequent as words of a language, in random order: only their counts can be predicted."""
+    ids = np.random.default_rng(4).zipf(1.2, 200_000) % 50_000
+    assert len(b"".join(idcoder.encode(ids))) < len(zlib.compress(ids.astype("<u2").tobytes()))
+
+
 def test_damaged_block_is_refused():
     data = bytearray(b"".join(idcoder.encode(np.arange(500))))
     data[60] ^= 4
@@ -58,5 +64,13 @@ def test_word_ids_do_not_depend_on_the_way_they_are_found(steady):
     assert sizes.tolist() == [len(some) for some in each]
 
 
+def test_repeated_rows_are_stored_as_often_as_given(spark):
+    rows = [(7, "one two", "x")] * 3 + [(7, "three", "x")]
+    got = token_files.stored_token_ids(spark.createDataFrame(rows, "doc_id long, text string, part string")).collect()
+    assert [r["doc_id"] for r in got] == [7] * 4 and len({r["ids_crc32"] for r in got}) == 2
+    starts = sorted((r["start"], r["n_tokens"]) for r in got)
+    assert all(a + n == b for (a, n), (b, _) in zip(starts, starts[1:]))
+
+
 def test_empty_table(spark):
     assert token_files.stored_token_ids(spark.createDataFrame([], "doc_id long, text string")).collect() == []
