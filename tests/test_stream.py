@@ -139,3 +139,18 @@ def test_rejected_batch_leaves_newer_documents_alone(spark, tmp_path):
     arrive([(6, 3, '{"id": "a", "title": "streamed again"}')])
     run()
     assert titles() == {"a": "streamed again", "b": "first", "c": "edited"}
+
+
+def test_busy_entities_are_not_multiplied_by_their_films(spark, sf0001):
+    """Many events of a genre with many films: work grows with events plus links, not with their product."""
+    root = tempfile.mkdtemp(prefix="docweave-busy-")
+    tables = read_sources(spark, sf0001)
+    top = tables["genre_film_work"].groupBy("genre_id").count().orderBy(F.desc("count")).first()
+    made_up = spark.range(50).select(
+        F.col("id").alias("seq"), F.lit("genre").alias("source"), F.lit(top["genre_id"]).alias("entity_id"),
+        F.timestamp_seconds("id").alias("modified"), F.timestamp_seconds("id").alias("captured_at"),
+    )
+    made_up.write.parquet(f"{root}/change_feed.parquet")
+    found = feeds.rebuild_keys(spark, root, f"{root}/run", tables).collect()
+    assert len(found) > 1 and {r["events"] for r in found} == {50}
+    assert spark.read.parquet(f"{root}/run/log").count() == 50
