@@ -154,3 +154,4 @@ def test_busy_entities_are_not_multiplied_by_their_films(spark, sf0001):
     found = feeds.rebuild_keys(spark, root, f"{root}/run", tables).collect()
     assert len(found) > 1 and {r["events"] for r in found} == {50}
     assert spark.read.parquet(f"{root}/run/log").count() == 50
+    assert feeds.touched_films(made_up.select("source", "entity_id").distinct(), tables).count() == len(found)
