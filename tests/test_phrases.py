@@ -52,3 +52,13 @@ def test_logged_phrases_match_plain_python(spark, request, folder):
                 want[text, doc, field] += sum(all(held.get(p + at - base_at) == t for at, t in terms) for p in held)
     got = {(r["query_text"], r["id"], r["field"]): r["occurrences"] for r in search.search_phrases(spark, base).collect()}
     assert got == {key: n for key, n in want.items() if n}
+
+
+def test_common_words_that_rarely_meet_cost_little(spark):
+    """Every document holds all words, but few hold them as neighbours: only those places are looked at."""
+    docs = _movies(spark, *((str(i), "king ship king" if i else "king ship", ["king", "ship"] * 20) for i in range(30)))
+    texts = spark.createDataFrame([("ship king",)], "query_text string")
+    found = search_phrases(docs, texts)
+    assert found.count() == 29
+    places = next(f for f in found.inputFiles() if "/places-" in f).rsplit("/", 1)[0]
+    assert spark.read.parquet(places).count() == 29
