@@ -44,13 +44,13 @@ def _idf(n: Column, df: Column) -> Column:
     return F.log(1.0 + (n - df + 0.5) / (df + 0.5))
 
 
-def analyze_queries(queries: DataFrame, key: str, text: str, balanced: bool = True) -> DataFrame:
+def analyze_queries(queries: DataFrame, key: str, text: str) -> DataFrame:
     """(key, qpos, query_term): each query text through the document analysis chain."""
     vals = queries.select(
         F.col(key).alias("id"), F.lit("query").alias("field"), F.lit(0).alias("element"),
         F.col(text).alias("value"),
     ).where(F.col("value").isNotNull())
-    terms = A.analyze_tokens(A.tokenize(vals), balanced)
+    terms = A.analyze_tokens(A.tokenize(vals))
     return terms.select(F.col("id").alias(key), F.col("position").alias("qpos"), F.col("term").alias("query_term"))
 
 
@@ -66,7 +66,7 @@ def materialized_terms(qterms: DataFrame) -> DataFrame:
 
 def query_terms(spark: SparkSession, text: str) -> DataFrame:
     """Analyzed terms of one query text (a handful of rows, broadcast where joined)."""
-    return F.broadcast(materialized_terms(analyze_queries(single_query(spark, text), "qkey", "text", balanced=False)))
+    return F.broadcast(materialized_terms(analyze_queries(single_query(spark, text), "qkey", "text")))
 
 
 def term_scores(index: SearchIndex, fields, qterms: DataFrame, fuzzy: bool = False,
@@ -132,14 +132,14 @@ def _doc_scores(scores: DataFrame) -> DataFrame:
 
 
 def multi_match_scores(index: SearchIndex, queries: DataFrame, key: str = "qkey", text: str = "text",
-                       balanced: bool = True, max_expansions: int | None = None) -> DataFrame:
+                       max_expansions: int | None = None) -> DataFrame:
     """(qkey, id, score): best field score over the five fuzzy fields, for many queries.
 
     Near spellings are found once against the four text fields' combined
     vocabulary, then capped per field if asked, and the four fields are scored in one
     plan.
     """
-    qterms = materialized_terms(analyze_queries(queries, key, text, balanced=balanced).withColumnRenamed(key, "qkey"))
+    qterms = materialized_terms(analyze_queries(queries, key, text).withColumnRenamed(key, "qkey"))
     text_scores = fields_scores(index, MULTI_MATCH_TEXT_FIELDS, qterms, fuzzy=True, max_expansions=max_expansions)
     genre_scores = field_scores(index, MULTI_MATCH_KEYWORD_FIELD, _raw_terms(queries, key, text),
                                 fuzzy=True, keyword=True, blend_df=False)
@@ -224,7 +224,7 @@ def bool_must(clauses: list[DataFrame]) -> DataFrame:
 def search_all_fields(index: SearchIndex, text: str) -> DataFrame:
     """Free-text search: analyzed top-level fields by BM25, keyword fields by whole value."""
     q = single_query(index.spark, text)
-    qterms = F.broadcast(materialized_terms(analyze_queries(q, "qkey", "text", balanced=False)))
+    qterms = F.broadcast(materialized_terms(analyze_queries(q, "qkey", "text")))
     analyzed = fields_scores(index, ALL_FIELDS_ANALYZED, qterms)
     raw = F.broadcast(_raw_terms(q, "qkey", "text"))
     whole = fields_scores(index, ALL_FIELDS_KEYWORD, raw, keyword=True)

@@ -13,6 +13,7 @@ document once. After ``MAX_SEGMENTS`` the next write merges all of them into one
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +26,7 @@ from docweave.sinks.target import DocumentTarget, write_parts
 ENTRIES, TERMS, FIELDS, REPLACED = "index_entries", "index_terms", "index_fields", "index_replaced"
 ENTRY = (
     "field string, term string, id string, unit int, tf long, held array<struct<element: int, tf: int>>, length long, "
-    "folder int"
+    "first boolean, folder int"
 )
 FOLDERS = 32
 MAX_SEGMENTS = 8
@@ -37,14 +38,15 @@ def folder_of(term: Column) -> Column:
 
 
 def index_entries(docs: DataFrame) -> DataFrame:
-    """One row per field, term, document and unit: ``tf``, the unit's ``length``, and ``held`` (tf per list element)."""
+    """One row per field, term, document and unit: ``tf``, the unit's ``length``, ``held`` (tf per list element), and
+    ``first``, which is true for one entry of each unit."""
     unit = F.when(A.is_element_unit(F.col("field")), F.col("element")).otherwise(F.lit(-1))
-    # All further groups lie within one document, so this is the only shuffle.
-    postings = A.build_postings(docs).repartition("id").withColumn("unit", unit)
-    entries = postings.groupBy("field", "term", "id", "unit").agg(
+    # Postings come partitioned by document, and all further groups lie within one, so nothing is shuffled here.
+    entries = A.build_postings(docs).withColumn("unit", unit).groupBy("field", "term", "id", "unit").agg(
         F.sum("tf").alias("tf"), F.collect_list(F.struct("element", "tf")).alias("held")
     )
-    return entries.withColumn("length", F.sum("tf").over(Window.partitionBy("field", "id", "unit")))
+    whole = Window.partitionBy("field", "id", "unit")
+    return entries.withColumns({"length": F.sum("tf").over(whole), "first": F.col("term") == F.min("term").over(whole)})
 
 
 def _term_counts(entries: DataFrame, sign: int = 1) -> DataFrame:
@@ -52,8 +54,7 @@ def _term_counts(entries: DataFrame, sign: int = 1) -> DataFrame:
 
 
 def _field_counts(entries: DataFrame, sign: int = 1) -> DataFrame:
-    units = F.count_distinct("id", "unit")
-    return entries.groupBy("field").agg((units * sign).alias("units"), (F.sum("tf") * sign).alias("length"))
+    return entries.groupBy("field").agg((F.count_if("first") * sign).alias("units"), (F.sum("tf") * sign).alias("length"))
 
 
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:
@@ -61,15 +62,19 @@ def _summed(counts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _laid_out(entries: DataFrame) -> DataFrame:
-    placed = entries.withColumn("folder", folder_of(F.col("term")))
-    # Rebalancing splits the folder of a very frequent term over several files.
-    return placed.hint("rebalance", "folder").sortWithinPartitions("folder", "field", "term")
+    """Entries by folder and term, in the tasks that hold them: each writes its own documents' part of every folder."""
+    return entries.withColumn("folder", folder_of(F.col("term"))).sortWithinPartitions("folder", "field", "term")
 
 
-def whole_index(docs: DataFrame) -> dict[str, DataFrame]:
-    """The tables of an index of all ``docs``."""
-    entries = written(index_entries(docs), "entries")
-    return {ENTRIES: _laid_out(entries), TERMS: _term_counts(entries), FIELDS: _field_counts(entries)}
+def whole_index(docs: DataFrame) -> dict[str, DataFrame | Callable[[str], DataFrame]]:
+    """The tables of an index of all ``docs``; the counts are taken from the entries once these are written."""
+    def stored(folder: str) -> DataFrame:
+        return docs.sparkSession.read.schema(ENTRY).parquet(f"{folder}/{ENTRIES}")
+
+    return {
+        ENTRIES: _laid_out(index_entries(docs)), TERMS: lambda folder: _term_counts(stored(folder)),
+        FIELDS: lambda folder: _field_counts(stored(folder)),
+    }
 
 
 class SearchIndex:
@@ -89,9 +94,7 @@ class SearchIndex:
     def of(cls, docs: DataFrame) -> "SearchIndex":
         """A fresh index of all ``docs``."""
         folder = new_work_dir(docs.sparkSession, "search-index")
-        write_parts(folder, {ENTRIES: _laid_out(index_entries(docs))})
-        entries = docs.sparkSession.read.schema(ENTRY).parquet(f"{folder}/{ENTRIES}")
-        write_parts(folder, {TERMS: _term_counts(entries), FIELDS: _field_counts(entries)})
+        write_parts(folder, whole_index(docs))
         return cls(docs, [folder])
 
     def _all(self, name: str) -> DataFrame:

@@ -17,6 +17,7 @@ that a version rewrites only the buckets it changes.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,13 @@ BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
 
 
-def write_parts(base: str, parts: dict[str, DataFrame] | None) -> None:
-    """Write named parts below ``base``; one with a column ``folder`` gets a folder for each of its values."""
+def write_parts(base: str, parts: dict[str, DataFrame | Callable[[str], DataFrame]] | None) -> None:
+    """Write named parts below ``base``; one with a column ``folder`` gets a folder for each of its values.
+
+    A part may be a function of ``base`` that reads the parts written before it.
+    """
     for name, part in (parts or {}).items():
+        part = part(base) if callable(part) else part
         writer = part.write.partitionBy("folder") if "folder" in part.columns else part.write
         writer.mode("errorifexists").parquet(f"{base}/{name}")
 

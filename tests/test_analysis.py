@@ -11,6 +11,8 @@ from docweave.functions.porter import porter_stem
 from docweave.functions.russian import russian_stem
 from docweave.functions.text import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS, TOKEN_PATTERN
 from docweave.operators import analysis as A
+from docweave.operators.search_index import index_entries
+from docweave.sources.tables import read_table
 from docweave.plans import text
 
 WORD = regex.compile(TOKEN_PATTERN)
@@ -156,3 +158,11 @@ def test_russian_examples(word, stem):
 def test_chain_order_keeps_possessive_apostrophe():
     assert py_term("captain's") == "captain'"
     assert py_term("the") is None and py_term("и") is None
+
+
+def test_only_whole_documents_are_shuffled(spark, sf0001):
+    """Analysis stays in the task that read a document; indexing deals documents by id once and no single posting."""
+    docs = read_table(spark, sf0001, "movies")
+    exchanges = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    assert exchanges(A.analyze_fields(docs)) == 0
+    assert exchanges(index_entries(docs)) == 1
