@@ -187,7 +187,7 @@ def fuzzy_match(index: SearchIndex, field: str, text: str, max_expansions: int |
 
 
 def multi_match(index: SearchIndex, text: str, max_expansions: int | None = None) -> DataFrame:
-    scores = multi_match_scores(index, single_query(index.spark, text), balanced=False, max_expansions=max_expansions)
+    scores = multi_match_scores(index, single_query(index.spark, text), max_expansions=max_expansions)
     return scores.select("id", "score")
 
 
