@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.functions.columns import names_of, person_struct, sorted_nulls_last
-from docweave.operators.joins import lookup_join
+from docweave.operators.joins import hot_keys, lookup_join
 from docweave.schemas import DOCUMENT_COLUMNS, ROLE_LISTS
 
 DOCUMENT_ROLES = tuple(role for role, _ in ROLE_LISTS)
+# Share of the films below which their links are picked out before they are joined to genres and people.
+FEW_FILMS = 0.5
 
 
 def project_document(film: DataFrame) -> DataFrame:
@@ -38,14 +40,14 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return df.join(k, df[on] == k["__key"], "left_semi")
 
 
-def _linked_genres(gfw: DataFrame, genre: DataFrame) -> DataFrame:
+def _linked_genres(gfw: DataFrame, genre: DataFrame, hot: list | None = None) -> DataFrame:
     return lookup_join(
         gfw, genre.select("id", F.col("name").alias("genre_name"), F.col("modified").alias("genre_modified")),
-        "genre_id", "id",
+        "genre_id", "id", hot=hot,
     )
 
 
-def _linked_people(pfw: DataFrame, person: DataFrame) -> DataFrame:
+def _linked_people(pfw: DataFrame, person: DataFrame, hot: list | None = None) -> DataFrame:
     return lookup_join(
         pfw,
         person.select(
@@ -55,6 +57,7 @@ def _linked_people(pfw: DataFrame, person: DataFrame) -> DataFrame:
         ),
         "person_id",
         "pid",
+        hot=hot,
     )
 
 
@@ -91,9 +94,9 @@ def group_by_film(film: DataFrame, gfw: DataFrame, pfw: DataFrame) -> DataFrame:
     )
 
 
-def genre_lists(gfw: DataFrame, genre: DataFrame) -> DataFrame:
+def genre_lists(gfw: DataFrame, genre: DataFrame, hot: list | None = None) -> DataFrame:
     """Per linked film: sorted distinct genre names (dangling NULL last) and newest genre change."""
-    return lists_of_genres(_linked_genres(gfw, genre), ["film_work_id"])
+    return lists_of_genres(_linked_genres(gfw, genre, hot), ["film_work_id"])
 
 
 def lists_of_genres(named: DataFrame, by: list[str]) -> DataFrame:
@@ -109,14 +112,15 @@ def lists_of_genres(named: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def people_lists(pfw: DataFrame, person: DataFrame, roles=DOCUMENT_ROLES, with_modified: bool = True) -> DataFrame:
+def people_lists(pfw: DataFrame, person: DataFrame, roles=DOCUMENT_ROLES, with_modified: bool = True,
+                 hot: list | None = None) -> DataFrame:
     """Per linked film: distinct {id, name} per role, sorted by id with NULL last.
 
     Roles match exactly; other roles only feed ``person_modified``, the newest
     change among all linked people. A role without links gives NULL.
     """
     links = pfw if with_modified else pfw.where(F.col("role").isin(list(roles)))
-    return lists_of_people(_linked_people(links, person), ["film_work_id"], roles, with_modified)
+    return lists_of_people(_linked_people(links, person, hot), ["film_work_id"], roles, with_modified)
 
 
 def lists_of_people(named: DataFrame, by: list[str], roles=DOCUMENT_ROLES, with_modified: bool = False) -> DataFrame:
@@ -186,13 +190,19 @@ def build_documents(film, gfw, genre, pfw, person, keys: DataFrame | None = None
     A rebuilt film always gets all its current links: the bridges are limited
     by film key, never by the changed dimension. With ``with_change_times`` the
     result also carries ``modified``, ``genre_modified`` and ``person_modified``.
+    ``keys`` are read several times, so they should be stored or cheap to compute.
     """
+    # Found in the whole tables: among the links of some films, each search for hot keys would join them once more.
+    hot_genres, hot_people = hot_keys(gfw, "genre_id"), hot_keys(pfw, "person_id")
     if keys is not None:
+        few = keys.count() < FEW_FILMS * film.count()
         film = restrict_to_keys(film, keys, "id")
-        gfw = restrict_to_keys(gfw, keys, "film_work_id")
-        pfw = restrict_to_keys(pfw, keys, "film_work_id")
-    g = genre_lists(gfw, genre)
-    p = people_lists(pfw, person, with_modified=with_change_times)
+        # The join with the films below drops all other links anyway; to drop them first pays only for few films.
+        if few:
+            gfw = restrict_to_keys(gfw, keys, "film_work_id")
+            pfw = restrict_to_keys(pfw, keys, "film_work_id")
+    g = genre_lists(gfw, genre, hot_genres)
+    p = people_lists(pfw, person, with_modified=with_change_times, hot=hot_people)
     base = film.select("id", "title", "description", F.col("rating").alias("imdb_rating"), "modified")
     out = base.join(g, base["id"] == g["film_work_id"], "left").drop("film_work_id")
     out = out.join(p, out["id"] == p["film_work_id"], "left").drop("film_work_id")

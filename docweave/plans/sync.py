@@ -11,7 +11,7 @@ from docweave.operators import history as H
 from docweave.operators import incremental as I
 from docweave.operators.ordering import global_rank
 from docweave.schemas import DOCUMENT_COLUMNS
-from docweave.session import use_utc
+from docweave.session import use_utc, written
 from docweave.sources.tables import read_sources, read_table
 
 
@@ -113,7 +113,7 @@ def refresh_changed_films(spark: SparkSession, base: str) -> DataFrame:
 def refresh_by_genre(spark: SparkSession, base: str) -> DataFrame:
     """Full documents of films linked to a genre changed since the genre cursor."""
     st = CatalogState(spark, base)
-    keys = st.affected().where(F.col("source") == "genre").select("id")
+    keys = written(st.affected().where(F.col("source") == "genre").select("id"), "keys")
     docs = st.documents(keys, with_change_times=True)
     return docs.select(*DOCUMENT_COLUMNS, F.col("genre_modified").alias("changed_at"))
 
@@ -121,7 +121,7 @@ def refresh_by_genre(spark: SparkSession, base: str) -> DataFrame:
 def refresh_by_person(spark: SparkSession, base: str) -> DataFrame:
     """Full documents of films linked in any role to a person changed since the person cursor."""
     st = CatalogState(spark, base)
-    keys = st.affected().where(F.col("source") == "person").select("id")
+    keys = written(st.affected().where(F.col("source") == "person").select("id"), "keys")
     docs = st.documents(keys, with_change_times=True)
     return docs.select(*DOCUMENT_COLUMNS, F.col("person_modified").alias("changed_at"))
 
