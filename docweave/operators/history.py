@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docweave.functions.columns import names_of
 from docweave.operators.documents import DOCUMENT_ROLES, document_fields, lists_of_genres, lists_of_people
-from docweave.operators.joins import lookup_join
+from docweave.operators.joins import hot_keys, lookup_join
 from docweave.operators.quality import differing_fields
-from docweave.schemas import DOCUMENT_COLUMNS
+from docweave.schemas import DOCUMENT_COLUMNS, NAMES_LISTS, PEOPLE_LISTS
 from docweave.session import written
 
 # The time before the first write, and the time after the last.
@@ -28,11 +29,12 @@ def periods(rows: DataFrame, writes: DataFrame, key: list[str]) -> DataFrame:
     ``rows`` holds the state before all writes; ``writes`` has its columns, ``op``, ``write_seq`` and
     ``committed_at``. ``news`` marks states that differ from the one before.
     """
-    first = rows.distinct().select("*", F.lit(True).alias("alive"), F.lit(START).cast("long").alias("since"), F.lit(None).cast("timestamp").alias("committed_at"))
+    first = rows.select("*", F.lit(True).alias("alive"), F.lit(START).cast("long").alias("since"), F.lit(None).cast("timestamp").alias("committed_at"))
     later = writes.select(*rows.columns, (F.col("op") == "upsert").alias("alive"), F.col("write_seq").alias("since"), "committed_at")
     order = Window.partitionBy(*key).orderBy("since")
     state = F.when(F.col("alive"), F.struct(*rows.columns))
-    states = first.unionByName(later).withColumn("until", F.coalesce(F.lead("since").over(order), F.lit(END)))
+    # Dealt by key once; both the removal of repeated rows and the windows find all they need in one place then.
+    states = first.unionByName(later).repartition(*key).distinct().withColumn("until", F.coalesce(F.lead("since").over(order), F.lit(END)))
     return states.withColumn("news", (F.col("since") > START) & ~state.eqNullSafe(F.lag(state).over(order)))
 
 
@@ -55,11 +57,18 @@ def _named(moments: DataFrame, links: DataFrame, names: DataFrame, ref: str) ->
     """The links valid at each moment, with ``found``: the name's state then, NULL where there is none."""
     held = moments.select(F.col("id").alias("film_work_id"), "write_seq").join(links, "film_work_id").where(_valid())
     states = names.where("alive").groupBy(F.col("id").alias("known")).agg(F.collect_list(F.struct("since", "until", "name")).alias("states"))
-    held = lookup_join(held.select(*(c for c in held.columns if c not in ("since", "until", "committed_at"))), states, ref, "known")
+    held = lookup_join(held.select(*(c for c in held.columns if c not in ("since", "until", "committed_at"))), states, ref, "known", hot=hot_keys(links, ref))
     then = F.filter("states", lambda s: (s["since"] <= F.col("write_seq")) & (F.col("write_seq") < s["until"]))
     return held.withColumn("found", F.get(then, F.lit(0))).withColumnRenamed("film_work_id", "id")
 
 
+def _with_names(document: str) -> Column:
+    """The whole document from one without names lists."""
+    lists = dict(zip(NAMES_LISTS, PEOPLE_LISTS))
+    fields = (names_of(F.col(f"{document}.{lists[c]}")).alias(c) if c in lists else F.col(f"{document}.{c}") for c in DOCUMENT_COLUMNS)
+    return F.when(F.col(document).isNotNull(), F.struct(*fields))
+
+
 def document_changes(tables: dict[str, DataFrame], writes: DataFrame) -> DataFrame:
     """``id``, ``write_seq``, ``committed_at``, ``change`` and ``fields`` for every write that changed a document.
 
@@ -72,14 +81,15 @@ def document_changes(tables: dict[str, DataFrame], writes: DataFrame) -> DataFra
         own = writes.where(F.col("table_name") == table).select("op", "write_seq", "committed_at", *(F.col(c).alias(n) for n, c in columns.items()))
         return tables[table].select(*columns), own
 
-    films = periods(*of("film_work", id="id", title="title", description="description", rating="rating"), ["id"])
-    genre_links = periods(*of("genre_film_work", film_work_id="id", genre_id="ref_id"), ["film_work_id", "genre_id"])
+    # Each is read several times below, and stored rows take far less room than shuffled ones.
+    films = written(periods(*of("film_work", id="id", title="title", description="description", rating="rating"), ["id"]), "periods")
+    genre_links = written(periods(*of("genre_film_work", film_work_id="id", genre_id="ref_id"), ["film_work_id", "genre_id"]), "periods")
     rows, changes = of("person_film_work", film_work_id="id", person_id="ref_id", role="role")
     shown = F.col("role").isin(list(DOCUMENT_ROLES))
-    person_links = periods(rows.where(shown), changes.where(shown), ["film_work_id", "person_id", "role"])
+    person_links = written(periods(rows.where(shown), changes.where(shown), ["film_work_id", "person_id", "role"]), "periods")
     genres = periods(*of("genre", id="id", name="name"), ["id"])
     rows, changes = of("person", id="id", full_name="name")
-    people = periods(rows.withColumnRenamed("full_name", "name"), changes.withColumnRenamed("full_name", "name"), ["id"])
+    people = written(periods(rows.withColumnRenamed("full_name", "name"), changes.withColumnRenamed("full_name", "name"), ["id"]), "periods")
 
     events = [
         _events(films, "id"), _events(genre_links, "film_work_id"), _events(person_links, "film_work_id"),
@@ -96,10 +106,12 @@ def document_changes(tables: dict[str, DataFrame], writes: DataFrame) -> DataFra
         *moment, "role", F.when(F.col("found").isNotNull(), F.col("person_id")).alias("pid"), F.col("found.name").alias("person_name")), moment)
     valid = moments.select(*moment).join(films.drop("committed_at"), "id").where(_valid()).withColumnRenamed("rating", "imdb_rating")
     documents = valid.join(genre_lists, moment, "left").join(people_lists, moment, "left").select("write_seq", *document_fields())
-    documents = documents.select(*moment, F.struct(*DOCUMENT_COLUMNS).alias("after"))
+    # The names lists repeat the people lists, so they are added only after the documents of a film have met.
+    documents = documents.select(*moment, F.struct(*(c for c in DOCUMENT_COLUMNS if c not in NAMES_LISTS)).alias("after"))
 
     order = Window.partitionBy("id").orderBy("write_seq")
     compared = moments.join(documents, moment, "left").withColumn("before", F.lag("after").over(order)).where(F.col("write_seq") > START)
+    compared = compared.withColumns({"before": _with_names("before"), "after": _with_names("after")})
     both = F.col("before").isNotNull() & F.col("after").isNotNull()
     change = F.when(both, "changed").when(F.col("after").isNotNull(), "created").when(F.col("before").isNotNull(), "deleted")
     fields = F.when(both, differing_fields("before", "after")).otherwise(F.array().cast("array<string>"))

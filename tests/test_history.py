@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from docweave.operators.history import document_changes as changes_of
+from docweave.operators.history import START, document_changes as changes_of, periods
 from docweave.plans.sync import document_changes
 from docweave.schemas import DOCUMENT_COLUMNS, SOURCE_SCHEMAS, SOURCE_WRITES
 
@@ -102,3 +102,11 @@ def test_film_and_person_come_back(spark):
     assert found == replay(tables, writes)
     assert [found["f", i][0] for i in (0, 1, 3, 4, 5)] == ["changed", "deleted", "created", "changed", "changed"] and len(found) == 5
     assert changes_of(made, spark.createDataFrame([], SOURCE_WRITES)).count() == 0
+
+
+def test_periods_take_one_shuffle(spark):
+    rows = spark.createDataFrame([("f", "g"), ("f", "g")], "film_work_id string, genre_id string")
+    writes = spark.createDataFrame([("delete", 1, None, "f", "g")], "op string, write_seq long, committed_at timestamp, film_work_id string, genre_id string")
+    states = periods(rows, writes, ["film_work_id", "genre_id"])
+    assert states._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.since, r.alive) for r in states.collect()) == [(START, True), (1, False)]
