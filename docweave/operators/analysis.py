@@ -33,7 +33,6 @@ from docweave.functions.text import (
     tokens_of,
 )
 from docweave.schemas import NAMES_LISTS, PEOPLE_LISTS
-from docweave.session import written
 
 SCALAR_TEXT_FIELDS = ("title", "description")
 TOKENIZED_FIELDS = SCALAR_TEXT_FIELDS + NAMES_LISTS
@@ -41,6 +40,7 @@ NESTED_NAME_FIELDS = tuple(f"{p}.name" for p in PEOPLE_LISTS)
 ANALYZED_FIELDS = TOKENIZED_FIELDS + NESTED_NAME_FIELDS
 NESTED_ID_FIELDS = tuple(f"{p}.id" for p in PEOPLE_LISTS)
 KEYWORD_FIELDS = ("id", "genres", "title.raw") + NESTED_ID_FIELDS
+INDEXED_FIELDS = ANALYZED_FIELDS + KEYWORD_FIELDS
 # Documents whose postings one task counts and sorts at a time.
 DOCS_PER_TASK = 10_000
 POSTINGS_COLUMNS = ("field", "term", "id", "element", "tf")
@@ -175,11 +175,15 @@ def field_terms(docs: DataFrame, fields) -> DataFrame:
     return docs.select("id", F.inline(tokens)).select("id", "field", "element", terms_udf("tokens").alias("terms"))
 
 
-def _flat(values: Column, parts_of) -> Column:
-    """Array of (field, element, term) over the parts of every non-NULL value."""
-    held = F.filter(values, lambda v: v["value"].isNotNull())
-    return F.flatten(F.transform(held, lambda v: F.transform(parts_of(v["value"]), lambda part: F.struct(
-        v["field"].alias("field"), v["element"].alias("element"), part.alias("term")))))
+def _parts(fields: tuple[str, ...], parts_of) -> Column:
+    """Array of (field, element, term) over the parts of every non-NULL value; ``field`` is a place in INDEXED_FIELDS."""
+    def numbered(field: str) -> Column:
+        held = F.filter(_value_entries(field), lambda v: v["value"].isNotNull())
+        place = F.lit(INDEXED_FIELDS.index(field)).cast("tinyint")
+        return F.flatten(F.transform(held, lambda v: F.transform(parts_of(v["value"]), lambda part: F.struct(
+            place.alias("field"), v["element"].alias("element"), part.alias("term")))))
+
+    return F.concat(F.array().cast("array<struct<field:tinyint,element:int,term:string>>"), *map(numbered, fields))
 
 
 def _kept_tokens(value: Column) -> Column:
@@ -190,23 +194,29 @@ def build_postings(docs: DataFrame, fields=None) -> DataFrame:
     """The inverted index: analyzed text postings plus whole-value keyword postings.
 
     ``fields`` limits the index to some fields; only their columns are read. Terms stay packed per document until
-    the documents are dealt by id, so only documents are shuffled, never single postings. The result is partitioned
-    by id.
+    the documents are dealt by id, so only documents are shuffled, never single postings. They are packed as plain
+    arrays that number the fields, since names and structs would outweigh the terms. The result is partitioned by id.
     """
-    fields = tuple(fields) if fields is not None else ANALYZED_FIELDS + KEYWORD_FIELDS
-    unknown = set(fields) - set(ANALYZED_FIELDS) - set(KEYWORD_FIELDS)
+    fields = tuple(fields) if fields is not None else INDEXED_FIELDS
+    unknown = set(fields) - set(INDEXED_FIELDS)
     if unknown:
         raise ValueError(f"not an indexed field: {sorted(unknown)}")
-    none = F.array().cast("array<struct<field:string,element:int,value:string>>")
-    analyzed = F.concat(none, *(_value_entries(f) for f in fields if f in ANALYZED_FIELDS))
-    keyword = F.concat(none, *(_value_entries(f) for f in fields if f in KEYWORD_FIELDS))
-    packed = docs.select("id", _flat(analyzed, _kept_tokens).alias("tokens"), _flat(keyword, F.array).alias("whole"))
-    packed = written(packed.select("id", "tokens.field", "tokens.element", terms_udf("tokens.term").alias("term"), "whole"), "terms")
-    dealt = packed.repartition(1 + packed.count() // DOCS_PER_TASK, "id")
-    held = F.concat(F.arrays_zip("field", "element", "term"), F.col("whole"))
-    rows = dealt.select("id", F.inline(held).alias("field", "element", "term")).where(F.col("term").isNotNull())
-    counts = rows.groupBy("field", "term", "id", "element").agg(F.count(F.lit(1)).cast("int").alias("tf"))
-    return counts.select(*POSTINGS_COLUMNS)
+    tokens = _parts(tuple(f for f in fields if f in ANALYZED_FIELDS), _kept_tokens)
+    whole = _parts(tuple(f for f in fields if f in KEYWORD_FIELDS), F.array)
+    both = docs.select("id", tokens.alias("tokens"), whole.alias("whole"))
+    packed = both.select(
+        "id", F.concat("tokens.field", "whole.field").alias("field"), F.concat("tokens.element", "whole.element").alias("element"),
+        F.concat(terms_udf("tokens.term"), "whole.term").alias("term"))
+    dealt = packed.repartition(tasks_for(docs), "id")
+    rows = dealt.select("id", F.inline(F.arrays_zip("field", "element", "term")).alias("place", "element", "term"))
+    counts = rows.where(F.col("term").isNotNull()).groupBy("place", "term", "id", "element").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+    names = F.array(*map(F.lit, INDEXED_FIELDS))
+    return counts.withColumn("field", names[F.col("place")]).select(*POSTINGS_COLUMNS)
+
+
+def tasks_for(docs: DataFrame) -> int:
+    """How many tasks the postings of some documents are spread over."""
+    return 1 + docs.count() // DOCS_PER_TASK
 
 
 def _unit(df: DataFrame) -> Column:

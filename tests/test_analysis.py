@@ -14,6 +14,7 @@ from docweave.operators import analysis as A
 from docweave.operators.search_index import index_entries
 from docweave.sources.tables import read_table
 from docweave.plans import text
+from tests.util import stored_folders
 
 WORD = regex.compile(TOKEN_PATTERN)
 
@@ -166,3 +167,9 @@ def test_only_whole_documents_are_shuffled(spark, sf0001):
     exchanges = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange")
     assert exchanges(A.analyze_fields(docs)) == 0
     assert exchanges(index_entries(docs)) == 1
+
+
+def test_postings_leave_no_copy_of_the_terms(spark, sf0001):
+    before = stored_folders(spark)
+    A.build_postings(spark.read.parquet(f"{sf0001}/movies.parquet")).count()
+    assert stored_folders(spark) == before

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from pathlib import Path
 
 import duckdb
 
+from docweave.session import checkpoint_root
+
 TABLES = [
     "film_work", "genre", "person", "genre_film_work", "person_film_work",
     "sync_state", "change_feed", "doc_batches", "movies", "search_log",
@@ -58,3 +61,8 @@ def assert_same(df, con, sql, digits=9):
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+def stored_folders(spark) -> set[Path]:
+    """The folders that jobs have left below the session's checkpoint folder so far."""
+    return set(Path(checkpoint_root(spark).removeprefix("file:")).iterdir())
