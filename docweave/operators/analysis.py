@@ -250,12 +250,14 @@ def store_postings(postings: DataFrame, path: str, num_partitions: int | None =
     """Write postings range-partitioned and sorted by field and term.
 
     Sorted files carry tight min/max statistics per row group, so a lookup of a
-    few terms reads only the row groups that can hold them.
+    few terms reads only the row groups that can hold them. The postings of a very common
+    term are split by document. A task sorts its range, so ``num_partitions`` should grow
+    with the documents; see :func:`tasks_for`.
     """
     spark = postings.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        postings.repartitionByRange(n, "field", "term")
+        postings.repartitionByRange(n, "field", "term", "id")
         .sortWithinPartitions("field", "term", "id", "element")
         .write.mode("errorifexists")
         .parquet(path)

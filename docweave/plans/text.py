@@ -48,8 +48,8 @@ def analyze_fields(spark: SparkSession, base: str) -> DataFrame:
 
 def build_postings(spark: SparkSession, base: str) -> DataFrame:
     """Build the postings of the stored documents, store them sorted by field and term, and read them back."""
-    path = new_work_dir(spark, "postings")
-    A.store_postings(A.build_postings(_docs(spark, base)), path)
+    path, docs = new_work_dir(spark, "postings"), _docs(spark, base)
+    A.store_postings(A.build_postings(docs), path, A.tasks_for(docs))
     return spark.read.parquet(path)
 
 

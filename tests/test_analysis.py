@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from docweave.functions.porter import porter_stem
 from docweave.functions.russian import russian_stem
@@ -169,6 +170,15 @@ def test_only_whole_documents_are_shuffled(spark, sf0001):
     assert exchanges(index_entries(docs)) == 1
 
 
+def test_a_common_term_is_stored_in_several_ranges(spark, tmp_path):
+    rows = spark.range(2_000).selectExpr(
+        "'genres' AS field", "'Drama' AS term", "cast(id AS string) AS id", "0 AS element", "1 AS tf")
+    A.store_postings(rows, str(tmp_path / "postings"), 4)
+    stored = spark.read.parquet(str(tmp_path / "postings"))
+    assert stored.count() == 2_000
+    assert stored.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_postings_leave_no_copy_of_the_terms(spark, sf0001):
     before = stored_folders(spark)
     A.build_postings(spark.read.parquet(f"{sf0001}/movies.parquet")).count()
