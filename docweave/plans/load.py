@@ -7,9 +7,9 @@ checkpoint folder whose target is the stored index (``movies``) and whose
 cursors are the saved ``sync_state``, run one job against it, and return the
 committed result.
 
-Order of a cycle: build the documents, checkpoint them (so validating and
-writing read the same rows and a lost executor does not rebuild them),
-validate, write the target version, and only then save the new cursors. A
+Order of a cycle: build the documents, store them in a work folder (so
+validating and writing read the same rows and a lost executor does not rebuild
+them), validate, write the target version, and only then save the new cursors. A
 full load writes its documents once and validates them as written; the
 version is committed only when they pass. A
 stop between the two writes leaves the old cursors, and the rerun rebuilds
@@ -25,7 +25,7 @@ from docweave.operators.search import EXPANSIONS, batch_search
 from docweave.operators.search_index import SearchIndex, index_segments, next_segment, whole_index
 from docweave.plans.sync import CatalogState
 from docweave.schemas import DOCUMENT, DOCUMENT_COLUMNS
-from docweave.session import checkpoint_root, new_work_dir, use_utc
+from docweave.session import new_work_dir, use_utc, written
 from docweave.sinks.target import CursorStore, DocumentTarget
 from docweave.sources.tables import read_table
 
@@ -73,17 +73,6 @@ class Deployment:
         return self.cursors.read() if self.cursors.exists() else None
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """Rows written once to the shared checkpoint folder, lineage cut.
-
-    Used for the rebuild keys (read by every branch of the document build,
-    which would otherwise rescan the bridge tables for each) and for the
-    documents of an upsert, whose buckets are read before they are written.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def full_load(spark: SparkSession, base: str, dep: Deployment | None = None) -> DataFrame:
     """Build every film's document, validate, replace the target wholly, then save all cursors."""
     use_utc(spark)
@@ -106,13 +95,13 @@ def run_cycle(spark: SparkSession, base: str, dep: Deployment, lookback_micros:
     """
     st = CatalogState(spark, base, lookback_micros, sync_state=dep.saved_cursors())
     next_cursors = st.fix_upper_bounds()
-    keys = _materialized(st.rebuild_set().select("id"))
+    keys = written(st.rebuild_set().select("id"), "keys")
     if keys.isEmpty():
         # Changed rows that no film uses are done with as well.
         if {s: m for s, m in st.upper.items()} != {s: m for s, m in st.cursors.items() if m is not None}:
             dep.cursors.save(next_cursors)
         return False
-    docs = _materialized(st.documents(keys).select(*DOCUMENT_COLUMNS))
+    docs = written(st.documents(keys).select(*DOCUMENT_COLUMNS), "documents")
     Q.require_valid(docs)
     dep.upsert(docs)
     dep.cursors.save(next_cursors)
@@ -158,8 +147,8 @@ def upsert_documents(spark: SparkSession, base: str) -> DataFrame:
     """The target after upserting the documents of films changed since the film cursor."""
     dep = Deployment.seeded(spark, base, "upsert")
     st = CatalogState(spark, base, sync_state=dep.saved_cursors())
-    keys = _materialized(st.changed("film_work").select("id"))
-    docs = _materialized(st.documents(keys).select(*DOCUMENT_COLUMNS))
+    keys = written(st.changed("film_work").select("id"), "keys")
+    docs = written(st.documents(keys).select(*DOCUMENT_COLUMNS), "documents")
     Q.require_valid(docs)
     dep.target.upsert(docs)
     return dep.target.read()
@@ -169,7 +158,7 @@ def purge_deleted(spark: SparkSession, base: str) -> DataFrame:
     """The target without documents whose film no longer exists; removed ids are recorded."""
     dep = Deployment.seeded(spark, base, "purge", with_cursors=False)
     films = read_table(spark, base, "film_work").select("id")
-    removed = _materialized(dep.target.read().select("id").join(films, "id", "left_anti"))
+    removed = written(dep.target.read().select("id").join(films, "id", "left_anti"), "removed")
     dep.remove(removed)
     return dep.target.read()
 

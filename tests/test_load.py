@@ -12,7 +12,7 @@ from docweave.plans import load
 from docweave.plans.load import Deployment
 from docweave.schemas import DOCUMENT, DOCUMENT_COLUMNS
 from docweave.sinks.target import DocumentTarget
-from tests.util import assert_same, duck, norm, spark_rows
+from tests.util import assert_same, duck, norm, spark_rows, stored_folders
 
 CASES = {
     "ensure_target": (load.ensure_target, load.ENSURE_TARGET_SQL),
@@ -140,3 +140,10 @@ def test_cursor_moves_past_a_change_that_no_film_uses(spark, sf0001, tmp_path):
     after = {r.source: r.modified for r in dep.cursors.read().collect()}
     assert dep.target.latest() == version
     assert after == before | {"genre": before["genre"] + dt.timedelta(days=1)}
+
+
+def test_a_cycle_stores_its_documents_compressed(spark, sf0001):
+    before = stored_folders(spark)
+    load.sync_cycle(spark, sf0001)
+    new = {f.name for f in stored_folders(spark) - before}
+    assert new and not any(name.startswith("rdd-") for name in new)
