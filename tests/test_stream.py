@@ -14,7 +14,7 @@ from docweave.schemas import DOCUMENT
 from docweave.sources.tables import read_sources
 from docweave.streaming import feeds
 from docweave.streaming.documents import StreamIngest
-from tests.util import assert_same, duck, spark_rows
+from tests.util import assert_same, duck, spark_rows, stored_folders
 
 CASES = {
     "feed_latest_changes": (stream.feed_latest_changes, stream.FEED_LATEST_CHANGES_SQL),
@@ -155,3 +155,10 @@ def test_busy_entities_are_not_multiplied_by_their_films(spark, sf0001):
     assert len(found) > 1 and {r["events"] for r in found} == {50}
     assert spark.read.parquet(f"{root}/run/log").count() == 50
     assert feeds.touched_films(made_up.select("source", "entity_id").distinct(), tables).count() == len(found)
+
+
+def test_ingested_lines_are_stored_compressed(spark, sf0001):
+    before = stored_folders(spark)
+    stream.stream_raw_documents(spark, sf0001)
+    new = {f.name for f in stored_folders(spark) - before}
+    assert new and not any(name.startswith("rdd-") for name in new)
