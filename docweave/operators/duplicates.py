@@ -5,14 +5,14 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from docweave.operators.fuzzy import deletion_variants, osa_udf
 from docweave.operators.graph import components
-from docweave.operators.joins import lookup_join
+from docweave.operators.joins import hot_keys, lookup_join
 from docweave.session import written
 
 #: Shorter words must be equal.
@@ -55,13 +55,15 @@ def duplicate_people(person: DataFrame, person_links: DataFrame, films: DataFram
     named = written(named, "named-people")
     links = person_links.select("film_work_id", "person_id").distinct()
     links = links.join(films.select(F.col("id").alias("film_work_id")), "film_work_id", "left_semi")
-    credits = written(lookup_join(links, named.select("id", "name"), "person_id", "id", how="inner"), "credits")
+    credits = lookup_join(links, named.select("id", "name"), "person_id", "id", how="inner", hot=hot_keys(person_links, "person_id"))
+    # Each credit is stored once, with the first of its name in the film where that is someone else.
+    first = F.min("person_id").over(Window.partitionBy("film_work_id", "name"))
+    credits = credits.withColumn("first", first).select(
+        "film_work_id", "name", "person_id", F.when(F.col("first") != F.col("person_id"), F.col("first")).alias("first"))
+    credits = written(credits, "credits")
 
-    first = credits.groupBy("film_work_id", "name").agg(F.min("person_id").alias("first"), F.count(F.lit(1)).alias("people"))
-    first = written(first, "first-credits")
-    namesakes = credits.join(first.where("people > 1"), ["film_work_id", "name"]).select(
-        F.col("person_id").alias("u"), F.col("first").alias("v")
-    )
+    namesakes = credits.where("first IS NOT NULL").select(F.col("person_id").alias("u"), F.col("first").alias("v"))
+    first = credits.where("first IS NULL").select("film_work_id", "name", F.col("person_id").alias("first"))
     alike = written(alike_names(first.select("name").distinct()), "alike-names")
     near = lookup_join(first, alike, "name", "name", how="inner").select(
         "film_work_id", F.col("first").alias("u"), F.explode("alike").alias("name")

@@ -10,6 +10,7 @@ from docweave.functions.edits import osa_distance
 from docweave.operators.duplicates import duplicate_people
 from docweave.plans import catalogue
 from docweave.sources.tables import read_sources
+from tests.util import stored_folders
 
 
 def _words(name):
@@ -82,3 +83,14 @@ def test_source_people(spark, request, folder):
     links = [tuple(r) for r in s["person_film_work"].select("film_work_id", "person_id").collect()]
     films = {r[0] for r in s["film_work"].select("id").collect()}
     assert sorted(map(tuple, catalogue.duplicate_people(spark, base).collect()), key=str) == sorted(_expected(people, links, films), key=str)
+
+
+def test_every_credit_is_stored_once(spark):
+    before = stored_folders(spark)
+    duplicate_people(
+        spark.createDataFrame([("p1", "Ann Fox"), ("p2", "Fox Ann"), ("p3", "Bo Lee")], "id string, full_name string"),
+        spark.createDataFrame([("f1", p) for p in ("p1", "p1", "p2", "p3")], "film_work_id string, person_id string"),
+        spark.createDataFrame([("f1",)], "id string"),
+    )
+    tables = [spark.read.parquet(str(f)) for f in stored_folders(spark) - before if not f.name.startswith("rdd-")]
+    assert sum(t.count() for t in tables if "film_work_id" in t.columns) == 3
